@@ -15,7 +15,6 @@ def _normalize(value: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", value).casefold().split())
 
 
-@F.pandas_udf("string")
 def _normalize_batch(values: pd.Series) -> pd.Series:
     return values.map(_normalize, na_action="ignore")
 
@@ -27,4 +26,4 @@ def normalize_text(column: Column | str) -> Column:
     Arrow-batched pandas UDF; everything around it stays in the JVM.
     """
     col = F.col(column) if isinstance(column, str) else column
-    return _normalize_batch(col)
+    return F.pandas_udf(_normalize_batch, "string")(col)

@@ -9,7 +9,7 @@ per title, so the hot people never form a hot join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import distinct_elements, ordered_pairs, posexplode_list, split_list
@@ -18,7 +18,10 @@ from marquee.operators.credits import credits
 from marquee.operators.ranking import top_k_per_group
 from marquee.sources.catalog import load_catalog
 
-_EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def title_credit_pairs(crew: DataFrame) -> DataFrame:
@@ -62,8 +65,8 @@ def people_credit_counts(crew: DataFrame, names: DataFrame) -> DataFrame:
     Each crew row is reduced to its distinct ids with role flags in the row itself,
     so a name listed twice counts once per row without any row identifier.
     """
-    d = F.array_remove(F.coalesce(split_list("directors"), _EMPTY), "")
-    w = F.array_remove(F.coalesce(split_list("writers"), _EMPTY), "")
+    d = F.array_remove(F.coalesce(split_list("directors"), _empty()), "")
+    w = F.array_remove(F.coalesce(split_list("writers"), _empty()), "")
     flagged = (crew.select(d.alias("d"), w.alias("w"))
                    .select("d", "w", F.explode(F.array_distinct(F.concat("d", "w"))).alias("nconst"))
                    .select("nconst", F.array_contains("d", F.col("nconst")).alias("isD"),
@@ -101,8 +104,8 @@ def co_director_pairs(crew: DataFrame) -> DataFrame:
 
 def uncredited_people(names: DataFrame, crew: DataFrame) -> DataFrame:
     """People whose id is no element of any director or writer list."""
-    credited = crew.select(F.explode(F.concat(F.coalesce(split_list("directors"), _EMPTY),
-                                              F.coalesce(split_list("writers"), _EMPTY)))
+    credited = crew.select(F.explode(F.concat(F.coalesce(split_list("directors"), _empty()),
+                                              F.coalesce(split_list("writers"), _empty())))
                            .alias("nconst"))
     return (names.join(credited, "nconst", "left_anti")
                  .select("nconst", "primaryName", "primaryProfession"))

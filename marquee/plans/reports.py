@@ -76,24 +76,29 @@ def recent_genre_counts(titles: DataFrame, after_year: int = 2020) -> DataFrame:
 
 def top_titles_by_type(titles: DataFrame, ratings: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` best rated titles of each title type (rating, then votes), ties kept."""
-    joined = (titles.where(F.col("titleType").isNotNull())
-                    .select("tconst", "titleType", "primaryTitle")
-                    .join(ratings, "tconst", "inner"))
-    return (top_k_per_group(joined, ["titleType"], rating_order(), k)
+    return top_titles_by_type_of(rated_titles(titles, ratings), k)
+
+
+def top_titles_by_type_of(rated: DataFrame, k: int = 3) -> DataFrame:
+    """:func:`top_titles_by_type` over an already joined :func:`rated_titles` table."""
+    typed = rated.where(F.col("titleType").isNotNull())
+    return (top_k_per_group(typed, ["titleType"], rating_order(), k)
             .select("tconst", "titleType", "primaryTitle", "averageRating", "numVotes", "rank"))
 
 
 def longest_acclaimed_titles(titles: DataFrame, ratings: DataFrame, min_rating: float = 9.0,
                              n: int = 20) -> DataFrame:
     """The ``n`` longest titles rated above ``min_rating``; runtime sorted as a number, returned as text."""
-    good = ratings.where(F.col("averageRating") > float_bound(min_rating)).select(
-        "tconst", "averageRating")
-    joined = (titles.where(F.col("runtimeMinutes").isNotNull())
-                    .select("tconst", "primaryTitle", "runtimeMinutes")
-                    .join(good, "tconst", "inner"))
+    return longest_acclaimed_titles_of(rated_titles(titles, ratings), min_rating, n)
+
+
+def longest_acclaimed_titles_of(rated: DataFrame, min_rating: float = 9.0, n: int = 20) -> DataFrame:
+    """:func:`longest_acclaimed_titles` over a :func:`rated_titles` table (the rating filter is
+    pushed below the join by the optimizer)."""
+    good = rated.where(F.col("runtimeMinutes").isNotNull() &
+                       (F.col("averageRating") > float_bound(min_rating)))
     order = [lenient_int("runtimeMinutes").desc_nulls_last(), F.col("tconst").asc()]
-    return top_n(joined, order, n).select("tconst", "primaryTitle", "runtimeMinutes",
-                                           "averageRating")
+    return top_n(good, order, n).select("tconst", "primaryTitle", "runtimeMinutes", "averageRating")
 
 
 def runtime_leaders(titles: DataFrame, ratings: DataFrame, k: int = 5) -> DataFrame:
@@ -104,12 +109,15 @@ def runtime_leaders(titles: DataFrame, ratings: DataFrame, k: int = 5) -> DataFr
     pre-shuffle group limit, where a window mean would shuffle every row of a
     popular runtime to one task.
     """
-    joined = (titles.where(F.col("runtimeMinutes").isNotNull())
-                    .select("tconst", "runtimeMinutes", "primaryTitle")
-                    .join(ratings, "tconst", "inner"))
-    means = joined.groupBy("runtimeMinutes").agg(
+    return runtime_leaders_of(rated_titles(titles, ratings), k)
+
+
+def runtime_leaders_of(rated: DataFrame, k: int = 5) -> DataFrame:
+    """:func:`runtime_leaders` over a :func:`rated_titles` table."""
+    timed = rated.where(F.col("runtimeMinutes").isNotNull())
+    means = timed.groupBy("runtimeMinutes").agg(
         round_half_up(F.avg("averageRating"), 2).alias("averageRatingOverLength"))
-    leaders = top_k_per_group(joined, ["runtimeMinutes"], rating_order(), k)
+    leaders = top_k_per_group(timed, ["runtimeMinutes"], rating_order(), k)
     return (leaders.join(means, "runtimeMinutes", "inner")
                    .select("tconst", "runtimeMinutes", "primaryTitle", "averageRating",
                            "averageRatingOverLength", "rank")
