@@ -1,0 +1,51 @@
+"""Collaboration network reports: degrees of separation, groups and influence.
+
+People are linked when credited (as director or writer) on the same crew row;
+the graph is kept as (title, person) credit edges, see :mod:`marquee.operators.graph`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.operators.credits import crew_people
+from marquee.operators.graph import bfs_distances, connected_components, pagerank
+from marquee.plans.people import co_director_pairs
+from marquee.sources.catalog import load_catalog
+
+DEFAULT_SOURCE = "nm0000001"
+
+
+def collaboration_distance(crew: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Fewest shared-title links from ``source`` to every person with a path."""
+    return bfs_distances(crew_people(crew), source)
+
+
+def collaboration_components(crew: DataFrame) -> DataFrame:
+    """Every credited person with the least person id of their group and the group's size."""
+    labels = connected_components(crew_people(crew))
+    sizes = labels.groupBy("componentId").agg(F.count(F.lit(1)).alias("componentSize"))
+    return labels.join(sizes, "componentId").select("nconst", "componentId", "componentSize")
+
+
+def director_pagerank(crew: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of directors in the co-direction network, edges weighted by shared titles."""
+    pairs = co_director_pairs(crew).select(
+        F.col("directorA").alias("a"), F.col("directorB").alias("b"),
+        F.col("sharedTitles").cast("double").alias("weight"))
+    return pagerank(pairs, damping).select(F.col("node").alias("directorId"), "score")
+
+
+# ---------------------------------------------------------------------------
+
+def collaboration_distance_job(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration_distance(load_catalog(spark, root).crew)
+
+
+def collaboration_components_job(spark: SparkSession, root: str) -> DataFrame:
+    return collaboration_components(load_catalog(spark, root).crew)
+
+
+def director_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
+    return director_pagerank(load_catalog(spark, root).crew)
