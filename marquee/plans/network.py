@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.credits import crew_people
 from marquee.operators.graph import bfs_distances, connected_components, pagerank
+from marquee.operators.overlap import top_overlaps
 from marquee.plans.people import co_director_pairs
 from marquee.sources.catalog import load_catalog
 
@@ -49,3 +50,35 @@ def collaboration_components_job(spark: SparkSession, root: str) -> DataFrame:
 
 def director_pagerank_job(spark: SparkSession, root: str) -> DataFrame:
     return director_pagerank(load_catalog(spark, root).crew)
+
+
+def similar_titles_by_crew(crew: DataFrame, k: int = 5, hot_size: int = 1000) -> DataFrame:
+    """For each title, the ``k`` titles whose credited people overlap most with its own.
+
+    Crew sets are the distinct non-empty director and writer ids of a title.  See
+    :func:`marquee.operators.overlap.top_overlaps` for how people credited on a
+    large share of all titles are handled without forming their title pairs.
+    """
+    people = crew_people(crew)
+    return (top_overlaps(people, "tconst", "nconst", k, hot_size)
+            .select("tconst", "position", F.col("otherKey").alias("otherTconst"), "jaccard"))
+
+
+def similar_titles_by_crew_job(spark: SparkSession, root: str) -> DataFrame:
+    return similar_titles_by_crew(load_catalog(spark, root).crew)
+
+
+SIMILAR_TITLES_BY_CREW_SQL = """
+WITH e AS (SELECT DISTINCT tconst, p FROM (
+             SELECT tconst, unnest(list_concat(coalesce(string_split(directors, ','), []),
+                                               coalesce(string_split(writers, ','), []))) AS p
+             FROM title_crew) WHERE p <> ''),
+n AS (SELECT tconst, count(*) AS n FROM e GROUP BY tconst),
+s AS (SELECT a.tconst AS a, b.tconst AS b, count(*) AS inter
+      FROM e a JOIN e b ON a.p = b.p AND a.tconst <> b.tconst GROUP BY 1, 2),
+j AS (SELECT s.a, s.b, CAST(inter AS DOUBLE) / (na.n + nb.n - inter) AS jaccard
+      FROM s JOIN n na ON s.a = na.tconst JOIN n nb ON s.b = nb.tconst),
+r AS (SELECT a, b, jaccard, row_number() OVER (PARTITION BY a ORDER BY jaccard DESC, b) AS position FROM j)
+SELECT a AS tconst, CAST(position AS INTEGER) AS position, b AS otherTconst, jaccard
+FROM r WHERE position <= 5
+"""
