@@ -6,14 +6,13 @@ reaches every collaborator without ever materialising the pairs of people on a
 title (a title with a large crew, or a person on a third of all titles, would
 otherwise blow up quadratically).
 
-Every round ends with :func:`marquee.session.cut_lineage`, a reliable checkpoint
-in the cluster's checkpoint folder, so plans stay short and a lost executor
-costs one round, not the whole chain.
+The edge list and every round's result are written as tables in the cluster's
+checkpoint folder (:func:`marquee.session.cut_lineage`), so plans stay short and
+a lost executor costs one round, not the whole chain.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,36 +29,34 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
 def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
     """Fewest person-title-person links from ``source`` to every reachable person.
 
-    ``edges`` holds (tconst, nconst) credit edges.  Each round expands the
-    frontier by one link: the frontier's titles not seen before, then those
-    titles' people not seen before.  Levels are checkpointed separately, so the
-    visited set never has to be rewritten.
+    ``edges`` holds (tconst, nconst) credit edges.  With L(k) the people at
+    distance k, a title with a person in L(k) has no person below distance k - 1,
+    so the titles first reached from L(k) are titles(L(k)) minus titles(L(k-1)),
+    and their people not in L(k) form L(k+1).  Each round therefore needs only
+    the two latest levels; it writes one table (the new level) and the visited
+    sets are never rewritten.
     """
-    edges = edges.select("tconst", "nconst").distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    edges = cut_lineage(edges.select("tconst", "nconst").distinct())
+
+    def titles_of(people: DataFrame) -> DataFrame:
+        return edges.join(people, "nconst", "left_semi").select("tconst").distinct()
+
     frontier = cut_lineage(edges.where(F.col("nconst") == F.lit(source)).select("nconst").distinct())
     if frontier.isEmpty():
-        edges.unpersist()
         return edges.sparkSession.createDataFrame([], "nconst string, distance int")
-    people_levels = [frontier.withColumn("distance", F.lit(0))]
-    title_levels: list[DataFrame] = []
-    distance = 0
-    while distance < max_rounds:
-        titles = edges.join(frontier, "nconst", "left_semi").select("tconst").distinct()
-        for seen in title_levels:
-            titles = titles.join(seen, "tconst", "left_anti")
-        titles = cut_lineage(titles)
-        people = edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
-        for seen in people_levels:
-            people = people.join(seen.select("nconst"), "nconst", "left_anti")
-        people = cut_lineage(people)
+    levels = [frontier.withColumn("distance", F.lit(0))]
+    previous = None
+    for distance in range(1, max_rounds + 1):
+        titles = titles_of(frontier)
+        if previous is not None:
+            titles = titles.join(titles_of(previous), "tconst", "left_anti")
+        people = cut_lineage(edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
+                                  .join(frontier, "nconst", "left_anti"))
         if people.isEmpty():
             break
-        distance += 1
-        title_levels.append(titles)
-        people_levels.append(people.withColumn("distance", F.lit(distance)))
-        frontier = people
-    edges.unpersist()
-    return _union_all(people_levels).select("nconst", F.col("distance").cast("int"))
+        levels.append(people.withColumn("distance", F.lit(distance)))
+        previous, frontier = frontier, people
+    return _union_all(levels).select("nconst", F.col("distance").cast("int"))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
@@ -71,8 +68,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     long chains.  Labels only decrease and always name a person of the same
     component, so the loop ends when no label changes.
     """
-    edges = (edges.select("tconst", "nconst").distinct()
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    edges = cut_lineage(edges.select("tconst", "nconst").distinct())
     labels = cut_lineage(edges.select("nconst").distinct().withColumn("label", F.col("nconst")))
     for _ in range(max_rounds):
         title_label = (edges.join(labels, "nconst", "inner")
@@ -90,11 +86,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = jumped
         if changed == 0:
             break
-    edges.unpersist()
     return labels.select("nconst", F.col("label").alias("componentId"))
 
 
-def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
              check_every: int = 5, max_rounds: int = 1000, partitions: int | None = None) -> DataFrame:
     """Weighted PageRank over a symmetric graph given as (a, b, weight) with a < b.
 
@@ -103,7 +98,10 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
     so each round shuffles only the contributions (partially aggregated per
     destination).  Every ``check_every`` rounds the scores are checkpointed and
     the largest relative change is measured; the loop stops when it falls below
-    ``tolerance``.
+    ``tolerance`` (the remaining relative error is then a small multiple of it).
+    The iteration starts from the teleport term plus the weighted degree share,
+    the random walk's stationary distribution on an undirected graph, which is
+    much closer to the answer than a uniform start.
     """
     spark = weighted_edges.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -114,12 +112,14 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
     edges = cut_lineage(both.join(totals, "src")
                             .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
                             .repartition(n_parts, "src"))
-    nodes = totals.select(F.col("src").alias("node"))
-    count = nodes.count()
+    summary = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("w")).first()
+    count = summary["n"]
     if count == 0:
         return spark.createDataFrame([], "node string, score double")
     base = (1.0 - damping) / count
-    scores = cut_lineage(nodes.withColumn("score", F.lit(1.0 / count)).repartition(n_parts, "node"))
+    start = F.lit(base) + F.lit(damping) * F.col("total") / F.lit(float(summary["w"]))
+    scores = cut_lineage(totals.select(F.col("src").alias("node"), start.alias("score"))
+                               .repartition(n_parts, "node"))
     for round_no in range(1, max_rounds + 1):
         previous = scores
         contrib = (scores.join(edges, scores["node"] == edges["src"])

@@ -65,10 +65,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and return it.
+    """Write ``df`` as a Parquet table below the checkpoint folder and return it read back.
 
-    Iterative jobs call this each round so a lost executor only recomputes one
-    round, never the whole chain.
+    Iterative jobs call this each round so plans stay short and a lost executor
+    only recomputes one round, never the whole chain.  Writing a table computes
+    ``df`` once; an eager ``checkpoint()`` would compute it a second time to save
+    it unless it were cached first.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, "lineage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
