@@ -16,6 +16,7 @@ rerun writes a fresh, complete version.
 from __future__ import annotations
 
 import argparse
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -45,26 +46,32 @@ def report_frames(catalog: Catalog, rated: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def run_reports(spark: SparkSession, catalog: Catalog, output_root: str) -> DataFrame:
+def run_reports(spark: SparkSession, catalog: Catalog, output_root: str,
+                parallel_writes: int = 4) -> DataFrame:
     """Profile the inputs, write the profile and the six reports, and return a manifest.
 
     The title-rating join feeds three reports, so its narrow projection is
-    persisted (memory, spilling to disk) for the duration of the run and released
-    afterwards; a lost block is recomputed from its lineage.  The manifest reads
+    persisted (memory, spilling to disk) and materialised once, then released
+    after the writes; a lost block is recomputed from its lineage.  The seven
+    writes are independent Spark jobs and are submitted from ``parallel_writes``
+    threads, so small reports do not wait behind large ones.  The manifest reads
     the written folders back, one row per report with its row count.
     """
     out = output_root.rstrip("/")
-    tables.write_version(profiling.catalog_profile(catalog), f"{out}/catalog_profile", "csv",
-                         CSV_OPTIONS)
     rated = (reports.rated_titles(catalog.titles, catalog.ratings)
              .select("tconst", "titleType", "primaryTitle", "runtimeMinutes", "averageRating",
                      "numVotes")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    written = {}
+    frames = {"catalog_profile": profiling.catalog_profile(catalog),
+              **report_frames(catalog, rated)}
     try:
-        for name, frame in report_frames(catalog, rated).items():
-            written[name] = (tables.write_version(frame, f"{out}/{name}", "csv", CSV_OPTIONS),
-                             frame.schema)
+        rated.count()
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            futures = {name: pool.submit(tables.write_version, frame, f"{out}/{name}", "csv",
+                                         CSV_OPTIONS)
+                       for name, frame in frames.items()}
+            written = {name: (future.result(), frames[name].schema)
+                       for name, future in futures.items()}
     finally:
         rated.unpersist()
     manifest = None

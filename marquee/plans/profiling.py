@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from marquee.functions.numeric import number_value
+from marquee.schemas import REQUIRED_COLUMNS
 from marquee.sources.catalog import Catalog, load_catalog
 
 # Columns whose quartiles are profiled, per table.
@@ -139,8 +140,59 @@ def numeric_quartiles_approx(tables: dict[str, DataFrame], accuracy: int = 10000
                           F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")))
 
 
+def schema_audit(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per column: declared type and nullability, observed NULLs, and NULLs where none are allowed.
+
+    One aggregate per table counts the NULLs of all its columns in a single scan.
+    """
+    parts = []
+    for table, df in tables.items():
+        required = set(REQUIRED_COLUMNS.get(table, ()))
+        cols = F.array(*[F.struct(
+            F.lit(f.name).alias("columnName"),
+            F.lit(f.dataType.simpleString()).alias("dataType"),
+            F.lit(f.name not in required).alias("nullable"),
+            F.count_if(F.col(f"`{f.name}`").isNull()).alias("nullCount"))
+            for f in df.schema.fields])
+        parts.append(df.agg(cols.alias("c")).select(F.lit(table).alias("tableName"), F.inline("c")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("violations", F.when(~F.col("nullable"), F.col("nullCount"))
+                          .otherwise(F.lit(0)).cast("bigint"))
+
+
+def numeric_summary(tables: dict[str, DataFrame], accuracy: int = 10000) -> DataFrame:
+    """Count, mean, sample deviation, min, approximate quartiles and max of the numeric columns.
+
+    The typed form of a ``summary()`` over the profiled numeric columns; text
+    runtimes count through the values that read as numbers.  Moments and
+    extremes come from one aggregate per column group, quartiles from mergeable
+    sketches.
+    """
+    values, counts = _numeric_values(tables)
+    key = ["tableName", "columnName"]
+    stats = values.groupBy(*key).agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"),
+        F.percentile_approx("value", list(QUARTILES), accuracy).alias("q"),
+        F.max("value").alias("max"))
+    return (counts.join(stats, key, "left")
+                  .select(*key, "valueCount", "mean", "stddev", "min",
+                          F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
+                          F.col("q")[2].alias("q75"), "max"))
+
+
 # ---------------------------------------------------------------------------
 
+def schema_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    return schema_audit(load_catalog(spark, root).as_dict())
+
+
+def numeric_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return numeric_summary(load_catalog(spark, root).as_dict())
+
+
 def catalog_row_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return row_counts(load_catalog(spark, root).as_dict())
 
@@ -232,3 +284,14 @@ FROM c LEFT JOIN q ON c.tableName = q.tableName AND c.columnName = q.columnName
 
 
 NUMERIC_QUARTILES_EXACT_SQL = _quartile_sql(exact=True)
+
+def _schema_audit_sql_part(table: str, column: str, kind: str) -> str:
+    required = column in REQUIRED_COLUMNS.get(table, ())
+    nulls = f"count(*) - count({column})"
+    return (f"SELECT '{table}' AS tableName, '{column}' AS columnName, '{kind}' AS dataType, "
+            f"{'false' if required else 'true'} AS nullable, {nulls} AS nullCount, "
+            f"CAST({nulls if required else '0'} AS BIGINT) AS violations FROM {table}")
+
+
+SCHEMA_AUDIT_SQL = "\nUNION ALL\n".join(
+    _schema_audit_sql_part(t, c, k) for t, cols in _PROFILED.items() for c, k in cols)

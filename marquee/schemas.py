@@ -65,3 +65,12 @@ TABLES = {
 }
 
 CATALOG_TABLES = ("name_basics", "title_basics", "title_crew", "title_ratings")
+
+# Columns the catalog declares NOT NULL.  Files cannot enforce it (every column
+# read from Parquet or text is nullable), so audits check it on the data.
+REQUIRED_COLUMNS = {
+    "name_basics": ("nconst", "primaryName"),
+    "title_basics": ("tconst",),
+    "title_crew": ("tconst",),
+    "title_ratings": ("tconst",),
+}

@@ -138,3 +138,18 @@ def test_approx_quartiles_within_rank_bound(spark, medium):
             target = math.ceil(prob * n)
             positions = [i + 1 for i, v in enumerate(vals) if v == got or (v != v and got != got)]
             assert positions and min(abs(pos - target) for pos in positions) <= 0.01 * n + 1
+
+
+def test_numeric_summary_agrees_with_profile_and_quartiles(spark, medium):
+    from marquee.sources.catalog import load_catalog
+    tables = load_catalog(spark, medium).as_dict()
+    summary = {(r.tableName, r.columnName): r for r in profiling.numeric_summary(tables).collect()}
+    approx = {(r.tableName, r.columnName): r for r in profiling.numeric_quartiles_approx(tables).collect()}
+    profile = {(r.tableName, r.columnName): r
+               for r in profiling.catalog_profile(load_catalog(spark, medium)).collect()}
+    assert set(summary) == set(approx)
+    for k, r in summary.items():
+        assert (r.valueCount, r.q25, r.q50, r.q75) == (approx[k].valueCount, approx[k].q25,
+                                                  approx[k].q50, approx[k].q75)
+        assert abs(r.mean - profile[k].meanValue) <= 1e-9 * max(1.0, abs(r.mean))
+    assert summary[("title_basics", "startYear")].min == float(profile[("title_basics", "startYear")].minValue)
