@@ -14,43 +14,64 @@ AUDIT_CHECKS = ("crew_without_title", "rating_without_title", "title_without_cre
                 "repeated_nconst", "repeated_tconst_titles", "repeated_tconst_ratings")
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(name).alias("checkName"), "violations")
+def _tagged(df: DataFrame, column: str, tag: str, explode_list: bool = False) -> DataFrame:
+    key = F.explode(split_list(column)) if explode_list else F.col(column)
+    source = df.where(F.col(column).isNotNull()) if explode_list else df
+    return source.select(key.alias("key"), F.lit(tag).alias("tag"))
 
 
-def _repeats(df: DataFrame, key: str, name: str) -> DataFrame:
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-              .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
-              .select(F.lit(name).alias("checkName"), "violations"))
+def _key_checks(refs: DataFrame, checks: dict[str, tuple[str, str]]) -> DataFrame:
+    """Count references per key and tag in one grouped pass, then evaluate the checks.
+
+    ``checks`` maps a check name to (tag counted, tag that must exist), or to
+    (tag, None) for rows beyond the first per key.  A NULL key never matches.
+    """
+    tags = sorted({t for pair in checks.values() for t in pair if t})
+    per_key = refs.groupBy("key").agg(
+        *[F.count_if(F.col("tag") == t).alias(t) for t in tags])
+    aggs = []
+    for name, (counted, required) in checks.items():
+        if required is None:
+            value = F.sum(F.greatest(F.col(counted) - 1, F.lit(0)))
+        else:
+            broken = F.col("key").isNull() | (F.col(required) == 0)
+            value = F.sum(F.when(broken, F.col(counted)).otherwise(F.lit(0)))
+        aggs.append(F.struct(F.lit(name).alias("checkName"),
+                             F.coalesce(value, F.lit(0)).cast("bigint").alias("violations")))
+    return per_key.agg(F.array(*aggs).alias("c")).select(F.inline("c"))
 
 
 def catalog_integrity_audit(catalog: Catalog) -> DataFrame:
-    """One row per check (always nine): broken references and rows beyond the first per key."""
-    titles = catalog.titles.select("tconst")
-    people = catalog.names.select("nconst")
-
-    def elements(df: DataFrame, column: str, alias: str) -> DataFrame:
-        return df.where(F.col(column).isNotNull()).select(F.explode(split_list(column)).alias(alias))
-
-    parts = [
-        _count(catalog.crew.select("tconst").join(titles, "tconst", "left_anti"), AUDIT_CHECKS[0]),
-        _count(catalog.ratings.select("tconst").join(titles, "tconst", "left_anti"), AUDIT_CHECKS[1]),
-        _count(titles.join(catalog.crew.select("tconst"), "tconst", "left_anti"), AUDIT_CHECKS[2]),
-        _count(elements(catalog.crew, "directors", "nconst").join(people, "nconst", "left_anti"),
-               AUDIT_CHECKS[3]),
-        _count(elements(catalog.crew, "writers", "nconst").join(people, "nconst", "left_anti"),
-               AUDIT_CHECKS[4]),
-        _count(elements(catalog.names, "knownForTitles", "tconst").join(titles, "tconst", "left_anti"),
-               AUDIT_CHECKS[5]),
-        _repeats(people, "nconst", AUDIT_CHECKS[6]),
-        _repeats(titles, "tconst", AUDIT_CHECKS[7]),
-        _repeats(catalog.ratings.select("tconst"), "tconst", AUDIT_CHECKS[8]),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """One row per check (always nine): broken references and rows beyond the first per key.
+
+    Every reference to a title id (title rows, crew rows, rating rows, known-for
+    elements) is tagged and grouped by id in one partially aggregated pass, and
+    every reference to a person id (person rows, director and writer elements) in
+    a second; all nine counts come from those two groupings, instead of one join
+    per check.  Matching is exact; empty list elements are ids that match nothing.
+    """
+    title_refs = (_tagged(catalog.titles, "tconst", "title")
+                  .unionByName(_tagged(catalog.crew, "tconst", "crew"))
+                  .unionByName(_tagged(catalog.ratings, "tconst", "rating"))
+                  .unionByName(_tagged(catalog.names, "knownForTitles", "known", True)))
+    person_refs = (_tagged(catalog.names, "nconst", "person")
+                   .unionByName(_tagged(catalog.crew, "directors", "director", True))
+                   .unionByName(_tagged(catalog.crew, "writers", "writer", True)))
+    by_title = _key_checks(title_refs, {
+        "crew_without_title": ("crew", "title"),
+        "rating_without_title": ("rating", "title"),
+        "title_without_crew": ("title", "crew"),
+        "known_for_without_title": ("known", "title"),
+        "repeated_tconst_titles": ("title", None),
+        "repeated_tconst_ratings": ("rating", None),
+    })
+    by_person = _key_checks(person_refs, {
+        "director_without_person": ("director", "person"),
+        "writer_without_person": ("writer", "person"),
+        "repeated_nconst": ("person", None),
+    })
+    order = F.array_position(F.array(*[F.lit(c) for c in AUDIT_CHECKS]), F.col("checkName"))
+    return by_title.unionByName(by_person).orderBy(order)
 
 
 def _duplicate_groups(df: DataFrame, key: list[str]) -> DataFrame:

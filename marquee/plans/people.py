@@ -103,10 +103,15 @@ def co_director_pairs(crew: DataFrame) -> DataFrame:
 
 
 def uncredited_people(names: DataFrame, crew: DataFrame) -> DataFrame:
-    """People whose id is no element of any director or writer list."""
+    """People whose id is no element of any director or writer list.
+
+    Credited ids are de-duplicated first (partially, before the shuffle), so a
+    person credited on a large share of titles crosses the shuffle once per
+    task, not once per credit.
+    """
     credited = crew.select(F.explode(F.concat(F.coalesce(split_list("directors"), _empty()),
                                               F.coalesce(split_list("writers"), _empty())))
-                           .alias("nconst"))
+                           .alias("nconst")).distinct()
     return (names.join(credited, "nconst", "left_anti")
                  .select("nconst", "primaryName", "primaryProfession"))
 
