@@ -85,9 +85,11 @@ def run_reports(spark: SparkSession, catalog: Catalog, output_root: str,
 
 
 def catalog_report_run(spark: SparkSession, names_path: str, titles_path: str, crew_path: str,
-                       ratings_path: str, output_root: str, fmt: str = "parquet") -> DataFrame:
+                       ratings_path: str, output_root: str, fmt: str = "parquet",
+                       partitions: int | None = None) -> DataFrame:
     """Load the four tables from their locations and run :func:`run_reports`."""
-    catalog = load_catalog_paths(spark, names_path, titles_path, crew_path, ratings_path, fmt)
+    catalog = load_catalog_paths(spark, names_path, titles_path, crew_path, ratings_path, fmt,
+                                 partitions)
     return run_reports(spark, catalog, output_root)
 
 
@@ -113,6 +115,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--crew")
     parser.add_argument("--ratings")
     parser.add_argument("--format", default="parquet", choices=["parquet", "tsv"])
+    parser.add_argument("--partitions", type=int, help="repartition TSV input after the scan")
     parser.add_argument("--output", required=True, help="output root for the result folders")
     args = parser.parse_args(argv)
     spark = build_session()
@@ -120,7 +123,7 @@ def main(argv: list[str] | None = None) -> None:
         catalog = load_catalog(spark, args.root)
     else:
         catalog = load_catalog_paths(spark, args.names, args.titles, args.crew, args.ratings,
-                                     args.format)
+                                     args.format, args.partitions)
     run_reports(spark, catalog, args.output).show(truncate=False)
 
 

@@ -44,13 +44,18 @@ def load_catalog(spark: SparkSession, root: str) -> Catalog:
 
 
 def load_catalog_paths(spark: SparkSession, names_path: str, titles_path: str,
-                       crew_path: str, ratings_path: str, fmt: str = "parquet") -> Catalog:
-    """Load the four tables from explicit locations, as Parquet or as catalog TSV."""
+                       crew_path: str, ratings_path: str, fmt: str = "parquet",
+                       partitions: int | None = None) -> Catalog:
+    """Load the four tables from explicit locations, as Parquet or as catalog TSV.
+
+    ``partitions`` repartitions TSV input after the scan (gzip files are not
+    splittable); Parquet is split by the reader itself.
+    """
     from marquee.sources.text import scan_tsv
 
     def load(path: str, schema):
         if fmt == "tsv":
-            return scan_tsv(spark, path, schema)
+            return scan_tsv(spark, path, schema, partitions)
         return spark.read.schema(schema).parquet(path)
 
     return Catalog(names=load(names_path, schemas.NAMES), titles=load(titles_path, schemas.TITLES),

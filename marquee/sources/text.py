@@ -18,13 +18,17 @@ NULL_MARK = "\\N"
 TSV_READ_OPTIONS = {"sep": "\t", "header": "true", "nullValue": NULL_MARK, "quote": ""}
 
 
-def scan_tsv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+def scan_tsv(spark: SparkSession, path: str, schema: StructType, partitions: int | None = None,
+             **options: str) -> DataFrame:
     """Typed scan of catalog TSV (gzip or plain): header skipped, ``\\N`` read as NULL.
 
     Malformed rows are kept: missing or unparsable fields become NULL and extra
-    fields are dropped.  ``options`` override the reader defaults.
+    fields are dropped.  ``options`` override the reader defaults.  A gzip file is
+    read by one task; ``partitions`` spreads the rows over that many partitions
+    right after the scan so the rest of the plan runs in parallel.
     """
-    return spark.read.schema(schema).options(**{**TSV_READ_OPTIONS, **options}).csv(path)
+    df = spark.read.schema(schema).options(**{**TSV_READ_OPTIONS, **options}).csv(path)
+    return df.repartition(partitions) if partitions else df
 
 
 # Writer options of the catalog TSV format: values verbatim (no quoting, no

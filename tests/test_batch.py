@@ -57,3 +57,16 @@ def test_command_line(spark, small, capsys):
     printed = capsys.readouterr().out
     assert "director_leaderboard" in printed and "rating_distribution" in printed
     assert tables.latest_version(spark, f"{out}/runtime_leaders") is not None
+
+
+def test_tsv_inputs_give_the_same_reports(spark, small):
+    from marquee.sources.text import write_tsv
+    cat = load_catalog(spark, small)
+    folder = fresh_folder(spark, "batch-tsv-in")
+    for name, df in cat.as_dict().items():
+        write_tsv(df, f"{folder}/{name}")
+    from_tsv = batch.catalog_report_run(
+        spark, f"{folder}/name_basics", f"{folder}/title_basics", f"{folder}/title_crew",
+        f"{folder}/title_ratings", fresh_folder(spark, "batch-tsv-out"), fmt="tsv", partitions=4)
+    from_parquet = batch.run_reports(spark, cat, fresh_folder(spark, "batch-parquet-out"))
+    assert sorted(map(tuple, from_tsv.collect())) == sorted(map(tuple, from_parquet.collect()))
