@@ -73,6 +73,37 @@ def title_delivery_quarantine(lines: DataFrame) -> DataFrame:
                               .select("fileName", "lineNo", "line", "reason"))
 
 
+def delivery_winners(lines: DataFrame) -> DataFrame:
+    """The newest valid delivered row of every delivered title (nine title columns)."""
+    cols = [f.name for f in TITLES.fields]
+    return (title_delivery_parse(lines).groupBy("tconst")
+            .agg(F.max_by(F.struct(*cols), F.struct("fileName", "lineNo")).alias("w"))
+            .select("w.*"))
+
+
+def title_delivery_changes(titles: DataFrame, lines: DataFrame) -> DataFrame:
+    """What merging the delivery does to each delivered title.
+
+    ``change`` is 'new' (no title row yet), 'changed' or 'unchanged';
+    ``changedColumns`` lists, in table order, the columns whose value differs
+    (NULL-safe comparison), empty for new and unchanged titles.
+    """
+    cols = [f.name for f in TITLES.fields if f.name != "tconst"]
+    current = titles.select("tconst", *[F.col(c).alias(f"_old_{c}") for c in cols],
+                            F.lit(True).alias("_exists"))
+    joined = delivery_winners(lines).join(current, "tconst", "left")
+    diffs = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_old_{c}")), F.lit(c))
+                               for c in cols]), lambda x: x.isNotNull())
+    changed = F.when(F.col("_exists").isNull(), F.array().cast("array<string>")).otherwise(diffs)
+    return (joined.select("tconst", F.col("_exists").isNotNull().alias("_known"),
+                          changed.alias("changedColumns"))
+                  .select("tconst",
+                          F.when(~F.col("_known"), "new")
+                           .when(F.size("changedColumns") > 0, "changed")
+                           .otherwise("unchanged").alias("change"),
+                          "changedColumns"))
+
+
 def merge_delivery(titles: DataFrame, lines: DataFrame) -> DataFrame:
     """The title table with each delivered title replaced by, or added as, its newest valid line.
 
@@ -80,10 +111,7 @@ def merge_delivery(titles: DataFrame, lines: DataFrame) -> DataFrame:
     greatest line number; ``max_by`` picks it in a partially aggregated ``groupBy``.
     """
     cols = [f.name for f in TITLES.fields]
-    parsed = title_delivery_parse(lines)
-    winners = (parsed.groupBy("tconst")
-                     .agg(F.max_by(F.struct(*cols), F.struct("fileName", "lineNo")).alias("w"))
-                     .select("w.*"))
+    winners = delivery_winners(lines)
     kept = titles.select(*cols).join(winners.select("tconst"), "tconst", "left_anti")
     return kept.unionByName(winners)
 
@@ -149,6 +177,10 @@ def title_basics_upsert_job(spark: SparkSession, root: str) -> DataFrame:
                                _lines(spark, root), initial=read_table(spark, root, "title_basics"))
 
 
+def title_delivery_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return title_delivery_changes(read_table(spark, root, "title_basics"), _lines(spark, root))
+
+
 def delivery_file_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_file_stats(_lines(spark, root), read_table(spark, root, "title_basics"))
 
@@ -216,3 +248,21 @@ SELECT c.fileName, totalLines, skippedLines, validLines, rejectedLines,
        coalesce(newTitles, 0) AS newTitles, coalesce(updatedTitles, 0) AS updatedTitles
 FROM c LEFT JOIN k ON c.fileName = k.fileName
 """
+
+_COMPARED = ["titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear",
+             "runtimeMinutes", "genres"]
+
+TITLE_DELIVERY_CHANGES_SQL = _JUDGED_SQL + f""",
+p AS (SELECT {_PARSED_COLUMNS} FROM j WHERE outcome = 'valid'),
+w AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY fileName DESC, lineNo DESC) AS rn
+        FROM p) WHERE rn = 1),
+d AS (SELECT w.tconst, b.tconst IS NOT NULL AS known,
+             list_filter([{", ".join(f"CASE WHEN w.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _COMPARED)}],
+                         lambda x: x IS NOT NULL) AS diffs
+      FROM w LEFT JOIN title_basics b ON w.tconst = b.tconst)
+SELECT tconst,
+       CASE WHEN NOT known THEN 'new' WHEN len(diffs) > 0 THEN 'changed' ELSE 'unchanged' END AS change,
+       CASE WHEN known THEN diffs ELSE CAST([] AS VARCHAR[]) END AS changedColumns
+FROM d
+"""
