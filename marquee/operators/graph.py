@@ -13,10 +13,11 @@ a lost executor costs one round, not the whole chain.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, discard, materialize
 
 
 def _union_all(parts: list[DataFrame]) -> DataFrame:
@@ -36,14 +37,16 @@ def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Da
     the two latest levels; it writes one table (the new level) and the visited
     sets are never rewritten.
     """
-    edges = cut_lineage(edges.select("tconst", "nconst").distinct())
+    spark = edges.sparkSession
+    edges, edges_path = materialize(edges.select("tconst", "nconst").distinct())
 
     def titles_of(people: DataFrame) -> DataFrame:
         return edges.join(people, "nconst", "left_semi").select("tconst").distinct()
 
     frontier = cut_lineage(edges.where(F.col("nconst") == F.lit(source)).select("nconst").distinct())
     if frontier.isEmpty():
-        return edges.sparkSession.createDataFrame([], "nconst string, distance int")
+        discard(spark, edges_path)
+        return spark.createDataFrame([], "nconst string, distance int")
     levels = [frontier.withColumn("distance", F.lit(0))]
     previous = None
     for distance in range(1, max_rounds + 1):
@@ -56,6 +59,7 @@ def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Da
             break
         levels.append(people.withColumn("distance", F.lit(distance)))
         previous, frontier = frontier, people
+    discard(spark, edges_path)
     return _union_all(levels).select("nconst", F.col("distance").cast("int"))
 
 
@@ -66,10 +70,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     label of its people, every person the least label of its titles, and each
     label then jumps to its own label's label (pointer jumping), which shortens
     long chains.  Labels only decrease and always name a person of the same
-    component, so the loop ends when no label changes.
+    component, so the loop ends when no label changes.  Each round's label table
+    replaces the previous one, which is deleted once compared.
     """
-    edges = cut_lineage(edges.select("tconst", "nconst").distinct())
-    labels = cut_lineage(edges.select("nconst").distinct().withColumn("label", F.col("nconst")))
+    spark = edges.sparkSession
+    edges, edges_path = materialize(edges.select("tconst", "nconst").distinct())
+    labels, labels_path = materialize(edges.select("nconst").distinct()
+                                           .withColumn("label", F.col("nconst")))
     for _ in range(max_rounds):
         title_label = (edges.join(labels, "nconst", "inner")
                             .groupBy("tconst").agg(F.min("label").alias("tlabel")))
@@ -80,12 +87,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
                                             F.col("label").alias("hop")), "label", "left")
                         .select("nconst", F.least(F.col("label"), F.coalesce("hop", "label"))
                                 .alias("label")))
-        jumped = cut_lineage(jumped)
+        jumped, jumped_path = materialize(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "nconst", "inner")
                          .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        discard(spark, labels_path)
+        labels, labels_path = jumped, jumped_path
         if changed == 0:
             break
+    discard(spark, edges_path)
     return labels.select("nconst", F.col("label").alias("componentId"))
 
 
@@ -109,28 +118,42 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
             .unionByName(weighted_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"),
                                                "weight")))
     totals = both.groupBy("src").agg(F.sum("weight").alias("total"))
-    edges = cut_lineage(both.join(totals, "src")
-                            .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
-                            .repartition(n_parts, "src"))
+    stored, edges_path = materialize(both.join(totals, "src")
+                                         .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")))
+    # Kept hash-partitioned by source for the whole loop; a lost block is re-read
+    # from the written table.
+    edges = stored.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     summary = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("w")).first()
     count = summary["n"]
     if count == 0:
+        edges.unpersist()
+        discard(spark, edges_path)
         return spark.createDataFrame([], "node string, score double")
     base = (1.0 - damping) / count
     start = F.lit(base) + F.lit(damping) * F.col("total") / F.lit(float(summary["w"]))
-    scores = cut_lineage(totals.select(F.col("src").alias("node"), start.alias("score"))
-                               .repartition(n_parts, "node"))
+    scores, scores_path = materialize(totals.select(F.col("src").alias("node"), start.alias("score")))
+    materialized = True
     for round_no in range(1, max_rounds + 1):
-        previous = scores
+        previous, previous_path = scores, scores_path
         contrib = (scores.join(edges, scores["node"] == edges["src"])
                          .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("s")))
         scores = contrib.select(F.col("dst").alias("node"),
                                 (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
-        if round_no % check_every == 0:
-            scores = cut_lineage(scores)
+        materialized = round_no % check_every == 0
+        if materialized:
+            scores, scores_path = materialize(scores)
             change = (scores.join(previous.withColumnRenamed("score", "old"), "node")
                             .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("old")))
                             .first()[0])
+            discard(spark, previous_path)
             if change is not None and change < tolerance:
                 break
+        else:
+            scores_path = previous_path
+    if not materialized:
+        final, final_path = materialize(scores)
+        discard(spark, scores_path)
+        scores = final
+    edges.unpersist()
+    discard(spark, edges_path)
     return scores

@@ -64,6 +64,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def materialize(df: DataFrame, purpose: str = "lineage") -> tuple[DataFrame, str]:
+    """Write ``df`` as a new Parquet table below the checkpoint folder; return it read back and its path."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table this process wrote with :func:`materialize` once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint folder and return it read back.
 
@@ -72,7 +87,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     ``df`` once; an eager ``checkpoint()`` would compute it a second time to save
     it unless it were cached first.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "lineage")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return materialize(df)[0]
