@@ -6,11 +6,12 @@ Run it from the command line::
     spark-submit -m marquee.plans.batch --names n.tsv.gz --titles t.tsv.gz \\
         --crew c.tsv.gz --ratings r.tsv.gz --format tsv --output /data/reports
 
-Each result goes to ``<output>/<report>/version-<stamp>/`` as headed CSV parts;
-Spark's commit protocol writes ``_SUCCESS`` only when the whole folder is complete,
-and readers take the newest complete version (see :mod:`marquee.sources.tables`).
-A stopped run therefore leaves no half-written result that anyone reads, and a
-rerun writes a fresh, complete version.
+Each result is one folder of headed CSV parts, ``<output>/<report>/``.  It is
+written to a staging folder first and renamed into place only once Spark's
+commit protocol has marked it complete; an earlier result is moved aside into
+``<output>/_previous/`` rather than deleted (see :func:`marquee.sources.tables.publish`).
+A stopped run therefore never leaves old and new parts mixed, and a rerun
+publishes a fresh, complete result.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def run_reports(spark: SparkSession, catalog: Catalog, output_root: str,
     try:
         rated.count()
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-            futures = {name: pool.submit(tables.write_version, frame, f"{out}/{name}", "csv",
+            futures = {name: pool.submit(tables.publish, spark, frame, f"{out}/{name}", "csv",
                                          CSV_OPTIONS)
                        for name, frame in frames.items()}
             written = {name: (future.result(), frames[name].schema)

@@ -66,3 +66,31 @@ def read_latest(spark: SparkSession, table_root: str, schema=None, fmt: str = "p
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def publish(spark: SparkSession, df: DataFrame, final_path: str, fmt: str = "parquet",
+            options: dict[str, str] | None = None) -> str:
+    """Write ``df`` so that ``final_path`` ends up holding exactly this result.
+
+    The data is written to a staging folder beside ``final_path``; only after
+    Spark has committed it (``_SUCCESS``) is an earlier result at ``final_path``
+    moved aside into ``<parent>/_previous/`` and the staged folder renamed into
+    place.  Readers of ``final_path`` therefore see the old result, then briefly
+    none, then the new one, never a mix; nothing is deleted.  A rerun after a stop
+    simply publishes again.
+    """
+    parent, name = final_path.rstrip("/").rsplit("/", 1)
+    stamp = new_version_path("").rsplit("/", 1)[1][len(VERSION_PREFIX):]
+    staged = f"{parent}/_staging/{name}-{stamp}"
+    df.write.mode("errorifexists").options(**(options or {})).format(fmt).save(staged)
+    jvm, final, fs = _fs(spark, final_path)
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(staged, "_SUCCESS")):
+        raise RuntimeError(f"write to {staged} did not complete")
+    if fs.exists(final):
+        archive = jvm.org.apache.hadoop.fs.Path(f"{parent}/_previous/{name}-{stamp}")
+        fs.mkdirs(archive.getParent())
+        if not fs.rename(final, archive):
+            raise RuntimeError(f"could not move {final_path} aside")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), final):
+        raise RuntimeError(f"could not publish {staged} as {final_path}")
+    return final_path

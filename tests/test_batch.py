@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from marquee.plans import batch
 from marquee.session import fresh_folder
-from marquee.sources import tables
 from marquee.sources.catalog import load_catalog
 
 
@@ -24,22 +23,27 @@ def test_written_folders_equal_reports(spark, small):
     assert list(manifest) == list(batch.REPORTS)
     rated = batch.reports.rated_titles(cat.titles, cat.ratings)
     for name, frame in batch.report_frames(cat, rated).items():
-        path = tables.latest_version(spark, f"{out}/{name}")
-        back = spark.read.schema(frame.schema).option("header", "true").csv(path)
+        back = spark.read.schema(frame.schema).option("header", "true").csv(f"{out}/{name}")
         want = _strip(frame)
         assert back.count() == manifest[name]
         assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0, name
-    assert tables.latest_version(spark, f"{out}/catalog_profile") is not None
+    assert spark.read.option("header", "true").csv(f"{out}/catalog_profile").count() == 21
 
 
-def test_rerun_adds_a_complete_version(spark, small):
+def test_rerun_replaces_each_result(spark, small):
+    import os
     cat = load_catalog(spark, small)
     out = fresh_folder(spark, "batch-rerun")
     first = {r.report: r.rowCount for r in batch.run_reports(spark, cat, out).collect()}
-    second = {r.report: r.rowCount for r in batch.run_reports(spark, cat, out).collect()}
-    assert first == second
+    smaller = type(cat)(names=cat.names, titles=cat.titles, crew=cat.crew,
+                        ratings=cat.ratings.where("numVotes > 20"))
+    second = {r.report: r.rowCount for r in batch.run_reports(spark, smaller, out).collect()}
+    assert second["rating_distribution"] <= first["rating_distribution"]
     for name in batch.REPORTS:
-        assert len(tables.committed_versions(spark, f"{out}/{name}")) == 2
+        back = spark.read.option("header", "true").csv(f"{out}/{name}").count()
+        assert back == second[name], name
+    local = out.replace("file:", "")
+    assert len([d for d in os.listdir(f"{local}/_previous")]) == len(batch.REPORTS) + 1
 
 
 def test_empty_report_gives_zero_rows(spark, small):
@@ -56,7 +60,7 @@ def test_command_line(spark, small, capsys):
     batch.main(["--root", small, "--output", out])
     printed = capsys.readouterr().out
     assert "director_leaderboard" in printed and "rating_distribution" in printed
-    assert tables.latest_version(spark, f"{out}/runtime_leaders") is not None
+    assert spark.read.option("header", "true").csv(f"{out}/runtime_leaders").count() > 0
 
 
 def test_tsv_inputs_give_the_same_reports(spark, small):
