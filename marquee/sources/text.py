@@ -50,12 +50,15 @@ def write_tsv(df: DataFrame, path: str, compression: str = "gzip") -> None:
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed, uncompressed CSV parts.
+    """Write ``df`` as the folder ``path`` of headed, uncompressed CSV parts.
 
-    NULL becomes an empty field; commas and quotes are quoted and escaped.  The
-    folder is replaced if it exists, so a caller must pass a folder it owns.
+    NULL becomes an empty field; commas and quotes are quoted and escaped.  An
+    earlier result at ``path`` is replaced: the new folder is staged, committed,
+    and renamed into place, and the earlier one is moved aside (see
+    :func:`marquee.sources.tables.publish`), so nothing is deleted.
     """
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    from marquee.sources.tables import publish
+    publish(df.sparkSession, df, path, "csv", {"header": "true"})
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
