@@ -63,7 +63,7 @@ def rating_examples(titles: DataFrame, ratings: DataFrame) -> DataFrame:
             .withColumn("heldOut", F.coalesce(digits % 5 == 0, F.lit(False))))
 
 
-def fit_rating_regression(train: DataFrame, max_iter: int = 40, max_depth: int = 5) -> PipelineModel:
+def fit_rating_regression(train: DataFrame, max_iter: int = 20, max_depth: int = 4) -> PipelineModel:
     model = GBTRegressor(featuresCol=FEATURES, labelCol="label", maxIter=max_iter,
                          maxDepth=max_depth, seed=7)
     return Pipeline(stages=feature_stages() + [model]).fit(train)
@@ -78,7 +78,7 @@ def rating_regression(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def high_rating_classifier(titles: DataFrame, ratings: DataFrame, threshold: float = 8.0,
-                           max_iter: int = 40, max_depth: int = 5) -> DataFrame:
+                           max_iter: int = 20, max_depth: int = 4) -> DataFrame:
     """Probability that each held-out title is rated ``threshold`` or more."""
     examples = rating_examples(titles, ratings).withColumn(
         "label", (F.col("averageRating") >= F.lit(threshold).cast("float")).cast("double"))
