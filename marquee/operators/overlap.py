@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import first_n_per_group
+from marquee.session import cut_lineage
 
 
 def top_overlaps(members: DataFrame, key: str, element: str, k: int = 5,
@@ -53,9 +54,11 @@ def top_overlaps(members: DataFrame, key: str, element: str, k: int = 5,
     sa = sig.select("a", F.col("n").alias("na"), F.col("h").alias("ha"))
     sb = sig.select(F.col("a").alias("b"), F.col("n").alias("nb"), F.col("h").alias("hb"))
     inter = F.col("sharedNormal") + F.size(F.array_intersect("ha", "hb"))
-    near = (shared.join(sa, "a").join(sb, "b")
-                  .select("a", "b", "nb", "hb",
-                          (inter / (F.col("na") + F.col("nb") - inter)).cast("double").alias("jaccard")))
+    # Written once: the candidates feed the exclusion counts, the anti-join and the result.
+    near = cut_lineage(shared.join(sa, "a").join(sb, "b")
+                             .select("a", "b", "nb", "hb",
+                                     (inter / (F.col("na") + F.col("nb") - inter)).cast("double")
+                                     .alias("jaccard")))
 
     # Hot path: groups of sets with the same (hot elements, size) signature.
     grouped = sig.where(F.size("h") > 0).select(
