@@ -17,9 +17,9 @@ def p(i: int) -> str:
     return f"nm{i:07d}"
 
 
-# The reference job's own example catalog: 5 people, 15 titles, 15 crew rows, 15
-# ratings.  People 1, 2, 4 and 5 have a death year; 3 has none; 0 and 8 are
-# credited but have no person row.
+# A small example catalog: 5 people, 15 titles, 15 crew rows, 15 ratings.  People
+# 1, 2, 4 and 5 have a death year; 3 has none; 0 and 8 are credited but have no
+# person row.  The expected answers in test_reports were worked out by hand.
 NAMES = [
     (p(1), "Made-up Person One", 1901, 1970, "director,writer", f"{t(1)},{t(3)}"),
     (p(2), "Made-up Person Two", 1902, 1980, "director", t(4)),
@@ -54,7 +54,7 @@ CREW = [(t(i), ",".join(p(d) for d in ds) if ds else None, p(1) if i == 1 else N
 RATINGS = [(t(i), r, v) for i, _, _, _, _, _, r, v in _ROWS]
 
 
-def reference_catalog(spark) -> Catalog:
+def example_catalog(spark) -> Catalog:
     return Catalog(
         names=spark.createDataFrame(NAMES, schemas.NAMES),
         titles=spark.createDataFrame(TITLES, schemas.TITLES),

@@ -1,29 +1,29 @@
-"""The catalog reports on the reference example and on edge cases it misses."""
+"""The catalog reports on a small example catalog and on edge cases."""
 
 from __future__ import annotations
 
 import pytest
 
 from marquee.plans import reports as R
-from tests.fixtures import crew_df, names_df, p, ratings_df, reference_catalog, t, titles_df
+from tests.fixtures import crew_df, names_df, p, ratings_df, example_catalog, t, titles_df
 
 
 @pytest.fixture(scope="module")
 def cat(spark):
-    return reference_catalog(spark)
+    return example_catalog(spark)
 
 
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_director_leaderboard_reference(cat):
+def test_director_leaderboard_example(cat):
     got = [(r.directorId, r.titlesCount, r.averageRating, r.isAlive)
            for r in R.director_leaderboard(cat.crew, cat.ratings, cat.names).collect()]
     assert got == [(p(1), 3, 9.2, 0), (p(4), 3, 8.53, 0), (p(5), 1, 9.2, 0), (p(2), 1, 8.4, 0)]
 
 
-def test_headcount_reference(cat):
+def test_headcount_example(cat):
     lb = R.director_leaderboard(cat.crew, cat.ratings, cat.names)
     assert rows(R.director_headcount(lb)) == [(4, 0)]
 
@@ -33,23 +33,23 @@ def test_headcount_empty(spark, cat):
     assert rows(R.director_headcount(lb)) == [(0, 0)]
 
 
-def test_recent_genre_counts_reference(cat):
+def test_recent_genre_counts_example(cat):
     assert rows(R.recent_genre_counts(cat.titles)) == [
         ("Short", 13), ("Documentary", 6), ("Animation", 4), ("Comedy", 3), ("Romance", 2),
         ("Sport", 1)]
 
 
-def test_top_titles_by_type_reference(cat):
+def test_top_titles_by_type_example(cat):
     got = sorted((r.titleType, r.rank, r.tconst) for r in R.top_titles_by_type(cat.titles, cat.ratings).collect())
     assert got == [("movie", 1, t(9)), ("short", 1, t(5)), ("short", 2, t(1)), ("short", 3, t(3))]
 
 
-def test_longest_acclaimed_reference(cat):
+def test_longest_acclaimed_example(cat):
     got = [(r.tconst, r.runtimeMinutes) for r in R.longest_acclaimed_titles(cat.titles, cat.ratings).collect()]
     assert got == [(t(3), "4"), (t(1), "1"), (t(5), "1"), (t(7), "1")]
 
 
-def test_runtime_leaders_reference(cat):
+def test_runtime_leaders_example(cat):
     got = [(r.runtimeMinutes, r.averageRatingOverLength, r.tconst, r.rank)
            for r in R.runtime_leaders(cat.titles, cat.ratings).collect()]
     assert got == [("4", 9.2, t(3), 1), ("45", 8.3, t(9), 1),
@@ -58,7 +58,7 @@ def test_runtime_leaders_reference(cat):
                    ("2", 6.2, t(15), 1), ("5", 5.8, t(2), 1), ("12", 5.5, t(4), 1)]
 
 
-def test_rating_distribution_reference(cat):
+def test_rating_distribution_example(cat):
     got = [(round(r.averageRating, 1), r.titlesCount, r.numVotes)
            for r in R.rating_distribution(cat.ratings).collect()]
     assert got[:4] == [(9.2, 4, 7299), (8.9, 1, 7229), (8.4, 1, 2128), (8.3, 2, 575)]
