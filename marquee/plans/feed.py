@@ -162,6 +162,29 @@ def rating_change_events(updates: DataFrame, bucket: str = "hour") -> DataFrame:
                              F.col("averageRating").alias("newRating")))
 
 
+def rating_feed_anomalies(updates: DataFrame, max_jump: float = 2.0, bucket: str = "hour") -> DataFrame:
+    """Valid refreshes that look suspect against the title's previous valid refresh.
+
+    ``anomaly`` is 'votes_dropped' when the vote count fell, else 'rating_jump'
+    when the rating moved by ``max_jump`` or more.  Previous values come from the
+    bucketed lookup, so a title with a large share of the feed is spread over
+    many tasks.
+    """
+    rows = valid_updates(updates).select("tconst", "updatedAt", "averageRating", "numVotes")
+    prev = previous_values(rows, ["tconst"], "updatedAt", ["averageRating", "numVotes"],
+                           F.date_trunc(bucket, "updatedAt"))
+    jump = F.abs(F.col("averageRating") - F.col("previous_averageRating")) >= F.lit(max_jump)
+    anomaly = (F.when(F.col("numVotes") < F.col("previous_numVotes"), "votes_dropped")
+                .when(jump, "rating_jump"))
+    return (prev.where(F.col("previous_numVotes").isNotNull())
+                .select("tconst", "updatedAt",
+                        F.col("previous_averageRating").alias("previousRating"),
+                        F.col("averageRating").alias("newRating"),
+                        F.col("previous_numVotes").alias("previousVotes"),
+                        F.col("numVotes").alias("newVotes"), anomaly.alias("anomaly"))
+                .where(F.col("anomaly").isNotNull()))
+
+
 def feed_refresh_leaders(updates: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most often refreshed titles with refresh counts and first and last vote counts."""
     per_title = (valid_updates(updates).groupBy("tconst")
@@ -218,6 +241,10 @@ def rating_change_events_job(spark: SparkSession, root: str) -> DataFrame:
     return rating_change_events(_updates(spark, root))
 
 
+def rating_feed_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    return rating_feed_anomalies(_updates(spark, root))
+
+
 def feed_refresh_leaders_job(spark: SparkSession, root: str) -> DataFrame:
     return feed_refresh_leaders(_updates(spark, root))
 
@@ -299,3 +326,17 @@ FROM (SELECT tconst, count(*) AS refreshCount, arg_min(numVotes, updatedAt) AS f
       FROM {_VALID_SQL} GROUP BY tconst)
 ORDER BY position LIMIT 20
 """
+
+RATING_FEED_ANOMALIES_SQL = f"""
+SELECT * FROM (
+  SELECT tconst, updatedAt, previousRating, newRating, previousVotes, newVotes,
+         CASE WHEN newVotes < previousVotes THEN 'votes_dropped'
+              WHEN abs(newRating - previousRating) >= 2.0 THEN 'rating_jump' END AS anomaly
+  FROM (SELECT tconst, updatedAt,
+               lag(averageRating) OVER w AS previousRating, averageRating AS newRating,
+               lag(numVotes) OVER w AS previousVotes, numVotes AS newVotes
+        FROM {_VALID_SQL}
+        WINDOW w AS (PARTITION BY tconst ORDER BY updatedAt))
+  WHERE previousVotes IS NOT NULL)
+WHERE anomaly IS NOT NULL
+"""

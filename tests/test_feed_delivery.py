@@ -176,3 +176,13 @@ def test_streams_resume_after_stop(spark, small, tmp_path):
     live = feed_stream.latest_from_batches(spark, state)
     want = feed.latest_rating_per_title(batch_all)
     assert live.exceptAll(want).count() == 0 and want.exceptAll(live).count() == 0
+
+
+def test_feed_anomalies(spark):
+    # Made-up refreshes of one title: a rating jump, then a drop in votes.
+    rows = [(t(1), 7.0, 10, ts(1, 1), ts(1, 2)), (t(1), 9.5, 12, ts(1, 3), ts(1, 4)),
+            (t(1), 9.4, 11, ts(2, 1), ts(2, 2)), (t(1), 9.4, 11, ts(2, 1), ts(2, 2)),
+            (t(2), float("nan"), 3, ts(1, 1), ts(1, 1))]
+    got = [(r.anomaly, r.previousVotes, r.newVotes) for r in
+           feed.rating_feed_anomalies(updates_df(spark, rows)).orderBy("updatedAt").collect()]
+    assert got == [("rating_jump", 10, 12), ("votes_dropped", 12, 11)]
