@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import first_n_per_group
-from marquee.session import cut_lineage
+from marquee.session import cut_lineage, sql_conf
 
 
 def top_overlaps(members: DataFrame, key: str, element: str, k: int = 5,
@@ -76,8 +76,15 @@ def top_overlaps(members: DataFrame, key: str, element: str, k: int = 5,
     max_limit = need.agg(F.max("limit")).first()[0]
     far = None
     if max_limit is not None:
-        ranked = first_n_per_group(grouped.select(F.col("a").alias("b"), "hk", "n", "h"),
-                                   ["hk", "n"], [F.col("b").asc()], int(max_limit), name="r")
+        # A group can hold a large share of all sets, so its ranks must be cut per
+        # partition before the shuffle; the optimizer only does that up to a
+        # threshold, raised here for this one write.
+        limit = int(max_limit)
+        with sql_conf(members.sparkSession, {
+                "spark.sql.optimizer.windowGroupLimitThreshold": str(max(limit, 1000))}):
+            ranked = cut_lineage(first_n_per_group(
+                grouped.select(F.col("a").alias("b"), "hk", "n", "h"),
+                ["hk", "n"], [F.col("b").asc()], limit, name="r"))
         wanted = need.select("a", "na", "hk", "n",
                              F.explode(F.sequence(F.lit(1), F.col("limit").cast("int"))).alias("r"))
         far = (wanted.join(ranked, ["hk", "n", "r"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     it unless it were cached first.
     """
     return materialize(df)[0]
+
+
+@contextmanager
+def sql_conf(spark: SparkSession, settings: dict[str, str]):
+    """Apply SQL settings for the duration of a block, then restore the previous values.
+
+    Only eager work inside the block (a write, an action) sees the settings; a
+    lazy DataFrame is planned when it runs.
+    """
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
