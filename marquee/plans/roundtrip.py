@@ -7,6 +7,8 @@ Both write below a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +19,17 @@ from marquee.sources.catalog import Catalog, load_catalog
 from marquee.sources.text import scan_csv, scan_tsv, sink_csv, write_tsv
 
 
-def tsv_roundtrip_report(spark: SparkSession, name: str, source: DataFrame, folder: str) -> DataFrame:
+def tsv_roundtrip_report(spark: SparkSession, name: str, source: DataFrame, folder: str,
+                         written: bool = False) -> DataFrame:
     """Write ``source`` as gzip TSV under ``folder``, read it back, and count what changed.
 
     ``changedRows`` counts read-back rows with no equal source row (as multisets),
     which is exactly the rows that held an empty string (it reads back as NULL).
+    With ``written`` the files are already there.
     """
     path = f"{folder}/{name}"
-    write_tsv(source, path)
+    if not written:
+        write_tsv(source, path)
     back = scan_tsv(spark, path, source.schema)
     changed = back.exceptAll(source)
     tagged = (back.select(F.lit(1).alias("r"), F.lit(0).alias("c"))
@@ -35,8 +40,16 @@ def tsv_roundtrip_report(spark: SparkSession, name: str, source: DataFrame, fold
 
 
 def tsv_catalog_scan(spark: SparkSession, catalog: Catalog, folder: str) -> DataFrame:
-    """One row per catalog table: rows read back from gzip TSV and rows that changed."""
-    parts = [tsv_roundtrip_report(spark, name, df, folder) for name, df in catalog.as_dict().items()]
+    """One row per catalog table: rows read back from gzip TSV and rows that changed.
+
+    The four tables are written as concurrent Spark jobs.
+    """
+    tables = catalog.as_dict()
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for future in [pool.submit(write_tsv, df, f"{folder}/{name}") for name, df in tables.items()]:
+            future.result()
+    parts = [tsv_roundtrip_report(spark, name, df, folder, written=True)
+             for name, df in tables.items()]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
