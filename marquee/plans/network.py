@@ -69,10 +69,8 @@ def similar_titles_by_crew_job(spark: SparkSession, root: str) -> DataFrame:
     return similar_titles_by_crew(load_catalog(spark, root).crew)
 
 
-
 # ---------------------------------------------------------------------------
 
-
 SIMILAR_TITLES_BY_CREW_SQL = """
 WITH e AS (SELECT DISTINCT tconst, p FROM (
              SELECT tconst, unnest(list_concat(coalesce(string_split(directors, ','), []),
