@@ -102,6 +102,24 @@ def co_director_pairs(crew: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("sharedTitles")))
 
 
+def director_writer_pairs(crew: DataFrame) -> DataFrame:
+    """How many crew rows pair each director with each writer (a person with themself excluded).
+
+    Pairs are formed inside one crew row, from its distinct non-empty director
+    and writer ids, so their number is bounded by the two list sizes; counting
+    is partially aggregated, which absorbs people credited on many titles.
+    """
+    d = F.array_remove(F.array_distinct(split_list("directors")), "")
+    w = F.array_remove(F.array_distinct(split_list("writers")), "")
+    pairs = F.flatten(F.transform(d, lambda x: F.transform(
+        w, lambda y: F.struct(x.alias("directorId"), y.alias("writerId")))))
+    return (crew.where(F.col("directors").isNotNull() & F.col("writers").isNotNull())
+                .select(F.inline(pairs))
+                .where(F.col("directorId") != F.col("writerId"))
+                .groupBy("directorId", "writerId")
+                .agg(F.count(F.lit(1)).alias("sharedTitles")))
+
+
 def uncredited_people(names: DataFrame, crew: DataFrame) -> DataFrame:
     """People whose id is no element of any director or writer list.
 
@@ -192,6 +210,10 @@ def co_director_pairs_job(spark: SparkSession, root: str) -> DataFrame:
     return co_director_pairs(load_catalog(spark, root).crew)
 
 
+def director_writer_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    return director_writer_pairs(load_catalog(spark, root).crew)
+
+
 def uncredited_people_job(spark: SparkSession, root: str) -> DataFrame:
     c = load_catalog(spark, root)
     return uncredited_people(c.names, c.crew)
@@ -281,6 +303,18 @@ FROM e a JOIN e b ON a.rid = b.rid AND a.d < b.d
 GROUP BY a.d, b.d
 """
 
+DIRECTOR_WRITER_PAIRS_SQL = """
+WITH r AS (SELECT row_number() OVER () AS rid,
+                  list_distinct(list_filter(string_split(directors, ','), lambda x: x <> '')) AS ds,
+                  list_distinct(list_filter(string_split(writers, ','), lambda x: x <> '')) AS ws
+           FROM title_crew WHERE directors IS NOT NULL AND writers IS NOT NULL),
+d AS (SELECT rid, unnest(ds) AS directorId FROM r),
+w AS (SELECT rid, unnest(ws) AS writerId FROM r)
+SELECT directorId, writerId, count(*) AS sharedTitles
+FROM d JOIN w ON d.rid = w.rid AND directorId <> writerId
+GROUP BY directorId, writerId
+"""
+
 UNCREDITED_PEOPLE_SQL = """
 SELECT nconst, primaryName, primaryProfession FROM name_basics n
 WHERE NOT EXISTS (
