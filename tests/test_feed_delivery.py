@@ -164,6 +164,7 @@ def test_streams_resume_after_stop(spark, small, tmp_path):
     for q in (feed_stream.start_clean_feed(feed_stream.feed_stream(spark, folder, 1), sink, ckpt),
               feed_stream.start_latest_ratings(feed_stream.feed_stream(spark, folder, 1), state, ckpt2)):
         q.awaitTermination()
+    assert feed_stream.compact_latest(spark, state) is not None
     _write_feed_files(folder, rows[half:], 2, prefix="second")
     for q in (feed_stream.start_clean_feed(feed_stream.feed_stream(spark, folder, 1), sink, ckpt),
               feed_stream.start_latest_ratings(feed_stream.feed_stream(spark, folder, 1), state, ckpt2)):
@@ -173,9 +174,12 @@ def test_streams_resume_after_stop(spark, small, tmp_path):
     delay = F.unix_micros("loadedAt") - F.unix_micros("updatedAt")
     expected = feed_stream.hourly_activity(batch_all.where(delay <= feed.LATE_AFTER_MICROS).distinct())
     assert hourly.exceptAll(expected).count() == 0 and expected.exceptAll(hourly).count() == 0
-    live = feed_stream.latest_from_batches(spark, state)
     want = feed.latest_rating_per_title(batch_all)
+    live = feed_stream.latest_from_batches(spark, state)
     assert live.exceptAll(want).count() == 0 and want.exceptAll(live).count() == 0
+    feed_stream.compact_latest(spark, state)
+    compacted = feed_stream.latest_from_batches(spark, state)
+    assert compacted.exceptAll(want).count() == 0 and want.exceptAll(compacted).count() == 0
 
 
 def test_feed_anomalies(spark):
