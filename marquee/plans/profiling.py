@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marquee.functions.numeric import number_value
+from marquee.functions.numeric import NUMBER_PATTERN
 from marquee.schemas import REQUIRED_COLUMNS
 from marquee.sources.catalog import Catalog, load_catalog
 
@@ -38,17 +38,32 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _numeric_view(df: DataFrame, column: str):
-    field = df.schema[column]
-    col = F.col(f"`{column}`")
-    if isinstance(field.dataType, StringType):
-        return number_value(col)
-    return col.cast("double")
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _text_extreme(df: DataFrame, column: str, fn):
-    col = F.col(f"`{column}`")
-    return fn(col).cast("string")
+def _numeric_sql(df: DataFrame, column: str) -> str:
+    """SQL for a column read as double: text through the number pattern, numbers widened."""
+    col = f"`{column.replace('`', '``')}`"
+    if isinstance(df.schema[column].dataType, StringType):
+        return (f"try_cast(CASE WHEN trim({col}) RLIKE {_sql_text(NUMBER_PATTERN)} "
+                f"THEN trim({col}) END AS DOUBLE)")
+    return f"CAST({col} AS DOUBLE)"
+
+
+def _profile_struct_sql(table_name: str, name: str, type_name: str, is_text: bool) -> str:
+    """The profile of one column as a SQL ``named_struct`` of aggregates."""
+    col = f"`{name.replace('`', '``')}`"
+    if is_text:
+        num = (f"try_cast(CASE WHEN trim({col}) RLIKE {_sql_text(NUMBER_PATTERN)} "
+               f"THEN trim({col}) END AS DOUBLE)")
+    else:
+        num = f"CAST({col} AS DOUBLE)"
+    return (f"named_struct('tableName', {_sql_text(table_name)}, 'columnName', {_sql_text(name)}, "
+            f"'dataType', {_sql_text(type_name)}, 'nonNullCount', count({col}), "
+            f"'nullCount', count_if({col} IS NULL), 'meanValue', avg({num}), "
+            f"'stddevValue', stddev_samp({num}), 'minValue', CAST(min({col}) AS STRING), "
+            f"'maxValue', CAST(max({col}) AS STRING))")
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -56,25 +71,14 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
     Mean and deviation use the values that read as numbers (all non-NULL values of
     a numeric column); min and max are text order for strings and numeric order,
-    written as text, for numbers.
+    written as text, for numbers.  All statistics of all columns are one
+    aggregate over one scan; the aggregate is written as one SQL expression, so
+    planning it costs a single call into the JVM however wide the table is.
     """
-    stats = []
-    for field in df.schema.fields:
-        name = field.name
-        col = F.col(f"`{name}`")
-        num = _numeric_view(df, name)
-        stats.append(F.struct(
-            F.lit(table_name).alias("tableName"),
-            F.lit(name).alias("columnName"),
-            F.lit(field.dataType.simpleString()).alias("dataType"),
-            F.count(col).alias("nonNullCount"),
-            F.count_if(col.isNull()).alias("nullCount"),
-            F.avg(num).alias("meanValue"),
-            F.stddev_samp(num).alias("stddevValue"),
-            _text_extreme(df, name, F.min).alias("minValue"),
-            _text_extreme(df, name, F.max).alias("maxValue"),
-        ))
-    return df.agg(F.array(*stats).alias("stats")).select(F.inline("stats"))
+    structs = [_profile_struct_sql(table_name, f.name, f.dataType.simpleString(),
+                                   isinstance(f.dataType, StringType))
+               for f in df.schema.fields]
+    return df.agg(F.expr(f"array({', '.join(structs)})").alias("stats")).select(F.inline("stats"))
 
 
 def catalog_profile(catalog: Catalog) -> DataFrame:
@@ -96,15 +100,15 @@ def _numeric_values(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]
     longs, counts = [], []
     for table, columns in QUARTILE_COLUMNS.items():
         df = tables[table]
-        pairs = F.array(*[F.struct(F.lit(c).alias("columnName"), _numeric_view(df, c).alias("value"))
-                          for c in columns])
-        longs.append(df.select(F.lit(table).alias("tableName"), F.inline(pairs))
+        views = {c: _numeric_sql(df, c) for c in columns}
+        pairs = ", ".join(f"named_struct('columnName', {_sql_text(c)}, 'value', {v})"
+                          for c, v in views.items())
+        longs.append(df.select(F.lit(table).alias("tableName"), F.inline(F.expr(f"array({pairs})")))
                        .where(F.col("value").isNotNull()))
-        counted = F.array(*[F.struct(F.lit(c).alias("columnName"),
-                                     F.count(_numeric_view(df, c)).alias("valueCount"))
-                            for c in columns])
-        counts.append(df.agg(counted.alias("c")).select(F.lit(table).alias("tableName"),
-                                                        F.inline("c")))
+        counted = ", ".join(f"named_struct('columnName', {_sql_text(c)}, 'valueCount', count({v}))"
+                            for c, v in views.items())
+        counts.append(df.agg(F.expr(f"array({counted})").alias("c"))
+                        .select(F.lit(table).alias("tableName"), F.inline("c")))
     long_df, count_df = longs[0], counts[0]
     for part in longs[1:]:
         long_df = long_df.unionByName(part)
@@ -148,13 +152,14 @@ def schema_audit(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in tables.items():
         required = set(REQUIRED_COLUMNS.get(table, ()))
-        cols = F.array(*[F.struct(
-            F.lit(f.name).alias("columnName"),
-            F.lit(f.dataType.simpleString()).alias("dataType"),
-            F.lit(f.name not in required).alias("nullable"),
-            F.count_if(F.col(f"`{f.name}`").isNull()).alias("nullCount"))
-            for f in df.schema.fields])
-        parts.append(df.agg(cols.alias("c")).select(F.lit(table).alias("tableName"), F.inline("c")))
+        structs = ", ".join(
+            f"named_struct('columnName', {_sql_text(f.name)}, "
+            f"'dataType', {_sql_text(f.dataType.simpleString())}, "
+            f"'nullable', {'false' if f.name in required else 'true'}, "
+            f"'nullCount', count_if(`{f.name}` IS NULL))"
+            for f in df.schema.fields)
+        parts.append(df.agg(F.expr(f"array({structs})").alias("c"))
+                       .select(F.lit(table).alias("tableName"), F.inline("c")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
