@@ -70,8 +70,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     label of its people, every person the least label of its titles, and each
     label then jumps to its own label's label (pointer jumping), which shortens
     long chains.  Labels only decrease and always name a person of the same
-    component, so the loop ends when no label changes.  Each round's label table
-    replaces the previous one, which is deleted once compared.
+    component, so the loop ends when no label changes.  Each round writes its
+    labels with a changed flag (the comparison with the previous round happens in
+    the same job), and the previous round's table is then deleted.
     """
     spark = edges.sparkSession
     edges, edges_path = materialize(edges.select("tconst", "nconst").distinct())
@@ -87,11 +88,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
                                             F.col("label").alias("hop")), "label", "left")
                         .select("nconst", F.least(F.col("label"), F.coalesce("hop", "label"))
                                 .alias("label")))
-        jumped, jumped_path = materialize(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "nconst", "inner")
-                         .where(F.col("label") != F.col("old")).limit(1).count())
+        flagged = (jumped.join(labels.withColumnRenamed("label", "old"), "nconst", "left")
+                         .select("nconst", "label",
+                                 (F.col("old").isNull() | (F.col("label") != F.col("old")))
+                                 .alias("changed")))
+        written, written_path = materialize(flagged)
+        changed = written.where(F.col("changed")).limit(1).count()
         discard(spark, labels_path)
-        labels, labels_path = jumped, jumped_path
+        labels, labels_path = written.select("nconst", "label"), written_path
         if changed == 0:
             break
     discard(spark, edges_path)
