@@ -2,7 +2,8 @@
 
 Per-group top-k uses ``rank``/``row_number`` followed by a filter on a literal k, a
 shape Catalyst turns into a ``WindowGroupLimit`` that trims each map partition
-before the shuffle.  A handful of groups (title types, days) can therefore hold
+before the shuffle (for k up to ``spark.sql.optimizer.windowGroupLimitThreshold``,
+1000 by default).  A handful of groups (title types, days) can therefore hold
 most rows without one task receiving them all.
 """
 
