@@ -25,20 +25,20 @@ def _key_checks(refs: DataFrame, checks: dict[str, tuple[str, str]]) -> DataFram
 
     ``checks`` maps a check name to (tag counted, tag that must exist), or to
     (tag, None) for rows beyond the first per key.  A NULL key never matches.
+    Tags and check names are identifiers of this module, never data.
     """
     tags = sorted({t for pair in checks.values() for t in pair if t})
     per_key = refs.groupBy("key").agg(
-        *[F.count_if(F.col("tag") == t).alias(t) for t in tags])
-    aggs = []
+        *[F.expr(f"count_if(tag = '{t}')").alias(t) for t in tags])
+    structs = []
     for name, (counted, required) in checks.items():
         if required is None:
-            value = F.sum(F.greatest(F.col(counted) - 1, F.lit(0)))
+            value = f"sum(greatest({counted} - 1, 0))"
         else:
-            broken = F.col("key").isNull() | (F.col(required) == 0)
-            value = F.sum(F.when(broken, F.col(counted)).otherwise(F.lit(0)))
-        aggs.append(F.struct(F.lit(name).alias("checkName"),
-                             F.coalesce(value, F.lit(0)).cast("bigint").alias("violations")))
-    return per_key.agg(F.array(*aggs).alias("c")).select(F.inline("c"))
+            value = f"sum(CASE WHEN key IS NULL OR {required} = 0 THEN {counted} ELSE 0 END)"
+        structs.append(f"named_struct('checkName', '{name}', "
+                       f"'violations', CAST(coalesce({value}, 0) AS BIGINT))")
+    return per_key.agg(F.expr(f"array({', '.join(structs)})").alias("c")).select(F.inline("c"))
 
 
 def catalog_integrity_audit(catalog: Catalog) -> DataFrame:
