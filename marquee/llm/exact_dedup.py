@@ -100,6 +100,22 @@ def deduplicate(spark: SparkSession, path: str, checkpoint: str | None = None,
                          F.col("place").eqNullSafe(F.col("keep")).alias("kept"), "digest", "place")
 
 
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of a stored Parquet table whose text no later row repeats.
+
+    ``docs`` must be the table as it was read, since the stream reads its folder again.
+    """
+    folders = {file.rsplit("/", 1)[0] for file in docs.inputFiles()}
+    if not folders:
+        return docs
+    if len(folders) > 1:
+        raise ValueError(f"the table is spread over several folders: {sorted(folders)[:3]}")
+    groups = deduplicate(docs.sparkSession, folders.pop())
+    dropped = groups.where("NOT kept").select("place.file", "place.row")
+    return docs.join(dropped, (docs["_metadata.file_path"] == dropped["file"])
+                     & (docs["_metadata.row_index"] == dropped["row"]), "left_anti")
+
+
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays for every text of the document table."""
     return (deduplicate(spark, f"{root.rstrip('/')}/documents.parquet")

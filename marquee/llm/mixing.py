@@ -100,6 +100,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     return sample_copies(sizes, targets, seed)
 
 
+def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as often as ``mix`` takes its doc_id.
+
+    If a doc_id is repeated, its rows are all taken as often as the one taken most.
+    """
+    copies = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["doc_id"])).select(*[docs[c] for c in docs.columns])
+
+
 def source_mix_job(spark: SparkSession, root: str) -> DataFrame:
     """Words that the mix takes of every document."""
     return (mix_sources(corpus_table(spark, root, "documents"))

@@ -214,12 +214,12 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
             places = [encoder.spans(text, pieces) for text, pieces in zip(texts, ids)]
             yield pa.RecordBatch.from_arrays(
                 [doc_ids, pa.array(ids, pa.list_(pa.int32())),
-                 pa.array([start for start, _ in places], pa.list_(pa.int64())),
-                 pa.array([end for _, end in places], pa.list_(pa.int64()))],
+                 pa.array([start for start, _ in places], pa.list_(pa.int32())),
+                 pa.array([end for _, end in places], pa.list_(pa.int32()))],
                 names=["doc_id", "ids", "starts", "ends"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        encode, "doc_id bigint, ids array<int>, starts array<bigint>, ends array<bigint>")
+        encode, "doc_id bigint, ids array<int>, starts array<int>, ends array<int>")
 
 
 def encoding_digests(docs: DataFrame, model: bytes) -> DataFrame:

@@ -16,7 +16,7 @@ threshold.  The join finds every link and never forms the pairs of a group of co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -30,6 +30,8 @@ from marquee.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
+# What tells sets apart: their size and two hashes of their content.
+SET_NAME = ["n_shingles", "one", "two"]
 # Groups that count vectors have.
 COUNT_GROUPS = 64
 # Count vectors in a leaf of the R-tree.
@@ -40,10 +42,10 @@ TILE_SHINGLES = 1_000_000
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit integers evenly (the finaliser of SplitMix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -67,9 +69,9 @@ def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
     heads = np.searchsorted(letters, starts)
     lengths = np.diff(np.append(heads, len(letters)))
     place = np.arange(len(letters)) - np.repeat(heads, lengths)
-    powers = np.cumprod(np.full(lengths.max(), _BASE, dtype=np.uint64))
+    powers = np.cumprod(np.full(lengths.max(), BASE, dtype=np.uint64))
     values = (_LOWER[data[letters]].astype(np.uint64) + np.uint64(1)) * powers[place]
-    return _mix(np.add.reduceat(values, heads)), np.searchsorted(starts, edges)
+    return mix(np.add.reduceat(values, heads)), np.searchsorted(starts, edges)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -84,7 +86,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     hashes, counts = _word_hashes(data, edges)
     joined = np.zeros(max(0, len(hashes) - words + 1), dtype=np.uint64)
     for n in range(words):
-        joined = _mix(joined * _BASE + hashes[n:n + len(joined)])
+        joined = mix(joined * BASE + hashes[n:n + len(joined)])
     for start, end in zip(counts[:-1].tolist(), counts[1:].tolist()):
         if end - start >= words:
             shingles = np.sort(joined[start:end - words + 1])
@@ -92,7 +94,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         elif end > start:
             short = np.array([end - start], dtype=np.uint64)
             for n in range(start, end):
-                short = _mix(short * _BASE + hashes[n:n + 1])
+                short = mix(short * BASE + hashes[n:n + 1])
             yield short
         else:
             yield hashes[:0]
@@ -144,7 +146,7 @@ def group_keys(shingles: np.ndarray, bounds: Bounds) -> np.ndarray:
     sets that agree on no more empty groups than that also agree on another group.  Sets so
     small that linked ones must be equal have no keys.
     """
-    running = np.concatenate([[np.uint64(0)], np.cumsum(_mix(shingles + _BASE))])
+    running = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + BASE))])
     keys = []
     for number, groups, spare in bounds.groupings(len(shingles)):
         # Shingles are sorted, so groups by value are slices.
@@ -152,12 +154,12 @@ def group_keys(shingles: np.ndarray, bounds: Bounds) -> np.ndarray:
         ends = np.searchsorted(shingles, np.arange(1, groups, dtype=np.uint64) * width)
         heads, ends = np.concatenate([[0], ends]), np.concatenate([ends, [len(shingles)]])
         labels = np.uint64(number << 40) + np.arange(groups, dtype=np.uint64)
-        hashes, empty = _mix(running[ends] - running[heads] + _mix(labels)), heads == ends
+        hashes, empty = mix(running[ends] - running[heads] + mix(labels)), heads == ends
         keys.append(hashes if empty.sum() > spare else hashes[~empty])
     return np.concatenate(keys) if keys else shingles[:0]
 
 
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
@@ -167,16 +169,16 @@ def _sketches(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """doc_id, n_shingles, two hashes that name the whole set, and its group keys."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
-        for part in _parts(batches):
+        for part in parts(batches):
             sets = list(shingle_sets(part.column(1), words))
-            names = [[int(np.sum(_mix(s ^ salt)).view(np.int64)) for s in sets] for salt in (_BASE, ~_BASE)]
+            names = [[int(np.sum(mix(s ^ salt)).view(np.int64)) for s in sets] for salt in (BASE, ~BASE)]
             keys = [group_keys(s, bounds).view(np.int64) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names[0], pa.int64()),
                  pa.array(names[1], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "one", "two", "keys"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return docs.mapInArrow(
         sketch, "doc_id bigint, n_shingles bigint, one bigint, two bigint, keys array<bigint>")
 
 
@@ -278,7 +280,7 @@ def _compare_tiles(similarity: Fraction):
             pairs = linking_pairs(sets, np.array([side for _, side, _ in rows]), bounds)
             return [(rows[a][0], rows[b][0]) for a, b in pairs]
 
-        for part in _parts(batches):
+        for part in parts(batches):
             found = []
             columns = [part.column(n).to_pylist() for n in range(6)]
             for *key, doc_id, side, data in zip(*columns):
@@ -297,7 +299,7 @@ def _compare_with_pivot(similarity: Fraction):
     """Whether each document links to the pivot of its cluster."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
-        for part in _parts(batches):
+        for part in parts(batches):
             linked = []
             for mine, theirs in zip(part.column(3).to_pylist(), part.column(4).to_pylist()):
                 one, two = (np.frombuffer(data, dtype=np.uint64) for data in (mine, theirs))
@@ -332,18 +334,16 @@ def _tiles(compared: DataFrame) -> DataFrame:
                         "doc_id", F.expr("int(mine > partner)").alias("side")))
 
 
-def similarity_components(docs: DataFrame, words: int = SHINGLE_WORDS,
-                          similarity: Fraction = SIMILARITY) -> DataFrame:
-    """Groups of documents connected by links: doc_id, n_shingles, component_id.
+def linked_components(sketches: DataFrame, similarity: Fraction,
+                      fetch: Callable[[DataFrame], DataFrame],
+                      to_sets: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
+    """Classes of equal sets with the least member that links lead to: their names and component_id.
 
-    ``component_id`` is the least doc_id that links lead to, the document itself included.
-    Null and empty texts, and those of white space alone, have no shingles and link with
-    nothing.  Repeated rows are copies of each other.  Columns other than doc_id and text
-    are ignored, and an empty table gives no rows.
+    ``sketches`` has doc_id, the columns of SET_NAME and keys, of which linked sets share at
+    least one.  ``fetch`` adds the text to a table of cluster and doc_id, and ``to_sets``
+    turns texts into sorted distinct hashes, on which links are verified.
     """
-    sketches, _ = materialize(_sketches(docs, words, similarity), "sketches")
-    name = ["n_shingles", "one", "two"]
-    classes, _ = materialize(sketches.where("n_shingles > 0").groupBy(*name)
+    classes, _ = materialize(sketches.where("n_shingles > 0").groupBy(*SET_NAME)
                                      .agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     keys = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.explode("keys").alias("key"), "doc_id"))
@@ -354,16 +354,14 @@ def similarity_components(docs: DataFrame, words: int = SHINGLE_WORDS,
     clusters, _ = materialize(connected_components(shared.select("a", "b"))
                               .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            sets = [s.tobytes() for s in shingle_sets(part.column(2), words)]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(sets, pa.binary())],
-                                             names=["cluster", "doc_id", "shingles"])
+    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array([s.tobytes() for s in to_sets(part.column(2))], pa.binary())],
+                names=["cluster", "doc_id", "shingles"])
 
-    sets, _ = materialize(
-        docs.select(F.col("doc_id").cast("bigint"), "text").join(clusters, "doc_id")
-            .select("cluster", "doc_id", "text")
-            .mapInArrow(to_sets, "cluster bigint, doc_id bigint, shingles binary"), "shingle-sets")
+    sets, _ = materialize(fetch(clusters).select("cluster", "doc_id", "text")
+                          .mapInArrow(hash_texts, "cluster bigint, doc_id bigint, shingles binary"), "shingle-sets")
     pivots = (shared.groupBy(F.col("b").alias("doc_id")).agg(F.sum("shared").alias("shared"))
                     .join(clusters, "doc_id").groupBy("cluster")
                     .agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("pivot")))
@@ -381,9 +379,24 @@ def similarity_components(docs: DataFrame, words: int = SHINGLE_WORDS,
                   .mapInArrow(_compare_tiles(similarity), "a bigint, b bigint"))
     linked = connected_components(links.unionByName(
         compared.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))))
-    components = classes.join(linked, F.col("class_id") == F.col("node"), "left").select(
-        *name, F.coalesce("component", "class_id").alias("component_id"))
-    return (sketches.drop("keys").join(components, name, "left")
+    return classes.join(linked, F.col("class_id") == F.col("node"), "left").select(
+        *SET_NAME, F.coalesce("component", "class_id").alias("component_id"))
+
+
+def similarity_components(docs: DataFrame, words: int = SHINGLE_WORDS,
+                          similarity: Fraction = SIMILARITY) -> DataFrame:
+    """Groups of documents connected by links: doc_id, n_shingles, component_id.
+
+    ``component_id`` is the least doc_id that links lead to, the document itself included.
+    Null and empty texts, and those of white space alone, have no shingles and link with
+    nothing.  Repeated rows are copies of each other.  Columns other than doc_id and text
+    are ignored, and an empty table gives no rows.
+    """
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
+    sketches, _ = materialize(_sketches(docs, words, similarity), "sketches")
+    components = linked_components(sketches, similarity, lambda clusters: docs.join(clusters, "doc_id"),
+                                   lambda texts: shingle_sets(texts, words))
+    return (sketches.drop("keys").join(components, SET_NAME, "left")
                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
