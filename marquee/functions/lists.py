@@ -17,14 +17,9 @@ def split_list(column: Column | str) -> Column:
     return F.split(col, ",", -1)
 
 
-def explode_list(df: DataFrame, list_col: str, alias: str, *keep: str) -> DataFrame:
-    """One row per element of ``list_col`` (literal split), keeping ``keep`` columns."""
-    return df.select(*keep, F.explode(split_list(list_col)).alias(alias))
-
-
 def posexplode_list(df: DataFrame, list_col: str, alias: str, *keep: str,
                     position: str = "position") -> DataFrame:
-    """Like :func:`explode_list` with the element's 1-based place in ``position``."""
+    """One row per element of ``list_col`` with its 1-based place in ``position``."""
     return (df.select(*keep, F.posexplode(split_list(list_col)).alias("_pos", alias))
               .withColumn(position, (F.col("_pos") + 1).cast("int"))
               .drop("_pos"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # Text that reads as a lenient integer: optional sign, ASCII digits, and an
 # optional dot followed by ASCII digits (the fraction is truncated away).
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 # Text that reads as a number for profiling: optional sign, digits with an optional
 # fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def _col(column: Column | str) -> Column:
@@ -21,7 +21,7 @@ def _col(column: Column | str) -> Column:
 def lenient_int(column: Column | str) -> Column:
     """Read text as a 32-bit integer; NULL for any other form, never an error.
 
-    ``' 7 '`` is 7, ``'007'`` is 7, ``'1.9'`` is 1; ``'n/a'``, ``'1e2'``, ``''`` and
+    ``' 7 '`` is 7, ``'007'`` is 7, ``'1.9'`` is 1; ``'n/a'``, ``'1e2'``, ``'5.'``, ``''`` and
     out-of-range values are NULL.  Safe under ANSI mode.
     """
     trimmed = F.trim(_col(column))
@@ -30,12 +30,6 @@ def lenient_int(column: Column | str) -> Column:
     return digits.try_cast("int")
 
 
-def number_value(column: Column | str) -> Column:
-    """Read text as a double when, trimmed of spaces, it looks like a number."""
-    trimmed = F.trim(_col(column))
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed).try_cast("double")
-
-
 def round_half_up(column: Column | str, scale: int = 2) -> Column:
     """Round a double half-up to ``scale`` decimal places (NaN stays NaN)."""
     return F.round(_col(column), scale)
@@ -51,6 +45,15 @@ def float_bound(value: float) -> Column:
     return F.lit(value).cast("float")
 
 
+def above(column: Column | str, bound: float) -> Column:
+    """Whether a rating is above ``bound``, NaN included.
+
+    The test for NaN is spelt out because Parquet statistics do not cover NaN: a scan
+    given the comparison alone may skip the rows that hold it.
+    """
+    return (_col(column) > float_bound(bound)) | F.isnan(_col(column))
+
+
 def is_number(column: Column | str) -> Column:
     """True for a non-NULL, non-NaN floating value."""
     col = _col(column)

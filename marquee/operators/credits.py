@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 from marquee.functions.lists import split_list
 
 
-def credits(crew: DataFrame, role: str = "directors", alias: str = "nconst",
-            drop_empty: bool = False) -> DataFrame:
-    """(tconst, ``alias``) per element of the ``role`` list, split literally.
-
-    A name listed twice on a title gives two credits; an empty element is kept
-    unless ``drop_empty``.
-    """
-    pairs = crew.select("tconst", F.explode(split_list(role)).alias(alias))
-    if drop_empty:
-        pairs = pairs.where(F.col(alias) != "")
-    return pairs
-
-
 def all_credits(crew: DataFrame, alias: str = "nconst", drop_empty: bool = True) -> DataFrame:
     """Director and writer credits together as (tconst, ``alias``), repeats kept."""
     both = crew.select("tconst", F.explode(

@@ -13,6 +13,8 @@ a lost executor costs one round, not the whole chain.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> DataFrame:
+def bfs_distances(edges: DataFrame, source: str) -> DataFrame:
     """Fewest person-title-person links from ``source`` to every reachable person.
 
     ``edges`` holds (tconst, nconst) credit edges.  With L(k) the people at
@@ -49,7 +51,7 @@ def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Da
         return spark.createDataFrame([], "nconst string, distance int")
     levels = [frontier.withColumn("distance", F.lit(0))]
     previous = None
-    for distance in range(1, max_rounds + 1):
+    for distance in count(1):
         titles = titles_of(frontier)
         if previous is not None:
             titles = titles.join(titles_of(previous), "tconst", "left_anti")
@@ -63,7 +65,7 @@ def bfs_distances(edges: DataFrame, source: str, max_rounds: int = 10_000) -> Da
     return _union_all(levels).select("nconst", F.col("distance").cast("int"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(nconst, componentId) with componentId the least person id connected to each person.
 
     Min-label propagation over the bipartite graph: every title takes the least
@@ -78,7 +80,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     edges, edges_path = materialize(edges.select("tconst", "nconst").distinct())
     labels, labels_path = materialize(edges.select("nconst").distinct()
                                            .withColumn("label", F.col("nconst")))
-    for _ in range(max_rounds):
+    while True:
         title_label = (edges.join(labels, "nconst", "inner")
                             .groupBy("tconst").agg(F.min("label").alias("tlabel")))
         spread = (edges.join(title_label, "tconst", "inner")
@@ -103,7 +105,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
 
 
 def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-             check_every: int = 5, max_rounds: int = 1000, partitions: int | None = None) -> DataFrame:
+             check_every: int = 5, partitions: int | None = None) -> DataFrame:
     """Weighted PageRank over a symmetric graph given as (a, b, weight) with a < b.
 
     Returns (node, score) with scores summing to 1.  Edges are stored once,
@@ -128,23 +130,21 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
     # from the written table.
     edges = stored.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     summary = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("w")).first()
-    count = summary["n"]
-    if count == 0:
+    nodes = summary["n"]
+    if nodes == 0:
         edges.unpersist()
         discard(spark, edges_path)
         return spark.createDataFrame([], "node string, score double")
-    base = (1.0 - damping) / count
+    base = (1.0 - damping) / nodes
     start = F.lit(base) + F.lit(damping) * F.col("total") / F.lit(float(summary["w"]))
     scores, scores_path = materialize(totals.select(F.col("src").alias("node"), start.alias("score")))
-    materialized = True
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         previous, previous_path = scores, scores_path
         contrib = (scores.join(edges, scores["node"] == edges["src"])
                          .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("s")))
         scores = contrib.select(F.col("dst").alias("node"),
                                 (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
-        materialized = round_no % check_every == 0
-        if materialized:
+        if round_no % check_every == 0:
             scores, scores_path = materialize(scores)
             change = (scores.join(previous.withColumnRenamed("score", "old"), "node")
                             .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("old")))
@@ -154,10 +154,6 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
                 break
         else:
             scores_path = previous_path
-    if not materialized:
-        final, final_path = materialize(scores)
-        discard(spark, scores_path)
-        scores = final
     edges.unpersist()
     discard(spark, edges_path)
     return scores

@@ -50,8 +50,3 @@ def top_n(df: DataFrame, order: Sequence[Column], n: int, position: str | None =
     if position is None:
         return limited
     return limited.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def window_mean(df: DataFrame, partition: Sequence[str], column: str, name: str) -> DataFrame:
-    """Attach the whole partition's mean of ``column`` to every row."""
-    return df.withColumn(name, F.avg(column).over(Window.partitionBy(*partition)))

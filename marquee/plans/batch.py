@@ -27,6 +27,7 @@ from marquee.plans import profiling, reports
 from marquee.session import build_session, fresh_folder
 from marquee.sources import tables
 from marquee.sources.catalog import Catalog, load_catalog, load_catalog_paths
+from marquee.sources.text import scan_csv
 
 REPORTS = ("director_leaderboard", "recent_genre_counts", "top_titles_by_type",
            "longest_acclaimed_titles", "runtime_leaders", "rating_distribution")
@@ -78,7 +79,7 @@ def run_reports(spark: SparkSession, catalog: Catalog, output_root: str,
     manifest = None
     for name in REPORTS:
         path, schema = written[name]
-        part = (spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+        part = (scan_csv(spark, path, schema)
                 .agg(F.count(F.lit(1)).alias("rowCount"))
                 .select(F.lit(name).alias("report"), "rowCount"))
         manifest = part if manifest is None else manifest.unionByName(part)

@@ -17,8 +17,8 @@ from marquee.sources import tables
 from marquee.sources.catalog import read_table
 
 HEADER = "\t".join(f.name for f in TITLES.fields)
-KEY_PATTERN = r"^tt[0-9]{7,}$"
-INT_PATTERN = r"^-?[0-9]+$"
+KEY_PATTERN = r"^tt[0-9]{7,}\z"
+INT_PATTERN = r"^-?[0-9]+\z"
 INT_FIELDS = {"isAdult": 4, "startYear": 5, "endYear": 6}
 NULL_MARK = "\\N"
 

@@ -173,7 +173,8 @@ def rating_feed_anomalies(updates: DataFrame, max_jump: float = 2.0, bucket: str
     rows = valid_updates(updates).select("tconst", "updatedAt", "averageRating", "numVotes")
     prev = previous_values(rows, ["tconst"], "updatedAt", ["averageRating", "numVotes"],
                            F.date_trunc(bucket, "updatedAt"))
-    jump = F.abs(F.col("averageRating") - F.col("previous_averageRating")) >= F.lit(max_jump)
+    # Ratings have one decimal; the difference of two 32-bit values may fall just short of it.
+    jump = F.round(F.abs(F.col("averageRating") - F.col("previous_averageRating")), 1) >= F.lit(max_jump)
     anomaly = (F.when(F.col("numVotes") < F.col("previous_numVotes"), "votes_dropped")
                 .when(jump, "rating_jump"))
     return (prev.where(F.col("previous_numVotes").isNotNull())
@@ -331,7 +332,7 @@ RATING_FEED_ANOMALIES_SQL = f"""
 SELECT * FROM (
   SELECT tconst, updatedAt, previousRating, newRating, previousVotes, newVotes,
          CASE WHEN newVotes < previousVotes THEN 'votes_dropped'
-              WHEN abs(newRating - previousRating) >= 2.0 THEN 'rating_jump' END AS anomaly
+              WHEN round(abs(newRating - previousRating), 1) >= 2.0 THEN 'rating_jump' END AS anomaly
   FROM (SELECT tconst, updatedAt,
                lag(averageRating) OVER w AS previousRating, averageRating AS newRating,
                lag(numVotes) OVER w AS previousVotes, numVotes AS newVotes

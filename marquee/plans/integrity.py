@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.lists import split_list
 from marquee.functions.text import normalize_text
+from marquee.session import cut_lineage
 from marquee.sources.catalog import Catalog, load_catalog
 
 AUDIT_CHECKS = ("crew_without_title", "rating_without_title", "title_without_crew",
@@ -15,7 +16,8 @@ AUDIT_CHECKS = ("crew_without_title", "rating_without_title", "title_without_cre
 
 
 def _tagged(df: DataFrame, column: str, tag: str, explode_list: bool = False) -> DataFrame:
-    key = F.explode(split_list(column)) if explode_list else F.col(column)
+    # An empty list element is no id, even if some row has an empty key.
+    key = F.explode(F.transform(split_list(column), lambda e: F.nullif(e, F.lit("")))) if explode_list else F.col(column)
     source = df.where(F.col(column).isNotNull()) if explode_list else df
     return source.select(key.alias("key"), F.lit(tag).alias("tag"))
 
@@ -87,12 +89,15 @@ def _duplicate_groups(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def duplicate_title_candidates(titles: DataFrame) -> DataFrame:
-    """Titles sharing normalised title, type and start year with another title (episodes excluded)."""
+    """Titles sharing normalised title, type and start year with another title (episodes excluded).
+
+    Normalised titles are written once, since they are both counted and joined.
+    """
     base = (titles.where(F.col("primaryTitle").isNotNull() & F.col("titleType").isNotNull() &
                          F.col("startYear").isNotNull() & (F.col("titleType") != "tvEpisode"))
                   .select("tconst", normalize_text("primaryTitle").alias("normalizedTitle"),
                           "titleType", "startYear"))
-    return (_duplicate_groups(base, ["normalizedTitle", "titleType", "startYear"])
+    return (_duplicate_groups(cut_lineage(base), ["normalizedTitle", "titleType", "startYear"])
             .select("tconst", "normalizedTitle", "titleType", "startYear", "groupSize"))
 
 
@@ -101,7 +106,7 @@ def duplicate_person_candidates(names: DataFrame) -> DataFrame:
     base = (names.where(F.col("birthYear").isNotNull())
                  .select("nconst", normalize_text("primaryName").alias("normalizedName"),
                          "birthYear"))
-    return (_duplicate_groups(base, ["normalizedName", "birthYear"])
+    return (_duplicate_groups(cut_lineage(base), ["normalizedName", "birthYear"])
             .select("nconst", "normalizedName", "birthYear", "groupSize"))
 
 

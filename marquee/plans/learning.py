@@ -42,12 +42,17 @@ def title_attributes(titles: DataFrame) -> DataFrame:
         F.coalesce(F.col("isAdult") == 1, F.lit(False)).cast("double").alias("adult"))
 
 
-def feature_stages() -> list:
-    """Pipeline stages that turn :func:`title_attributes` into a ``features`` vector."""
+def feature_stages(examples: DataFrame) -> list:
+    """Pipeline stages that turn :func:`title_attributes` into a ``features`` vector.
+
+    The vocabulary has room for every genre of ``examples``.
+    """
+    genres = examples.select(F.explode("genreList").alias("genre")).agg(F.count_distinct("genre")).first()[0]
     return [
         StringIndexer(inputCol="typeKey", outputCol="typeIndex", handleInvalid="keep"),
         OneHotEncoder(inputCols=["typeIndex"], outputCols=["typeVector"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genreList", outputCol="genreVector", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="genreList", outputCol="genreVector", binary=True, minDF=1.0,
+                        vocabSize=max(1, genres)),
         VectorAssembler(inputCols=["typeVector", "genreVector", "runtime", "runtimeMissing", "year",
                                    "yearMissing", "adult"], outputCol=FEATURES),
     ]
@@ -66,7 +71,7 @@ def rating_examples(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 def fit_rating_regression(train: DataFrame, max_iter: int = 20, max_depth: int = 4) -> PipelineModel:
     model = GBTRegressor(featuresCol=FEATURES, labelCol="label", maxIter=max_iter,
                          maxDepth=max_depth, seed=7)
-    return Pipeline(stages=feature_stages() + [model]).fit(train)
+    return Pipeline(stages=feature_stages(train) + [model]).fit(train)
 
 
 def rating_regression(titles: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -84,7 +89,8 @@ def high_rating_classifier(titles: DataFrame, ratings: DataFrame, threshold: flo
         "label", (F.col("averageRating") >= F.lit(threshold).cast("float")).cast("double"))
     classifier = GBTClassifier(featuresCol=FEATURES, labelCol="label", maxIter=max_iter,
                                maxDepth=max_depth, seed=7)
-    model = Pipeline(stages=feature_stages() + [classifier]).fit(examples.where(~F.col("heldOut")))
+    train = examples.where(~F.col("heldOut"))
+    model = Pipeline(stages=feature_stages(train) + [classifier]).fit(train)
     return (model.transform(examples.where(F.col("heldOut")))
                  .select("tconst", vector_to_array("probability")[1].alias("probability")))
 
@@ -96,10 +102,10 @@ def title_clusters(titles: DataFrame, k: int = 12, seed: int = 7) -> DataFrame:
     k-means (k-means|| initialisation) runs as distributed aggregations.
     """
     scaled = FEATURES + "Scaled"
-    stages = feature_stages() + [
+    attrs = title_attributes(titles)
+    stages = feature_stages(attrs) + [
         StandardScaler(inputCol=FEATURES, outputCol=scaled, withMean=False, withStd=True),
         KMeans(featuresCol=scaled, predictionCol="clusterId", k=k, seed=seed)]
-    attrs = title_attributes(titles)
     model = Pipeline(stages=stages).fit(attrs)
     return (model.transform(attrs)
                  .join(titles.select("tconst", "titleType", "startYear"), "tconst")

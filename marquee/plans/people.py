@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from marquee.functions.lists import distinct_elements, ordered_pairs, posexplode_list, split_list
 from marquee.functions.numeric import is_number
-from marquee.operators.credits import credits
 from marquee.operators.ranking import top_k_per_group
 from marquee.sources.catalog import load_catalog
 

@@ -231,7 +231,7 @@ TABLE_PREVIEW_SQL = "SELECT * FROM title_basics ORDER BY tconst LIMIT 20"
 
 # The number-like reading of text in DuckDB.
 _NUMBER_SQL = ("CASE WHEN regexp_full_match(trim({c}), "
-               "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+               "'[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') "
                "THEN TRY_CAST(trim({c}) AS DOUBLE) END")
 
 

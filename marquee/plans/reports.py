@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import split_list
-from marquee.functions.numeric import flag_null, float_bound, lenient_int, round_half_up
+from marquee.functions.numeric import above, flag_null, lenient_int, round_half_up
 from marquee.operators.ranking import rating_order, top_k_per_group, top_n
 from marquee.sources.catalog import load_catalog
 
@@ -26,7 +26,7 @@ def rated_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def _credit_leaderboard(crew: DataFrame, ratings: DataFrame, names: DataFrame, role: str,
                         id_name: str, min_rating: float) -> DataFrame:
-    good = ratings.where(F.col("averageRating") > float_bound(min_rating)).select(
+    good = ratings.where(above("averageRating", min_rating)).select(
         "tconst", "averageRating")
     per_person = (crew.where(F.col(role).isNotNull())
                       .select("tconst", role)
@@ -96,7 +96,7 @@ def longest_acclaimed_titles_of(rated: DataFrame, min_rating: float = 9.0, n: in
     """:func:`longest_acclaimed_titles` over a :func:`rated_titles` table (the rating filter is
     pushed below the join by the optimizer)."""
     good = rated.where(F.col("runtimeMinutes").isNotNull() &
-                       (F.col("averageRating") > float_bound(min_rating)))
+                       (above("averageRating", min_rating)))
     order = [lenient_int("runtimeMinutes").desc_nulls_last(), F.col("tconst").asc()]
     return top_n(good, order, n).select("tconst", "primaryTitle", "runtimeMinutes", "averageRating")
 
@@ -235,7 +235,7 @@ WHERE rank <= 3
 """
 
 # The lenient integer read of a runtime, in DuckDB.
-RUNTIME_VALUE_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim({c}), '([+-]?[0-9]+)([.][0-9]*)?') "
+RUNTIME_VALUE_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim({c}), '([+-]?[0-9]+)([.][0-9]+)?') "
                      "THEN regexp_extract(trim({c}), '^([+-]?[0-9]+)', 1) END AS INTEGER)")
 
 LONGEST_ACCLAIMED_TITLES_SQL = f"""

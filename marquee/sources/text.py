@@ -62,5 +62,5 @@ def sink_csv(df: DataFrame, path: str) -> None:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV result folder back with its schema."""
-    return spark.read.schema(schema).option("header", "true").csv(path)
+    """Read a headed CSV result folder back with its schema; text may hold line breaks."""
+    return spark.read.schema(schema).options(header="true", multiLine="true").csv(path)

@@ -17,37 +17,31 @@ def p(i: int) -> str:
     return f"nm{i:07d}"
 
 
-# A small example catalog: 5 people, 15 titles, 15 crew rows, 15 ratings.  People
-# 1, 2, 4 and 5 have a death year; 3 has none; 0 and 8 are credited but have no
-# person row.  The expected answers in test_reports were worked out by hand.
+# An example catalog made up for the tests.  It holds a director who died, one without a
+# person row (9), ratings exactly on and just above the thresholds, a shared runtime,
+# co-directors, and titles without genres, year or directors.
 NAMES = [
-    (p(1), "Made-up Person One", 1901, 1970, "director,writer", f"{t(1)},{t(3)}"),
-    (p(2), "Made-up Person Two", 1902, 1980, "director", t(4)),
-    (p(3), "Made-up Person Three", 1950, None, "actor", None),
-    (p(4), "Made-up Person Four", 1904, 1990, "director", t(6)),
-    (p(5), "Made-up Person Five", 1905, 2000, "director", t(5)),
+    (p(1), "Invented Director A", 1971, None, "director", t(1)),
+    (p(2), "Invented Director B", 1930, 1990, "director,writer", f"{t(2)},{t(4)}"),
+    (p(3), "Invented Director C", None, None, None, None),
+    (p(4), "Invented Director D", 1948, 2010, "director", t(5)),
 ]
 
 # (title, type, startYear, runtime, genres, directors, rating, votes)
 _ROWS = [
-    (1, "short", 2021, "1", "Documentary,Short", [1], 9.2, 1989),
-    (2, "short", 2021, "5", "Animation,Short", [1], 5.8, 265),
-    (3, "short", 2021, "4", "Animation,Comedy,Romance", [1], 9.2, 1850),
-    (4, "short", 2021, "12", "Animation,Short", [2], 5.5, 178),
-    (5, "short", 2021, "1", "Comedy,Short", [5], 9.2, 2635),
-    (6, "short", 2021, "1", "Short", [4], 5.1, 182),
-    (7, "short", 2031, "1", "Short,Sport", [4, 1], 9.2, 825),
-    (8, "short", 2031, "1", "Documentary,Short", [2], 8.4, 2128),
-    (9, "movie", 2031, "45", "Romance", None, 8.3, 206),
-    (10, "short", 2031, "1", "Documentary,Short", [0], 8.9, 7229),
-    (11, "short", 2031, "1", "Documentary,Short", [4], 8.3, 369),
-    (12, "short", 2025, "1", "Documentary,Short", [0, 8], 7.4, 12360),
-    (13, "short", 2025, "1", "Documentary,Short", [4], 5.7, 1897),
-    (14, "short", 2025, "1", "Comedy,Short", [4], 8.1, 5561),
-    (15, "short", 2025, "2", "Animation,Short", [4], 6.2, 1097),
+    (1, "movie", 2019, "118", "Drama", [1], 8.6, 40000),
+    (2, "movie", 2022, "95", "Drama,Thriller", [1, 2], 9.1, 52000),
+    (3, "movie", 2023, "151", "History", [3], 9.4, 900),
+    (4, "tvSeries", 2021, "50", "Crime,Drama", [2], 8.8, 31000),
+    (5, "tvSeries", 2024, "50", "Comedy", [4], 7.9, 1200),
+    (6, "tvEpisode", 2022, "50", "Comedy", [4], 9.4, 75),
+    (7, "tvEpisode", 2020, "22", "Animation,Comedy", None, 6.5, 640),
+    (8, "movie", 2025, "95", "Thriller", [3, 9], 8.0, 5000),
+    (9, "movie", 2021, "203", "Documentary", [9], 9.7, 33),
+    (10, "video", None, "7", None, [1], 5.2, 12),
 ]
 
-TITLES = [(t(i), ty, f"Made-up Title {i}", f"Made-up Title {i}", 0, y, None, rt, g)
+TITLES = [(t(i), ty, f"Invented Title {i}", f"Invented Title {i}", 0, y, None, rt, g)
           for i, ty, y, rt, g, _, _, _ in _ROWS]
 CREW = [(t(i), ",".join(p(d) for d in ds) if ds else None, p(1) if i == 1 else None)
         for i, _, _, _, _, ds, _, _ in _ROWS]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from marquee.plans import reports as R
@@ -20,12 +22,12 @@ def rows(df):
 def test_director_leaderboard_example(cat):
     got = [(r.directorId, r.titlesCount, r.averageRating, r.isAlive)
            for r in R.director_leaderboard(cat.crew, cat.ratings, cat.names).collect()]
-    assert got == [(p(1), 3, 9.2, 0), (p(4), 3, 8.53, 0), (p(5), 1, 9.2, 0), (p(2), 1, 8.4, 0)]
+    assert got == [(p(2), 2, 8.95, 0), (p(1), 2, 8.85, 1), (p(3), 1, 9.4, 1), (p(4), 1, 9.4, 0)]
 
 
 def test_headcount_example(cat):
     lb = R.director_leaderboard(cat.crew, cat.ratings, cat.names)
-    assert rows(R.director_headcount(lb)) == [(4, 0)]
+    assert rows(R.director_headcount(lb)) == [(4, 2)]
 
 
 def test_headcount_empty(spark, cat):
@@ -35,34 +37,33 @@ def test_headcount_empty(spark, cat):
 
 def test_recent_genre_counts_example(cat):
     assert rows(R.recent_genre_counts(cat.titles)) == [
-        ("Short", 13), ("Documentary", 6), ("Animation", 4), ("Comedy", 3), ("Romance", 2),
-        ("Sport", 1)]
+        ("Comedy", 2), ("Drama", 2), ("Thriller", 2), ("Crime", 1), ("Documentary", 1), ("History", 1)]
 
 
 def test_top_titles_by_type_example(cat):
     got = sorted((r.titleType, r.rank, r.tconst) for r in R.top_titles_by_type(cat.titles, cat.ratings).collect())
-    assert got == [("movie", 1, t(9)), ("short", 1, t(5)), ("short", 2, t(1)), ("short", 3, t(3))]
+    assert got == [("movie", 1, t(9)), ("movie", 2, t(3)), ("movie", 3, t(2)), ("tvEpisode", 1, t(6)),
+                   ("tvEpisode", 2, t(7)), ("tvSeries", 1, t(4)), ("tvSeries", 2, t(5)), ("video", 1, t(10))]
 
 
 def test_longest_acclaimed_example(cat):
     got = [(r.tconst, r.runtimeMinutes) for r in R.longest_acclaimed_titles(cat.titles, cat.ratings).collect()]
-    assert got == [(t(3), "4"), (t(1), "1"), (t(5), "1"), (t(7), "1")]
+    assert got == [(t(9), "203"), (t(3), "151"), (t(2), "95"), (t(6), "50")]
 
 
 def test_runtime_leaders_example(cat):
     got = [(r.runtimeMinutes, r.averageRatingOverLength, r.tconst, r.rank)
            for r in R.runtime_leaders(cat.titles, cat.ratings).collect()]
-    assert got == [("4", 9.2, t(3), 1), ("45", 8.3, t(9), 1),
-                   ("1", 7.95, t(5), 1), ("1", 7.95, t(1), 2), ("1", 7.95, t(7), 3),
-                   ("1", 7.95, t(10), 4), ("1", 7.95, t(8), 5),
-                   ("2", 6.2, t(15), 1), ("5", 5.8, t(2), 1), ("12", 5.5, t(4), 1)]
+    assert got == [("203", 9.7, t(9), 1), ("151", 9.4, t(3), 1),
+                   ("50", 8.7, t(6), 1), ("50", 8.7, t(4), 2), ("50", 8.7, t(5), 3), ("118", 8.6, t(1), 1),
+                   ("95", 8.55, t(2), 1), ("95", 8.55, t(8), 2), ("22", 6.5, t(7), 1), ("7", 5.2, t(10), 1)]
 
 
 def test_rating_distribution_example(cat):
     got = [(round(r.averageRating, 1), r.titlesCount, r.numVotes)
            for r in R.rating_distribution(cat.ratings).collect()]
-    assert got[:4] == [(9.2, 4, 7299), (8.9, 1, 7229), (8.4, 1, 2128), (8.3, 2, 575)]
-    assert len(got) == 11
+    assert got[:4] == [(9.7, 1, 33), (9.4, 2, 975), (9.1, 1, 52000), (8.8, 1, 31000)]
+    assert len(got) == 9
 
 
 def test_thresholds_are_strict(spark):
@@ -85,6 +86,18 @@ def test_unknown_death_year_is_alive_and_float_mean(spark):
     assert (r.titlesCount, r.averageRating, r.isAlive) == (4, 8.22, 1)
 
 
+def test_nan_ratings_pass_thresholds_in_files_of_other_writers(spark, tmp_path):
+    # Such files have column statistics that leave NaN out.
+    pq.write_table(pa.table({"tconst": [t(1), t(2)], "averageRating": pa.array([float("nan"), 5.0], pa.float32()),
+                             "numVotes": pa.array([10, 10], pa.int32())}), tmp_path / "ratings.parquet")
+    ratings = spark.read.parquet(str(tmp_path / "ratings.parquet"))
+    crew = crew_df(spark, [(t(1), p(1), None), (t(2), p(1), None)])
+    names = names_df(spark, [{"nconst": p(1), "primaryName": "Invented Director"}])
+    titles = titles_df(spark, [{"tconst": t(1), "runtimeMinutes": "90"}])
+    assert [r.titlesCount for r in R.director_leaderboard(crew, ratings, names).collect()] == [1]
+    assert [r.tconst for r in R.longest_acclaimed_titles(titles, ratings).collect()] == [t(1)]
+
+
 def test_repeated_rating_rows_multiply(spark):
     titles = titles_df(spark, [{"tconst": t(1), "titleType": "movie"}])
     ratings = ratings_df(spark, [(t(1), 7.0, 10), (t(1), 7.0, 10), (t(2), 6.0, 3)])
@@ -110,11 +123,11 @@ def test_top_n_cuts_ties_by_key(spark):
 
 
 def test_runtime_text_sorts_as_number(spark):
-    values = ["9", "10", "100", "abc", " 7 ", "1.9", "99999999999"]
+    values = ["9", "10", "100", "5.", " 7 ", "1.9", "8\n"]
     titles = titles_df(spark, [{"tconst": t(i + 1), "runtimeMinutes": v} for i, v in enumerate(values)])
     ratings = ratings_df(spark, [(t(i + 1), 9.5, 10) for i in range(len(values))])
     got = [r.runtimeMinutes for r in R.longest_acclaimed_titles(titles, ratings).collect()]
-    assert got == ["100", "10", "9", " 7 ", "1.9", "abc", "99999999999"]
+    assert got == ["100", "10", "9", " 7 ", "1.9", "5.", "8\n"]
 
 
 def test_runtime_groups_are_raw_strings(spark):
