@@ -19,12 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marquee.llm.tables import PRUNED_JOINS
 from marquee.session import fresh_folder, materialize, sql_conf
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # State belongs on disk; larger write buffers would hold it in memory once more.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "4",
     # Reserving space for logs costs megabytes per partition, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
@@ -89,7 +92,8 @@ def deduplicate(spark: SparkSession, path: str, checkpoint: str | None = None,
     state, _ = materialize(read_state(spark, checkpoint), "digests")
     docs = _located(table, digest)
     repeated = state.where("group_size > 1").select("digest")
-    hits, _ = materialize(docs.join(repeated, "digest", "left_semi"), "digest-hits")
+    with sql_conf(spark, PRUNED_JOINS):
+        hits, _ = materialize(docs.join(repeated, "digest", "left_semi"), "digest-hits")
     colliding, _ = materialize(_differing(hits), "digest-collisions")
     groups = docs.select("doc_id", "digest", "place").join(state, "digest")
     if not colliding.isEmpty():

@@ -120,10 +120,11 @@ def fuzzy_line_groups(docs: DataFrame, similarity: Fraction = SIMILARITY) -> Dat
             .withColumn("doc_id", F.monotonically_increasing_id()), "line-sketches")
 
     def fetch(clusters: DataFrame) -> DataFrame:
-        places = lines.join(clusters, "doc_id").select("doc_id", "cluster", "text_id", "line")
-        texts = docs.join(places.select("text_id").distinct(), F.col("doc_id") == F.col("text_id"))
-        texts = texts.select("text_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        return places.join(texts, ["text_id", "line"])
+        places = lines.select("doc_id", "text_id", "line").join(clusters, "doc_id")
+        wanted = places.groupBy("text_id").agg(F.collect_list(F.struct("cluster", "doc_id", "line")).alias("wanted"))
+        found = (docs.join(wanted, docs["doc_id"] == wanted["text_id"])
+                     .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one")))
+        return found.select("one.cluster", "one.doc_id", F.get("lines", F.col("one.line").cast("int")).alias("text"))
 
     components = linked_components(lines, similarity, fetch, line_sets)
     place = F.struct(F.col("text_id").alias("doc_id"), "line")

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.tables import corpus_table
-from marquee.session import materialize
+from marquee.llm.tables import PRUNED_JOINS, corpus_table
+from marquee.session import materialize, sql_conf
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
@@ -360,8 +360,10 @@ def linked_components(sketches: DataFrame, similarity: Fraction,
                 [part.column(0), part.column(1), pa.array([s.tobytes() for s in to_sets(part.column(2))], pa.binary())],
                 names=["cluster", "doc_id", "shingles"])
 
-    sets, _ = materialize(fetch(clusters).select("cluster", "doc_id", "text")
-                          .mapInArrow(hash_texts, "cluster bigint, doc_id bigint, shingles binary"), "shingle-sets")
+    # The condition always holds; Spark makes its filter for the join from filtered tables only.
+    with sql_conf(sketches.sparkSession, PRUNED_JOINS):
+        sets, _ = materialize(fetch(clusters.where("cluster <= doc_id")).select("cluster", "doc_id", "text")
+                              .mapInArrow(hash_texts, "cluster bigint, doc_id bigint, shingles binary"), "shingle-sets")
     pivots = (shared.groupBy(F.col("b").alias("doc_id")).agg(F.sum("shared").alias("shared"))
                     .join(clusters, "doc_id").groupBy("cluster")
                     .agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("pivot")))

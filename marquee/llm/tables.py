@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Lets Spark drop rows of a large table that a join would drop, before it shuffles them: a
+# Bloom filter of fixed size is made from the keys of the other side.
+PRUNED_JOINS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+}
+
+
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
