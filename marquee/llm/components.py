@@ -5,7 +5,8 @@ far larger than any one machine, so components are found by contraction: tasks f
 reduce their share of the links to a forest with a local union-find, then every node
 merges with the neighbour of least rank, links are rewritten between the merged nodes,
 and the loop goes on until no link is left.  Ranks are a hash that changes with every
-contraction, so even a long chain shrinks by a constant factor each time.
+third contraction, so even a long chain shrinks by a constant factor.  In between, ranks
+are the nodes themselves, which joins a whole forest to its roots at once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from marquee.session import discard, materialize
 
+# Links that one task reduces to a forest, which bounds its memory.
+LINKS_PER_TASK = 200_000
+
 
 def forest(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Union-find over node pairs: each node that is not a root, with its root.
@@ -70,11 +74,12 @@ def connected_components(links: DataFrame) -> DataFrame:
              .mapInArrow(_forest_of_partition, "a bigint, b bigint"), "links")
     labels = labels_path = None
     salt = 0
-    while not links.isEmpty():
+    while count := links.count():
         salt += 1
 
         def rank(column: str):
-            return F.struct(F.xxhash64(F.col(column), F.lit(salt)).alias("rank"), F.col(column).alias("node"))
+            order = F.lit(0).cast("bigint") if salt % 3 else F.xxhash64(F.col(column), F.lit(salt))
+            return F.struct(order.alias("rank"), F.col(column).alias("node"))
 
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         merged, merged_path = materialize(
@@ -86,7 +91,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, next_path = materialize(
             links.join(ends["a"], "a").join(ends["b"], "b")
                  .select(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
-                 .where("a <> b").distinct(), "links")
+                 .where("a <> b").distinct().coalesce(-(-count // LINKS_PER_TASK))
+                 .mapInArrow(_forest_of_partition, "a bigint, b bigint"), "links")
         discard(spark, path)
         path = next_path
         if labels is None:

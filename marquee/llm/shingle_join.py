@@ -6,12 +6,16 @@ threshold.  The join finds every link and never forms the pairs of a group of co
 1.  Documents with equal sets are one class, standing for all its copies.
 2.  Shingles are hashed into groups, more of them the longer the document.  Linked sets
     differ in fewer shingles than there are groups, so at least one group is the same in
-    both.  Classes that share a group are gathered into clusters of candidates.
-3.  Every member of a cluster is compared with the one that shares most groups.  What
-    links to it needs no comparison among itself, which settles groups of near copies.
-4.  What is left is compared tile by tile.  The counts of shingles per group are points in
-    an R-tree; the summed minima of two points, or of two boxes, bound the overlap of the
-    sets, and only pairs that pass the bound are verified on the sets themselves.
+    both.  Classes that share a group are gathered around the least of them.
+3.  The counts of a set's shingles per group are a point in an R-tree, and the summed minima
+    of two points, or of two boxes, bound the overlap of the sets.  Only points that pass the
+    bound stay together, which leaves small clusters of candidates: most documents that
+    merely share a passage part here, before any text is moved.
+4.  The sets of a cluster are compared in the same way, and pairs that pass the bound are
+    verified on the sets themselves.
+
+Both comparisons begin with one member, the pivot.  What links to it needs no comparison
+among itself, which settles groups of near copies; what is left is compared tile by tile.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.tables import PRUNED_JOINS, corpus_table
-from marquee.session import materialize, sql_conf
+from marquee.session import discard, materialize, sql_conf
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
@@ -38,6 +42,8 @@ COUNT_GROUPS = 64
 LEAF = 32
 # Shingles of the documents that one tile holds, which bounds a task's memory.
 TILE_SHINGLES = 1_000_000
+# Points in one tile, where only counts are compared.
+TILE_POINTS = 4096
 
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -166,20 +172,21 @@ def parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Rec
 
 
 def _sketches(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """doc_id, n_shingles, two hashes that name the whole set, and its group keys."""
+    """doc_id, n_shingles, two hashes that name the whole set, its group keys and its counts."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
         for part in parts(batches):
             sets = list(shingle_sets(part.column(1), words))
             names = [[int(np.sum(mix(s ^ salt)).view(np.int64)) for s in sets] for salt in (BASE, ~BASE)]
             keys = [group_keys(s, bounds).view(np.int64) for s in sets]
+            counts = [_count_vector(s).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names[0], pa.int64()),
-                 pa.array(names[1], pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "one", "two", "keys"])
+                 pa.array(names[1], pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
+                names=["doc_id", "n_shingles", "one", "two", "keys", "counts"])
 
     return docs.mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, one bigint, two bigint, keys array<bigint>")
+        sketch, "doc_id bigint, n_shingles bigint, one bigint, two bigint, keys array<bigint>, counts binary")
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +214,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_vector(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=COUNT_GROUPS)
+    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.uint32)
 
 
 def _common(one: np.ndarray, two: np.ndarray) -> int:
@@ -218,47 +225,67 @@ def _common(one: np.ndarray, two: np.ndarray) -> int:
     return int(np.count_nonzero(two[np.minimum(at, len(two) - 1)] == one))
 
 
-class CountTree:
-    """Packed R-tree over the count vectors of shingle sets."""
+class Points:
+    """Count vectors, read from their bytes or made from those of shingle sets.
+
+    With the sets at hand, pairs that pass the bound are verified on them.
+    """
 
-    def __init__(self, sets: list[np.ndarray], bounds: Bounds):
+    def __init__(self, contents: list[bytes], verify: bool, bounds: Bounds):
         self.bounds = bounds
-        counts = np.stack([_count_vector(s) for s in sets])
-        sizes = np.array([len(s) for s in sets])
+        self.sets = [np.frombuffer(data, dtype=np.uint64) for data in contents] if verify else None
+        self.counts = np.stack([_count_vector(s) for s in self.sets] if verify else
+                               [np.frombuffer(data, dtype=np.uint32) for data in contents])
+        self.sizes = self.counts.sum(axis=1).astype(np.int64)
+
+    def linked(self, one: int, two: int) -> bool:
+        """Whether two points whose counts pass the bound link."""
+        return self.sets is None or bool(self.bounds.linked(
+            _common(self.sets[one], self.sets[two]), len(self.sets[one]), len(self.sets[two])))
+
+
+class CountTree:
+    """Packed R-tree over count vectors."""
+
+    def __init__(self, points: Points):
+        self.bounds = points.bounds
         # Neighbours in size, then in the first counts, share a leaf.
-        self.order = np.lexsort((counts[:, 1], counts[:, 0], sizes))
-        self.counts, self.sizes = counts[self.order], sizes[self.order]
-        heads = np.arange(0, len(sets), LEAF)
+        self.order = np.lexsort((points.counts[:, 1], points.counts[:, 0], points.sizes))
+        self.counts, self.sizes = points.counts[self.order], points.sizes[self.order]
+        heads = np.arange(0, len(self.order), LEAF)
         self.box = np.maximum.reduceat(self.counts, heads)
-        self.least = np.minimum.reduceat(self.sizes, heads)
+        self.least, self.most = self.sizes[heads], np.maximum.reduceat(self.sizes, heads)
 
     def search(self, counts: np.ndarray, size: int) -> np.ndarray:
-        """Sets that may link to one with these counts: those whose bounds on the overlap suffice."""
-        most = np.minimum(self.box, counts).sum(axis=1)
-        leaves = np.flatnonzero(self.bounds.linked(most, self.least, size))
+        """Points that may link to one with these counts: those whose bounds on the overlap suffice."""
+        # Sets of too different sizes cannot link, and leaves are in order of size.
+        first = np.searchsorted(self.most, int(size * self.bounds.share))
+        last = np.searchsorted(self.least, int(size / self.bounds.share) + 1, side="right")
+        most = np.minimum(self.box[first:last], counts).sum(axis=1).astype(np.int64)
+        leaves = first + np.flatnonzero(self.bounds.linked(most, self.least[first:last], size))
         points = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
         points = points[points < len(self.order)]
-        most = np.minimum(self.counts[points], counts).sum(axis=1)
+        most = np.minimum(self.counts[points], counts).sum(axis=1).astype(np.int64)
         return self.order[points[self.bounds.linked(most, self.sizes[points], size)]]
 
 
-def linking_pairs(sets: list[np.ndarray], sides: np.ndarray, bounds: Bounds) -> list[tuple[int, int]]:
+def linking_pairs(points: Points, sides: np.ndarray) -> list[tuple[int, int]]:
     """Links that join what is connected between two sides, or within one if there is one side.
 
     Pairs already connected by the links found are not compared again.
     """
-    tree = CountTree(sets, bounds)
-    label = np.arange(len(sets))
+    tree = CountTree(points)
+    label = np.arange(len(sides))
     two_sided = sides.min() != sides.max()
     links = []
-    for n, shingles in enumerate(sets):
+    for n, size in enumerate(points.sizes.tolist()):
         if two_sided and sides[n]:
             continue
-        near = tree.search(_count_vector(shingles), len(shingles))
+        near = tree.search(points.counts[n], size)
         near = near[sides[near] == 1] if two_sided else near[near > n]
         while len(near := near[label[near] != label[n]]):
             other, near = near[0], near[1:]
-            if bounds.linked(_common(shingles, sets[other]), len(shingles), len(sets[other])):
+            if points.linked(n, other):
                 links.append((n, int(other)))
                 label[label == label[other]] = label[n]
     return links
@@ -269,15 +296,15 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
                                        pa.array([b for _, b in pairs], pa.int64())], names=["a", "b"])
 
 
-def _compare_tiles(similarity: Fraction):
+def _compare_tiles(similarity: Fraction, verify: bool):
     """Links within each unit of work; rows arrive sorted by unit."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
         unit, rows = None, []
 
         def finish() -> list[tuple[int, int]]:
-            sets = [np.frombuffer(data, dtype=np.uint64) for _, _, data in rows]
-            pairs = linking_pairs(sets, np.array([side for _, side, _ in rows]), bounds)
+            points = Points([data for _, _, data in rows], verify, bounds)
+            pairs = linking_pairs(points, np.array([side for _, side, _ in rows]))
             return [(rows[a][0], rows[b][0]) for a, b in pairs]
 
         for part in parts(batches):
@@ -295,21 +322,20 @@ def _compare_tiles(similarity: Fraction):
     return compare
 
 
-def _compare_with_pivot(similarity: Fraction):
-    """Whether each document links to the pivot of its cluster."""
+def _compare_with_pivot(similarity: Fraction, verify: bool):
+    """Whether each document links to the pivot of its cluster, and its share of a tile."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
         for part in parts(batches):
-            linked = []
-            for mine, theirs in zip(part.column(3).to_pylist(), part.column(4).to_pylist()):
-                one, two = (np.frombuffer(data, dtype=np.uint64) for data in (mine, theirs))
-                most = np.minimum(_count_vector(one), _count_vector(two)).sum()
-                linked.append(bool(bounds.linked(most, len(one), len(two))
-                                   and bounds.linked(_common(one, two), len(one), len(two))))
-            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in range(3)), pa.array(linked, pa.bool_()),
-                                              pa.array([len(data) // 8 for data in part.column(3).to_pylist()],
-                                                       pa.int64())],
-                                             names=["cluster", "doc_id", "pivot", "linked", "n_shingles"])
+            linked, sizes = [], []
+            for pair in zip(part.column(3).to_pylist(), part.column(4).to_pylist()):
+                points = Points(pair, verify, bounds)
+                most = int(np.minimum(*points.counts).sum())
+                linked.append(bool(bounds.linked(most, *points.sizes.tolist())) and points.linked(0, 1))
+                sizes.append(points.sizes[0] / TILE_SHINGLES if verify else 1 / TILE_POINTS)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(n) for n in range(3)), pa.array(linked, pa.bool_()), pa.array(sizes, pa.float64())],
+                names=["cluster", "doc_id", "pivot", "linked", "tile_share"])
 
     return compare
 
@@ -321,7 +347,7 @@ def _tiles(compared: DataFrame) -> DataFrame:
     compared with those that do not (open).
     """
     others = compared.where("doc_id <> pivot")
-    tiles = "cast(ceil(coalesce(sum(n_shingles) FILTER (WHERE {}), 0) / " + str(TILE_SHINGLES) + ") AS int)"
+    tiles = "cast(ceil(coalesce(sum(tile_share) FILTER (WHERE {}), 0)) AS int)"
     counts = others.groupBy("cluster").agg(F.expr(tiles.format("NOT linked")).alias("open"),
                                            F.expr(tiles.format("linked")).alias("joined"),
                                            F.count(F.lit(1)).alias("documents"))
@@ -334,53 +360,81 @@ def _tiles(compared: DataFrame) -> DataFrame:
                         "doc_id", F.expr("int(mine > partner)").alias("side")))
 
 
+def _components_within(members: DataFrame, pivots: DataFrame, similarity: Fraction, verify: bool) -> DataFrame:
+    """Connected components (node, component) of the links between members of the same cluster.
+
+    ``members`` has cluster, doc_id and content, which is a shingle set if links are to be
+    verified and else a count vector; ``pivots`` has cluster and pivot.
+    """
+    spark = members.sparkSession
+    members, members_path = materialize(members, "cluster-members")
+    pivot_contents, pivots_path = materialize(
+        members.join(pivots.withColumnRenamed("pivot", "doc_id"), ["cluster", "doc_id"])
+               .select("cluster", F.col("doc_id").alias("pivot"), F.col("content").alias("pivot_content"))
+               .dropDuplicates(["cluster"]), "pivots")
+    compared, compared_path = materialize(
+        members.join(pivot_contents, "cluster").select("cluster", "doc_id", "pivot", "content", "pivot_content")
+               .mapInArrow(_compare_with_pivot(similarity, verify),
+                           "cluster bigint, doc_id bigint, pivot bigint, linked boolean, tile_share double"),
+        "compared")
+    units = (_tiles(compared).join(members, ["cluster", "doc_id"])
+             .select("cluster", "low", "high", "doc_id", "side", "content"))
+    links = (units.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "doc_id")
+                  .mapInArrow(_compare_tiles(similarity, verify), "a bigint, b bigint"))
+    components = connected_components(links.unionByName(
+        compared.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))))
+    # The components are a table of their own, so nothing reads these any more.
+    for path in (members_path, pivots_path, compared_path):
+        discard(spark, path)
+    return components
+
+
 def linked_components(sketches: DataFrame, similarity: Fraction,
                       fetch: Callable[[DataFrame], DataFrame],
                       to_sets: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
     """Classes of equal sets with the least member that links lead to: their names and component_id.
 
     ``sketches`` has doc_id, the columns of SET_NAME and keys, of which linked sets share at
-    least one.  ``fetch`` adds the text to a table of cluster and doc_id, and ``to_sets``
-    turns texts into sorted distinct hashes, on which links are verified.
+    least one.  If it has counts too, candidates are parted by them before texts are read.
+    ``fetch`` adds the text to a table of cluster and doc_id, and ``to_sets`` turns texts
+    into sorted distinct hashes, on which links are verified.
     """
+    spark = sketches.sparkSession
     classes, _ = materialize(sketches.where("n_shingles > 0").groupBy(*SET_NAME)
                                      .agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     keys = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.explode("keys").alias("key"), "doc_id"))
-    shared, _ = materialize(
+    shared, shared_path = materialize(
         keys.repartition("key").sortWithinPartitions("key", "doc_id")
             .mapInArrow(_shared_keys, "a bigint, b bigint, shared bigint")
             .groupBy("a", "b").agg(F.sum("shared").alias("shared")), "shared-groups")
-    clusters, _ = materialize(connected_components(shared.select("a", "b"))
-                              .select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
+    if "counts" in sketches.columns:
+        around = shared.select(F.col("a").alias("cluster"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        candidates = _components_within(
+            around.join(sketches.select("doc_id", F.col("counts").alias("content")), "doc_id")
+                  .select("cluster", "doc_id", "content"),
+            shared.select(F.col("a").alias("cluster"), F.col("a").alias("pivot")).distinct(), similarity, verify=False)
+    else:
+        candidates = connected_components(shared.select("a", "b"))
+    clusters, clusters_path = materialize(
+        candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), pa.array([s.tobytes() for s in to_sets(part.column(2))], pa.binary())],
-                names=["cluster", "doc_id", "shingles"])
+                names=["cluster", "doc_id", "content"])
 
-    # The condition always holds; Spark makes its filter for the join from filtered tables only.
-    with sql_conf(sketches.sparkSession, PRUNED_JOINS):
-        sets, _ = materialize(fetch(clusters.where("cluster <= doc_id")).select("cluster", "doc_id", "text")
-                              .mapInArrow(hash_texts, "cluster bigint, doc_id bigint, shingles binary"), "shingle-sets")
     pivots = (shared.groupBy(F.col("b").alias("doc_id")).agg(F.sum("shared").alias("shared"))
                     .join(clusters, "doc_id").groupBy("cluster")
                     .agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("pivot")))
-    pivot_sets, _ = materialize(
-        sets.join(pivots, (sets.doc_id == pivots.pivot) & (sets.cluster == pivots.cluster))
-            .select(sets.cluster, "pivot", F.col("shingles").alias("pivot_shingles"))
-            .dropDuplicates(["cluster"]), "pivot-sets")
-    compared, _ = materialize(
-        sets.join(pivot_sets, "cluster").select("cluster", "doc_id", "pivot", "shingles", "pivot_shingles")
-            .mapInArrow(_compare_with_pivot(similarity),
-                        "cluster bigint, doc_id bigint, pivot bigint, linked boolean, n_shingles bigint"), "compared")
-    units = (_tiles(compared).join(sets, ["cluster", "doc_id"])
-             .select("cluster", "low", "high", "doc_id", "side", "shingles"))
-    links = (units.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "doc_id")
-                  .mapInArrow(_compare_tiles(similarity), "a bigint, b bigint"))
-    linked = connected_components(links.unionByName(
-        compared.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))))
+    # The condition always holds; Spark makes its filter for the join from filtered tables only.
+    with sql_conf(spark, PRUNED_JOINS):
+        linked = _components_within(
+            fetch(clusters.where("cluster <= doc_id")).select("cluster", "doc_id", "text")
+            .mapInArrow(hash_texts, "cluster bigint, doc_id bigint, content binary"), pivots, similarity, verify=True)
+    for path in (shared_path, clusters_path):
+        discard(spark, path)
     return classes.join(linked, F.col("class_id") == F.col("node"), "left").select(
         *SET_NAME, F.coalesce("component", "class_id").alias("component_id"))
 
@@ -398,7 +452,7 @@ def similarity_components(docs: DataFrame, words: int = SHINGLE_WORDS,
     sketches, _ = materialize(_sketches(docs, words, similarity), "sketches")
     components = linked_components(sketches, similarity, lambda clusters: docs.join(clusters, "doc_id"),
                                    lambda texts: shingle_sets(texts, words))
-    return (sketches.drop("keys").join(components, SET_NAME, "left")
+    return (sketches.drop("keys", "counts").join(components, SET_NAME, "left")
                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 

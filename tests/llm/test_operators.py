@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (chat, embedding_dedup, exact_dedup, fuzzy_lines, mixing, pieces, quality, shingle_join,
                          surrogates, token_rollup)
-from marquee.llm.components import forest
+from marquee.llm.components import connected_components, forest
 from marquee.llm.tables import vocabulary
 
 DOCS = "doc_id long, text string, source string, lang string, label string, copies int"
@@ -61,11 +61,23 @@ def test_one_of_repeated_rows_stays(spark, tmp_path):
     assert exact_dedup.without_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs")).count() == 1
 
 
+def test_components_of_a_long_chain(spark):
+    order = list(range(500))
+    random.Random(2).shuffle(order)
+    links = [*zip(order, order[1:]), (900, 901), (902, 901), (7, 7)]
+    found = connected_components(spark.createDataFrame(links, "a long, b long").repartition(8)).collect()
+    assert {r.node: r.component for r in found} == {**dict.fromkeys(range(500), 0), 900: 900, 901: 900, 902: 900}
+
+
 def test_similar_documents_match_brute_force(spark):
     draw = random.Random(1)
     texts = []
-    for _ in range(40):
+    passage = [f"p{n}" for n in range(60)]
+    for n in range(50):
         words = [f"w{draw.randrange(900)}" for _ in range(draw.choice([1, 2, 7, 30, 120]))]
+        if n >= 40:
+            # Documents that share a passage are candidates, but do not link by it.
+            words += passage
         for _ in range(4):
             changed = list(words)
             for _ in range(draw.choice([0, 1, 2])):
