@@ -8,7 +8,7 @@ group by key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.schemas import TITLES
@@ -104,6 +104,25 @@ def title_delivery_changes(titles: DataFrame, lines: DataFrame) -> DataFrame:
                           "changedColumns"))
 
 
+def title_version_history(titles: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every version a title has had, with the delivery that brought it and the one that replaced it.
+
+    The title's row in the table comes first, then its last valid line of each delivered
+    file.  A version equal to the one before it is left out; ``validTo`` is NULL for the
+    current version.
+    """
+    cols = [f.name for f in TITLES.fields if f.name != "tconst"]
+    delivered = (title_delivery_parse(lines).groupBy("tconst", F.col("fileName").alias("validFrom"))
+                 .agg(F.max_by(F.struct(*cols), "lineNo").alias("version")))
+    versions = titles.select("tconst", F.lit(None).cast("string").alias("validFrom"),
+                             F.struct(*cols).alias("version")).unionByName(delivered)
+    in_order = Window.partitionBy("tconst").orderBy(F.asc_nulls_first("validFrom"))
+    return (versions.withColumn("before", F.lag("version").over(in_order))
+                    .where(~F.col("version").eqNullSafe(F.col("before")))
+                    .select("tconst", F.row_number().over(in_order).alias("versionNo"), "validFrom",
+                            F.lead("validFrom").over(in_order).alias("validTo"), "version.*"))
+
+
 def merge_delivery(titles: DataFrame, lines: DataFrame) -> DataFrame:
     """The title table with each delivered title replaced by, or added as, its newest valid line.
 
@@ -181,6 +200,10 @@ def title_delivery_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return title_delivery_changes(read_table(spark, root, "title_basics"), _lines(spark, root))
 
 
+def title_version_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return title_version_history(read_table(spark, root, "title_basics"), _lines(spark, root))
+
+
 def delivery_file_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return delivery_file_stats(_lines(spark, root), read_table(spark, root, "title_basics"))
 
@@ -266,3 +289,18 @@ SELECT tconst,
        CASE WHEN known THEN diffs ELSE CAST([] AS VARCHAR[]) END AS changedColumns
 FROM d
 """
+
+TITLE_VERSION_HISTORY_SQL = _JUDGED_SQL + f""",
+p AS (SELECT {_PARSED_COLUMNS} FROM j WHERE outcome = 'valid'),
+v AS (SELECT tconst, NULL AS validFrom, {", ".join(_COMPARED)} FROM title_basics
+      UNION ALL
+      SELECT tconst, fileName, {", ".join(_COMPARED)} FROM p
+      QUALIFY row_number() OVER (PARTITION BY tconst, fileName ORDER BY lineNo DESC) = 1),
+kept AS (SELECT * FROM v
+         WINDOW w AS (PARTITION BY tconst ORDER BY validFrom NULLS FIRST)
+         QUALIFY row_number() OVER w = 1
+              OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _COMPARED)})
+SELECT tconst, CAST(row_number() OVER w AS INTEGER) AS versionNo, validFrom, lead(validFrom) OVER w AS validTo,
+       {", ".join(_COMPARED)}
+FROM kept WINDOW w AS (PARTITION BY tconst ORDER BY validFrom NULLS FIRST)
+"""

@@ -4,7 +4,7 @@ Column names keep the catalog's camelCase.  Runtime stays text (it is only read
 a number where a report needs it) and ratings are 32-bit floats.
 """
 
-from pyspark.sql.types import (FloatType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (ArrayType, FloatType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 NAMES = StructType([
@@ -54,6 +54,21 @@ TITLE_LINES = StructType([
     StructField("line", StringType()),
 ])
 
+EPISODES = StructType([
+    StructField("tconst", StringType()),
+    StructField("parentTconst", StringType()),
+    StructField("seasonNumber", IntegerType()),
+    StructField("episodeNumber", IntegerType()),
+])
+
+PRINCIPALS = StructType([
+    StructField("tconst", StringType()),
+    StructField("ordering", LongType()),
+    StructField("nconst", StringType()),
+    StructField("category", StringType()),
+    StructField("characters", ArrayType(StringType())),
+])
+
 # Table name -> declared schema, for every table the library reads.
 TABLES = {
     "name_basics": NAMES,
@@ -62,6 +77,8 @@ TABLES = {
     "title_ratings": RATINGS,
     "rating_updates": RATING_UPDATES,
     "title_basics_lines": TITLE_LINES,
+    "title_episode": EPISODES,
+    "title_principals": PRINCIPALS,
 }
 
 CATALOG_TABLES = ("name_basics", "title_basics", "title_crew", "title_ratings")

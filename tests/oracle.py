@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLE_NAMES = ("name_basics", "title_basics", "title_crew", "title_ratings", "rating_updates",
-               "title_basics_lines")
+               "title_basics_lines", "title_episode", "title_principals")
 
 
 class Result:
