@@ -117,7 +117,8 @@ def fuzzy_line_groups(docs: DataFrame, similarity: Fraction = SIMILARITY) -> Dat
     lines, _ = materialize(
         docs.mapInArrow(_sketch_lines, "text_id bigint, line bigint, n_shingles bigint, one bigint, two bigint, "
                                        "keys array<bigint>")
-            .withColumn("doc_id", F.monotonically_increasing_id()), "line-sketches")
+            .withColumns({"doc_id": F.monotonically_increasing_id(), "spare_keys": F.array(F.lit(0), F.lit(0))}),
+        "line-sketches")
 
     def fetch(clusters: DataFrame) -> DataFrame:
         places = lines.select("doc_id", "text_id", "line").join(clusters, "doc_id")

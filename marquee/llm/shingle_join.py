@@ -25,7 +25,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
@@ -140,20 +140,23 @@ class Bounds:
             largest = self.classes[number] - 1
             most = self.differences(largest, largest)
             if most:
-                spare = 1 + most // 16
+                spare = 1 + most // 4
                 found.append((number, most + 1 + spare, spare))
         return found
 
 
-def group_keys(shingles: np.ndarray, bounds: Bounds) -> np.ndarray:
+def group_keys(shingles: np.ndarray, bounds: Bounds) -> tuple[np.ndarray, list[int]]:
     """One hash for each group of a set's shingles, equal for sets that agree on the group.
 
+    The lowest bit of a hash tells even size classes from odd ones.  For each of the two
+    follows how many keys the set can spare: linked sets share more than that.
+
     Empty groups say little, so they are left out unless there are more than the spare ones:
     sets that agree on no more empty groups than that also agree on another group.  Sets so
     small that linked ones must be equal have no keys.
     """
     running = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles + BASE))])
-    keys = []
+    keys, spare_keys = [], [0, 0]
     for number, groups, spare in bounds.groupings(len(shingles)):
         # Shingles are sorted, so groups by value are slices.
         width = np.uint64(2 ** 64 // groups + 1)
@@ -161,8 +164,11 @@ def group_keys(shingles: np.ndarray, bounds: Bounds) -> np.ndarray:
         heads, ends = np.concatenate([[0], ends]), np.concatenate([ends, [len(shingles)]])
         labels = np.uint64(number << 40) + np.arange(groups, dtype=np.uint64)
         hashes, empty = mix(running[ends] - running[heads] + mix(labels)), heads == ends
-        keys.append(hashes if empty.sum() > spare else hashes[~empty])
-    return np.concatenate(keys) if keys else shingles[:0]
+        hashes = (hashes & ~np.uint64(1)) | np.uint64(number & 1)
+        if empty.sum() <= spare:
+            hashes, spare_keys[number & 1] = hashes[~empty], int(spare - empty.sum())
+        keys.append(hashes)
+    return (np.concatenate(keys) if keys else shingles[:0]), spare_keys
 
 
 def parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
@@ -172,45 +178,40 @@ def parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Rec
 
 
 def _sketches(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """doc_id, n_shingles, two hashes that name the whole set, its group keys and its counts."""
+    """doc_id, n_shingles, two hashes that name the whole set, its group keys, how many it can spare, and its counts."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
         for part in parts(batches):
             sets = list(shingle_sets(part.column(1), words))
             names = [[int(np.sum(mix(s ^ salt)).view(np.int64)) for s in sets] for salt in (BASE, ~BASE)]
-            keys = [group_keys(s, bounds).view(np.int64) for s in sets]
+            keys, spare_keys = zip(*(group_keys(s, bounds) for s in sets))
             counts = [_count_vector(s).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names[0], pa.int64()),
-                 pa.array(names[1], pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(counts, pa.binary())],
-                names=["doc_id", "n_shingles", "one", "two", "keys", "counts"])
+                 pa.array(names[1], pa.int64()), pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64())),
+                 pa.array(spare_keys, pa.list_(pa.int32())), pa.array(counts, pa.binary())],
+                names=["doc_id", "n_shingles", "one", "two", "keys", "spare_keys", "counts"])
 
-    return docs.mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, one bigint, two bigint, keys array<bigint>, counts binary")
+    return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, one bigint, two bigint, keys array<bigint>, "
+                                   "spare_keys array<int>, counts binary")
 
 
-def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key: each document of a key with several, the key's first, and their number."""
-    last_key, last_docs = None, np.empty(0, dtype=np.int64)
-    first = None
-    for batch in batches:
-        keys, docs = (batch.column(n).to_numpy() for n in (0, 1))
-        if last_key is not None:
-            keys, docs = np.append(last_key, keys), np.append(last_docs, docs)
-        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        sizes = np.diff(np.append(heads, len(keys)))
-        leaders = docs[heads]
-        if first is not None:
-            leaders[0] = first
-        # A key may go on in the next batch: its last row and its leader are carried over.
-        carried = first is not None
-        members = np.repeat(sizes, sizes) > 1
-        if carried:
-            members[0] = False
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(leaders, sizes)[members]), pa.array(docs[members]),
-             pa.array(np.repeat(sizes, sizes)[members] - 1)], names=["a", "b", "shared"])
-        last_key, last_docs, first = keys[-1:], docs[-1:], leaders[-1]
+def _shared_keys(sketches: DataFrame) -> DataFrame:
+    """The first document of each shared key (a), the documents that share it (b), and how many keys they share.
+
+    Linked sets share more keys than either can spare, so each document leaves out as many
+    of its commonest ones: the rarest key that two linked sets share is never among them.
+    Those left out are mostly the keys of passages that very many documents hold.
+    """
+    users, commonest = Window.partitionBy("key"), Window.partitionBy("doc_id", "half")
+    half = F.col("key").bitwiseAND(1).cast("int")
+    listed = (sketches.select("doc_id", F.explode("keys").alias("key"), "spare_keys")
+                      .select("doc_id", "key", half.alias("half"), F.get("spare_keys", half).alias("spare")))
+    shared = (listed.withColumns({"a": F.min("doc_id").over(users), "users": F.count(F.lit(1)).over(users)})
+                    .where("users > 1").groupBy("doc_id", "half", "spare", "users", "a")
+                    .agg(F.count(F.lit(1)).alias("shared")))
+    return (shared.withColumn("so_far", F.sum("shared").over(commonest.orderBy(F.desc("users"), F.desc("a"))))
+                  .where("so_far > spare").groupBy("a", F.col("doc_id").alias("b")).agg(F.sum("shared").alias("shared")))
 
 
 def _count_vector(shingles: np.ndarray) -> np.ndarray:
@@ -394,20 +395,17 @@ def linked_components(sketches: DataFrame, similarity: Fraction,
                       to_sets: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
     """Classes of equal sets with the least member that links lead to: their names and component_id.
 
-    ``sketches`` has doc_id, the columns of SET_NAME and keys, of which linked sets share at
-    least one.  If it has counts too, candidates are parted by them before texts are read.
+    ``sketches`` has doc_id, the columns of SET_NAME, keys and spare_keys: of keys with
+    either lowest bit, linked sets share more than one of them can spare.  If there are counts
+    too, candidates are parted by them before texts are read.
     ``fetch`` adds the text to a table of cluster and doc_id, and ``to_sets`` turns texts
     into sorted distinct hashes, on which links are verified.
     """
     spark = sketches.sparkSession
     classes, _ = materialize(sketches.where("n_shingles > 0").groupBy(*SET_NAME)
                                      .agg(F.min("doc_id").alias("class_id")), "shingle-classes")
-    keys = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-                    .select(F.explode("keys").alias("key"), "doc_id"))
-    shared, shared_path = materialize(
-        keys.repartition("key").sortWithinPartitions("key", "doc_id")
-            .mapInArrow(_shared_keys, "a bigint, b bigint, shared bigint")
-            .groupBy("a", "b").agg(F.sum("shared").alias("shared")), "shared-groups")
+    shared, shared_path = materialize(_shared_keys(
+        sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")), "shared-groups")
     if "counts" in sketches.columns:
         around = shared.select(F.col("a").alias("cluster"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         candidates = _components_within(
@@ -452,7 +450,7 @@ def similarity_components(docs: DataFrame, words: int = SHINGLE_WORDS,
     sketches, _ = materialize(_sketches(docs, words, similarity), "sketches")
     components = linked_components(sketches, similarity, lambda clusters: docs.join(clusters, "doc_id"),
                                    lambda texts: shingle_sets(texts, words))
-    return (sketches.drop("keys", "counts").join(components, SET_NAME, "left")
+    return (sketches.drop("keys", "spare_keys", "counts").join(components, SET_NAME, "left")
                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
