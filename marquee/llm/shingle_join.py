@@ -204,14 +204,14 @@ def _shared_keys(sketches: DataFrame) -> DataFrame:
     Those left out are mostly the keys of passages that very many documents hold.
     """
     users, commonest = Window.partitionBy("key"), Window.partitionBy("doc_id", "half")
-    half = F.col("key").bitwiseAND(1).cast("int")
-    listed = (sketches.select("doc_id", F.explode("keys").alias("key"), "spare_keys")
-                      .select("doc_id", "key", half.alias("half"), F.get("spare_keys", half).alias("spare")))
-    shared = (listed.withColumns({"a": F.min("doc_id").over(users), "users": F.count(F.lit(1)).over(users)})
-                    .where("users > 1").groupBy("doc_id", "half", "spare", "users", "a")
-                    .agg(F.count(F.lit(1)).alias("shared")))
-    return (shared.withColumn("so_far", F.sum("shared").over(commonest.orderBy(F.desc("users"), F.desc("a"))))
-                  .where("so_far > spare").groupBy("a", F.col("doc_id").alias("b")).agg(F.sum("shared").alias("shared")))
+    # Keys make up most of what is shuffled, so they travel with nothing but their document.
+    keys = sketches.select("doc_id", F.explode("keys").alias("key"))
+    shared = (keys.withColumns({"a": F.min("doc_id").over(users), "users": F.count(F.lit(1)).over(users)})
+                  .where("users > 1").groupBy("doc_id", F.expr("int(key & 1)").alias("half"), "users", "a")
+                  .agg(F.count(F.lit(1)).alias("shared"))
+                  .withColumn("so_far", F.sum("shared").over(commonest.orderBy(F.desc("users"), F.desc("a")))))
+    return (shared.join(sketches.select("doc_id", "spare_keys"), "doc_id").where("so_far > get(spare_keys, half)")
+                  .groupBy("a", F.col("doc_id").alias("b")).agg(F.sum("shared").alias("shared")))
 
 
 def _count_vector(shingles: np.ndarray) -> np.ndarray:
