@@ -56,6 +56,12 @@ def write_version(df: DataFrame, table_root: str, fmt: str = "parquet",
     return path
 
 
+def complete_version(spark: SparkSession, path: str) -> None:
+    """Mark a version that was written as several folders as complete."""
+    jvm, version, fs = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")).close()
+
+
 def read_latest(spark: SparkSession, table_root: str, schema=None, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> DataFrame:
     """Read the newest complete version of a table."""
