@@ -51,7 +51,17 @@ _PATTERNS = [
     ("card", re.compile(r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}(?:[ -]\d{1,3})?)(?![\d-])")),
     ("phone", re.compile(r"(?<![\w(+.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])")),
 ]
-_TITLED = re.compile(rf"\b({'|'.join(_GENDER)})\.? ({_NAME})(?: ({_NAME}))?")
+_TITLE = rf"(?:{'|'.join(_GENDER)})\b\.?"
+_TITLED = re.compile(rf"\b({_TITLE}(?: {_TITLE})*) ({_NAME})(?: ({_NAME}))?")
+# Words that begin sentences.  Where one is also a name, only a title tells the two apart.
+_SENTENCE_WORDS = frozenset("""
+    A An And Are As At But By Can Do For From Had Has He Her His How If In Is It Its My No Not Of On Or Our She So
+    That The Their Then There These They This To Was We What When Where Who Why With You Your
+    Aber Als Am Auch Auf Aus Bei Das Dem Den Der Des Die Ein Eine Er Es Ich Ihr Im Ist Mit Nach Sie Und Von Wir Zu
+    Au Aux Ce Ces Cette Dans De Du Elle En Et Il Ils Je La Le Les Mais Nous On Ou Où Par Pour Sur Un Une Vous
+    Al Como Con El Ella Los Las Lo Para Pero Por Que Se Si Su Una Yo Y
+    А Был В Вы Для Его Если И Из Как Мы На Не Но Он Она Они От По С Так То У Что Это Я
+""".split())
 _MAY_HOLD = re.compile(r"[0-9@=:]")
 
 
@@ -59,30 +69,60 @@ def _script(word: str) -> str:
     return "cyrillic" if any("Ѐ" <= letter <= "ӿ" for letter in word) else "latin"
 
 
+def _find_names(text: str) -> list[tuple[int, int, str, str]]:
+    """Names after a title and all other mentions of them, as ``find_entities`` gives them."""
+    people = []
+    for match in _TITLED.finditer(text):
+        genders = [_GENDER[title.rstrip(".")] for title in match.group(1).split(" ")]
+        people.append((match, next((gender for gender in genders if gender != "any"), "any")))
+    if not people:
+        return []
+    # "Dr" tells no gender, but another title of the same given name may.
+    told = {match.group(2).title(): gender for match, gender in people if match.group(3) and gender != "any"}
+    titled = {}
+    for match, gender in people:
+        given, family = (2, 3) if match.group(3) else (None, 2)
+        if given:
+            value = match.group(given).title()
+            gender = told.get(value, gender) if gender == "any" else gender
+            titled[match.span(given)] = (f"given {_script(value)} {gender}", value)
+        value = match.group(family).title()
+        titled[match.span(family)] = (f"family {_script(value)}", value)
+
+    # A name alone means whom a title named last, or first if none did before.
+    kinds = {value: kind for kind, value in reversed(titled.values())}
+    words = "|".join(map(re.escape, sorted(kinds.keys() - _SENTENCE_WORDS, key=len, reverse=True)))
+    alone = [match.span() for match in re.finditer(rf"\b(?:{words})\b", text, re.IGNORECASE)
+             if match.group()[0].isupper() and match.group().title() in kinds] if words else []
+    ends, found = {end for _, end in titled}, []
+    for start, end in sorted({*titled, *(place for place in alone if place[1] not in ends)}):
+        kind, value = titled.get((start, end)) or (None, text[start:end].title())
+        if kind:
+            kinds[value] = kind
+        found.append((start, end, kinds[value], value))
+    return found
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and canonical value of each entity, in order and without overlaps.
 
     Numbers are canonical without their separators and e-mail addresses in lower case, so
     one entity is recognised in every way of writing it.  Names are found after a title;
-    with two names the last is the family name, as is one that stands alone.
+    with two names the last is the family name, as is one that stands alone.  Wherever else
+    the text has these names as words of their own, they are the same entities.
     """
-    found, taken = [], []
+    found, taken = [], bytearray(len(text))
     if _MAY_HOLD.search(text):
         for kind, pattern in _PATTERNS:
             for match in pattern.finditer(text):
                 place, value = match.span(pattern.groups), match.group(pattern.groups)
-                if any(place[0] < end and start < place[1] for start, end in taken):
+                if any(taken[slice(*place)]):
                     continue
                 if kind in ("card", "phone"):
                     value = re.sub(r"\D", "", value)
-                taken.append(place)
+                taken[slice(*place)] = b"\1" * (place[1] - place[0])
                 found.append((*place, kind, value.lower() if kind == "email" else value))
-    for match in _TITLED.finditer(text):
-        gender, last = _GENDER[match.group(1)], 3 if match.group(3) else 2
-        if last == 3:
-            found.append((*match.span(2), f"given {_script(match.group(2))} {gender}", match.group(2)))
-        found.append((*match.span(last), f"family {_script(match.group(last))}", match.group(last)))
-    return sorted(found)
+    return sorted(found + [name for name in _find_names(text) if not any(taken[name[0]:name[1]])])
 
 
 def _stream(key: bytes, *parts: object) -> Iterator[int]:
@@ -192,7 +232,7 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Documents with surrogates for personal data: doc_id, text and n_replaced.
 
     Found are e-mail addresses, phone, card and account numbers, IPv4 addresses, access
-    keys and tokens, and names that follow a title.  Texts without any stay as they are,
+    keys and tokens, and names that follow a title somewhere in the document.  Texts without any stay as they are,
     null texts stay null, and repeated rows are treated alike.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")

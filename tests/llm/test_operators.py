@@ -125,6 +125,17 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert surrogates.redrawn_entities(values, b"k").count() == 0
 
 
+def test_names_are_replaced_without_their_title_too(spark):
+    # People and their address are made up.
+    texts = ["Smith wrote. Mr John Smith called. Smith said that John, JOHN SMITH and Dr. Smith's friend agree.",
+             "Frau Prof. Dr. Weber kam. Weber ging, Weber@example.com blieb.", "Mr He left. He came back. Smith stays."]
+    got = [r.text for r in surrogates.replace_entities(corpus(spark, texts), b"k").orderBy("doc_id").collect()]
+    given, family = got[0].split("Mr ")[1].split(" called")[0].split(" ")
+    assert got[0] == texts[0].replace("JOHN SMITH", f"{given} {family}".upper()).replace("John", given).replace("Smith", family)
+    assert "weber" not in got[1].lower() and got[1].count(got[1].split("Dr. ")[1].split(" ")[0]) == 2
+    assert got[2].endswith(" left. He came back. Smith stays.") and not got[2].startswith("Mr He ")
+
+
 def test_mix_reaches_targets(spark):
     docs = corpus(spark, [" ".join(["w"] * (n % 9)) for n in range(600)] + [None])
     rows = mixing.mix_sources(docs).collect()
