@@ -43,13 +43,33 @@ FAMILY_PARTS = {
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _NAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
+# Length of account numbers (IBAN) by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(rf"(?:{countries.replace(' ', '|')})\d\d(?:[ \xa0-]?[0-9A-Z]){{{length - 4}}}"
+                 for length, countries in IBAN_LENGTHS.items())
+_COUNTRY_CODE = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# What may stand between two digits of a phone number.
+_GAP = r"[ \xa0./()-]{0,3}"
+# With a country code: countries whose numbers have one length, the usual three groups, any other grouping.
+_INTERNATIONAL = (rf"\+(?:[17](?:{_GAP}\d){{10}}|3[34](?:{_GAP}\(0\))?(?:{_GAP}\d){{9}})(?!\d)"
+                  r"|\+[2-689]\d{1,2}[ .-]?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![ .-]?\d)"
+                  rf"|\+[2-689]\d(?:{_GAP}\d){{6,13}}(?!\d)")
 _PATTERNS = [
     ("email", re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+")),
     ("secret", re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{32,}\b")),
     ("secret", re.compile(r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"',;]{6,})")),
     ("address", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)")),
+    ("iban", re.compile(rf"\b(?=[A-Z][A-Z]\d\d)(?:{_IBAN})\b")),
+    ("phone", re.compile(rf"(?<![\w+])(?:{_INTERNATIONAL})")),
     ("card", re.compile(r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}(?:[ -]\d{1,3})?)(?![\d-])")),
     ("phone", re.compile(r"(?<![\w(+.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![\w-])")),
+    # National numbers in pairs or in one piece; without the leading zero they could be any number.
+    ("phone", re.compile(r"0(?<![\w+.-]0)[1-9](?:(?:[ \xa0.-]?\d\d){4}|\d{9,10})(?![\w-])")),
 ]
 _TITLE = rf"(?:{'|'.join(_GENDER)})\b\.?"
 _TITLED = re.compile(rf"\b({_TITLE}(?: {_TITLE})*) ({_NAME})(?: ({_NAME}))?")
@@ -106,7 +126,8 @@ def _find_names(text: str) -> list[tuple[int, int, str, str]]:
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and canonical value of each entity, in order and without overlaps.
 
-    Numbers are canonical without their separators and e-mail addresses in lower case, so
+    Numbers are canonical without their separators, phone numbers also without country code
+    and leading zero, and e-mail addresses in lower case, so
     one entity is recognised in every way of writing it.  Names are found after a title;
     with two names the last is the family name, as is one that stands alone.  Wherever else
     the text has these names as words of their own, they are the same entities.
@@ -118,8 +139,10 @@ def find_entities(text: str) -> list[tuple[int, int, str, str]]:
                 place, value = match.span(pattern.groups), match.group(pattern.groups)
                 if any(taken[slice(*place)]):
                     continue
-                if kind in ("card", "phone"):
-                    value = re.sub(r"\D", "", value)
+                if kind == "phone":
+                    value = re.sub(rf"^(?:{_COUNTRY_CODE})?0?", "", re.sub(r"[^\d+]", "", value))
+                elif kind in ("card", "iban"):
+                    value = re.sub(r"[\W_]", "", value)
                 taken[slice(*place)] = b"\1" * (place[1] - place[0])
                 found.append((*place, kind, value.lower() if kind == "email" else value))
     return sorted(found + [name for name in _find_names(text) if not any(taken[name[0]:name[1]])])
@@ -141,6 +164,11 @@ def _checked(digits: str) -> bool:
     return sum(n // 10 + n % 10 for n in doubled) % 10 == 0
 
 
+def _iban_rest(value: str) -> int:
+    """What an account number leaves when divided by 97: 1 if its check digits are right."""
+    return int("".join(str(int(letter, 36)) for letter in value[4:] + value[:4])) % 97
+
+
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The made-up value that stands for an entity; later attempts give other values."""
     draw = _stream(key, kind, value, attempt)
@@ -168,18 +196,24 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         name = "".join(map(alike, value.split("@")[0]))
         return f"{name}@mail{next(draw) % 10 ** (6 + attempt)}.example.org"
-    kept = 4 if value.startswith("AKIA") else 0 if kind == "secret" else 1
+    kept = 4 if value.startswith("AKIA") else {"secret": 0, "iban": 2}.get(kind, 1)
     made = value[:kept] + "".join(map(alike, value[kept:]))
     if kind == "card" and _checked(value):
         made = next(made[:-1] + digit for digit in "0123456789" if _checked(made[:-1] + digit))
+    if kind == "iban" and _iban_rest(value) == 1:
+        made = f"{made[:2]}{98 - _iban_rest(made[:2] + '00' + made[4:]):02}{made[4:]}"
     return made
 
 
 def write_like(mention: str, kind: str, made: str) -> str:
     """A surrogate in the format in which the text wrote the entity."""
-    if kind in ("card", "phone"):
-        digits = iter(made)
-        return re.sub(r"\d", lambda _: next(digits), mention)
+    if kind in ("card", "phone", "iban"):
+        # Digits before the canonical ones, such as a country code, stay.
+        places = [n for n, letter in enumerate(mention) if letter.isalnum()][-len(made):]
+        letters = list(mention)
+        for place, letter in zip(places, made):
+            letters[place] = letter
+        return "".join(letters)
     return made.upper() if mention.isupper() and kind != "secret" else made
 
 

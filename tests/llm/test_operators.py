@@ -136,6 +136,25 @@ def test_names_are_replaced_without_their_title_too(spark):
     assert got[2].endswith(" left. He came back. Smith stays.") and not got[2].startswith("Mr He ")
 
 
+@pytest.mark.parametrize("kind, value, mentions", [
+    # Phone numbers are made up, account numbers are the published examples of their format.
+    ("phone", "2375550959", ["+12375550959", "+1 (237) 555-0959", "+1 237.555.0959", "(237) 555-0959", "237-555-0959"]),
+    ("phone", "612345678", ["+33 6 12 34 56 78", "+33612345678", "+33 (0)6 12 34 56 78", "06 12 34 56 78", "0612345678"]),
+    ("phone", "15112345678", ["+4915112345678", "+49 151 12345678", "+49 1511 234 5678", "0151 1234 5678", "015112345678"]),
+    ("iban", "DE89370400440532013000", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]),
+    ("iban", "ES9121000418450200051332", ["ES9121000418450200051332", "ES91 2100 0418 4502 0005 1332"]),
+    ("iban", "GB29NWBK60161331926819", ["GB29NWBK60161331926819", "GB29 NWBK 6016 1331 9268 19"]),
+])
+def test_numbers_are_one_entity_in_every_format(kind, value, mentions):
+    made = surrogates.surrogate(b"k", kind, value)
+    for mention in mentions:
+        text = f"Call {mention} or 12 OTHERS."
+        assert surrogates.find_entities(text) == [(5, 5 + len(mention), kind, value)], mention
+        written = surrogates.write_like(mention, kind, made)
+        assert "".join(filter(str.isalnum, written)).endswith(made) and len(written) == len(mention)
+        assert surrogates.find_entities(text.replace(mention, written))[0][2:] == (kind, made)
+
+
 def test_mix_reaches_targets(spark):
     docs = corpus(spark, [" ".join(["w"] * (n % 9)) for n in range(600)] + [None])
     rows = mixing.mix_sources(docs).collect()
