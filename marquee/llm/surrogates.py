@@ -185,13 +185,20 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "address":
         return ".".join(str(next(draw) % 254 + 1) for _ in range(4))
 
+    if kind == "secret" and (attempt or not any(map(str.isalnum, value))):
+        # In its own format a value may have no other form, or too few; longer ones never run out.
+        return "".join(chr(ord("a") + next(draw) % 26) for _ in range(len(value) + attempt))
     hexadecimal = kind == "secret" and not set(value) - set("0123456789abcdef")
 
     def alike(letter: str) -> str:
         for letters in ("0123456789", "abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz"):
             if letter in letters:
                 return letters[next(draw) % len(letters)]
-        return "ABCDEFGHIJKLMNOPQRSTUVWXYZ"[next(draw) % 26] if letter.isupper() else letter
+        if letter.isdecimal():
+            return str(next(draw) % 10)
+        # Letters without capitals or of other scripts must not stay either.
+        letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ" if letter.isupper() else "abcdefghijklmnopqrstuvwxyz"
+        return letters[next(draw) % 26] if letter.isalnum() else letter
 
     if kind == "email":
         name = "".join(map(alike, value.split("@")[0]))

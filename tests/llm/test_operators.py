@@ -155,6 +155,16 @@ def test_numbers_are_one_entity_in_every_format(kind, value, mentions):
         assert surrogates.find_entities(text.replace(mention, written))[0][2:] == (kind, made)
 
 
+def test_secrets_without_anything_to_vary_are_replaced(spark):
+    # Passwords are made up: masks, a script without capitals, and one digit whose other forms are all taken.
+    values = ["********", "......", "密码密码密码", "секрет", *(f"*****{n}" for n in range(10))]
+    for value in values[:4]:
+        assert surrogates.surrogate(b"k", "secret", value) != value
+    texts = [f"password: {value}" for value in values]
+    got = [r.text for r in surrogates.replace_entities(corpus(spark, texts), b"k").collect()]
+    assert len(set(got)) == len(texts) and not set(got) & set(texts)
+
+
 def test_mix_reaches_targets(spark):
     docs = corpus(spark, [" ".join(["w"] * (n % 9)) for n in range(600)] + [None])
     rows = mixing.mix_sources(docs).collect()
