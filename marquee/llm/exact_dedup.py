@@ -34,6 +34,10 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Streams pass over files that are this much older than the newest one they know.  A later
+# delivery may have been copied with its old times, so the limit is beyond any file's age.
+MAX_FILE_AGE = "365000d"
+
 
 def sha256_hex(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -56,7 +60,8 @@ def update_state(spark: SparkSession, path: str, schema: StructType, checkpoint:
     """
     # As a pattern, so that the table may be a folder or a single file.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    docs = _located(spark.readStream.schema(schema).parquet(pattern), digest)
+    files = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).parquet(pattern)
+    docs = _located(files, digest)
     state = docs.groupBy("digest").agg(F.max("place").alias("keep"), F.count(F.lit(1)).alias("group_size"))
     with sql_conf(spark, STATE_CONF):
         query = (state.writeStream.format("noop").outputMode("update")

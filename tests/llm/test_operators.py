@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from fractions import Fraction
+from glob import glob
 
 import numpy as np
 import pytest
@@ -61,6 +63,19 @@ def test_one_of_repeated_rows_stays(spark, tmp_path):
     assert exact_dedup.without_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs")).count() == 1
 
 
+def test_a_later_delivery_of_old_files_counts(spark, tmp_path):
+    table, state = f"{tmp_path}/docs", f"{tmp_path}/state"
+    docs = corpus(spark, ["same", "other", "same", "new"])
+    docs.where("doc_id < 2").coalesce(1).write.parquet(table)
+    assert exact_dedup.deduplicate(spark, table, state).count() == 2
+    known = set(glob(f"{table}/*.parquet"))
+    docs.where("doc_id >= 2").coalesce(1).write.mode("append").parquet(table)
+    for file in set(glob(f"{table}/*.parquet")) - known:
+        os.utime(file, (0, 0))
+    rows = exact_dedup.deduplicate(spark, table, state).collect()
+    assert {r.doc_id: (r.keep_id, r.group_size) for r in rows} == {0: (2, 2), 1: (1, 1), 2: (2, 2), 3: (3, 1)}
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(500))
     random.Random(2).shuffle(order)
