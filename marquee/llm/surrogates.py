@@ -82,7 +82,7 @@ _SENTENCE_WORDS = frozenset("""
     Al Como Con El Ella Los Las Lo Para Pero Por Que Se Si Su Una Yo Y
     А Был В Вы Для Его Если И Из Как Мы На Не Но Он Она Они От По С Так То У Что Это Я
 """.split())
-_MAY_HOLD = re.compile(r"[0-9@=:]")
+_MAY_HOLD = re.compile(r"[\d@=:]|AKIA")
 
 
 def _script(word: str) -> str:

@@ -180,6 +180,12 @@ def test_secrets_without_anything_to_vary_are_replaced(spark):
     assert len(set(got)) == len(texts) and not set(got) & set(texts)
 
 
+def test_access_keys_without_digits_are_found():
+    # The key is made up.
+    key = "AKIA" + "QWERTZUIOPASDFGH"
+    assert surrogates.find_entities(f"the key {key} here") == [(8, 28, "secret", key)]
+
+
 def test_mix_reaches_targets(spark):
     docs = corpus(spark, [" ".join(["w"] * (n % 9)) for n in range(600)] + [None])
     rows = mixing.mix_sources(docs).collect()
