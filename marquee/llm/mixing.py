@@ -4,7 +4,8 @@ A source's target is a number of words.  Where the target is a multiple of what
 source holds, every document is taken that many whole times for certain; the rest of the
 target is a sample.  Documents are ranked by their random odds divided by their inclusion
 odds (Pareto order sampling) and taken from the least on until the target is filled, so
-the sample has a fixed size in words and every document its own chance.
+the sample has a fixed size in words and every document its own chance: its inclusion odds
+are in proportion to its words.
 
 Ranking a source does not bring it together in one task: words are summed over bins of
 the ranking, the bin in which the target is reached is found from those sums, and only
@@ -26,13 +27,13 @@ RANK_BINS = 4096
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                    max_copies: int = MAX_COPIES) -> DataFrame:
-    """Words to take from each source: source, source_size, target.
+    """Words to take from each source: source, source_size, mean_size (of a document), target.
 
     ``sizes`` has source and size columns.  Sources in code point order (null last) weigh
     ``weights`` in turn and share the sum of all sizes.  No target exceeds ``max_copies``
     times its source; what that cuts off is shared by weight among the other sources.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
     in_order = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*[F.lit(w) for w in weights]),
                           ((F.row_number().over(in_order) - 1) % len(weights) + 1).cast("int"))
@@ -49,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     levels = limited.withColumn("level", left / F.sum("weight").over(onward))
     open_level = F.when(F.col("level") < F.col("most_per_weight"), F.col("level"))
     return (levels.withColumn("share", F.max(open_level).over(everywhere))
-                  .select("source", "source_size",
+                  .select("source", "source_size", "mean_size",
                           F.when(F.col("level") < F.col("most_per_weight"), F.col("weight") * F.col("share"))
                            .otherwise(F.col("most")).cast("double").alias("target")))
 
@@ -61,10 +62,12 @@ def sample_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
     reruns agree on any partitioning; repeated doc_ids share their random number.
     """
     ratio = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
-    plan = targets.select(F.col("source").alias("of"), "source_size", "target",
+    plan = targets.select(F.col("source").alias("of"), "source_size", "mean_size", "target",
                           F.floor(ratio).cast("int").alias("whole"), (ratio - F.floor(ratio)).alias("chance"))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(2 ** 53)
-    odds = (uniform / (1 - uniform)) / (F.col("chance") / (1 - F.col("chance")))
+    # An empty document fills nothing, but has a chance like one of a single word.
+    relative_size = F.greatest(F.col("size"), F.lit(1)) / F.greatest(F.col("mean_size"), F.lit(1.0))
+    odds = (uniform / (1 - uniform)) / (relative_size * F.col("chance") / (1 - F.col("chance")))
     ranked = (sizes.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
                    .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
                    .withColumn("bin", F.floor(F.col("rank") * RANK_BINS)))

@@ -196,6 +196,18 @@ def test_mix_reaches_targets(spark):
     assert sum({r.source: r.target for r in rows}.values()) == pytest.approx(sum(r.size for r in rows))
 
 
+def test_longer_documents_have_greater_odds(spark):
+    rows = mixing.mix_sources(corpus(spark, [" ".join(["w"] * (16 if n % 2 else 2)) for n in range(8000)])).collect()
+    odds_ratios = []
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        whole = own[0].target // own[0].source_size
+        taken = {size: np.mean([r.copies - whole for r in own if r.size == size]) for size in (2, 16)}
+        if 0.05 < taken[2] and taken[16] < 0.95:
+            odds_ratios.append(taken[16] / (1 - taken[16]) / (taken[2] / (1 - taken[2])))
+    assert odds_ratios and all(5 < ratio < 13 for ratio in odds_ratios)
+
+
 def test_pieces_equal_the_library_and_cover_the_text(spark):
     encoder = pieces.PieceEncoder(vocabulary(pieces.MODEL_FILE))
     draw = random.Random(0)
