@@ -4,7 +4,8 @@ Vectors are scaled to length one and rotated so that the first dimensions carry
 every product.  Tiles of vectors are compared with each other: products are added up over
 the leading dimensions first, the rest is bounded by the lengths of what remains of both
 vectors, and only those rows and columns of a tile go on that can still reach the
-threshold.  The rotation only saves work, so it is fitted on a bounded sample.
+threshold.  The rotation is fitted on all vectors: each task adds up the products of its
+own, and the sums are added in a tree.
 
 Linked vectors lie near each other, so their leading coordinates fall in the same or in
 neighbouring cells of a grid as wide as the greatest distance of linked vectors; other
@@ -28,8 +29,6 @@ from marquee.llm.tables import corpus_table
 from marquee.session import materialize, sql_conf
 
 THRESHOLD = 0.95
-# Vectors that the rotation is fitted on.
-ROTATION_SAMPLE = 4096
 # Vectors of a tile, and rows of it that are multiplied at a time.
 TILE_VECTORS = 4096
 BLOCK_ROWS = 512
@@ -39,16 +38,29 @@ GRID_DIMENSIONS = 2
 MARGIN = 1e-4
 
 
-def principal_axes(vectors: DataFrame, column: str, key: str) -> np.ndarray:
-    """Rotation (one axis a column, the strongest first) fitted on a bounded sample."""
-    sample = (vectors.orderBy(F.xxhash64(key), key).limit(ROTATION_SAMPLE).select(column).collect())
-    rows = [np.array(row[0], dtype=np.float64) for row in sample]
-    if not rows:
-        return np.eye(1)
-    width = max(map(len, rows))
-    matrix = np.stack([np.pad(row, (0, width - len(row))) for row in rows])
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return np.linalg.eigh(matrix.T @ matrix)[1][:, ::-1]
+def _added(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Sum of two square matrices, the smaller one filled up with zeros."""
+    width = max(len(one), len(two))
+    return sum(np.pad(m, (0, width - len(m))) for m in (one, two))
+
+
+def principal_axes(vectors: DataFrame, column: str) -> np.ndarray:
+    """Rotation (one axis a column, the strongest first) fitted on all vectors."""
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((0, 0))
+        for batch in batches:
+            if batch.num_rows:
+                rows = _unit_rows([np.array(v, dtype=np.float64) for v in batch.column(0).to_pylist()])
+                total = _added(total, rows.T @ rows)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["products"])
+
+    def unpack(row) -> np.ndarray:
+        products = np.frombuffer(row[0], dtype=np.float64)
+        return products.reshape(math.isqrt(len(products)), -1) if len(products) else np.zeros((0, 0))
+
+    sums = vectors.select(column).mapInArrow(add_up, "products binary").rdd.map(unpack)
+    products = sums.treeAggregate(np.zeros((0, 0)), _added, _added)
+    return np.linalg.eigh(products)[1][:, ::-1] if len(products) else np.eye(1)
 
 
 def _unit_rows(vectors: list[np.ndarray]) -> np.ndarray:
@@ -172,7 +184,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, key
     vectors = vectors.select(F.col(key).cast("bigint").alias("vec_id"), F.col(column).alias("vector"))
     sound = ("vec_id IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) "
              "AND abs(x) < double('Infinity')) AND exists(vector, x -> x <> 0)")
-    axes = principal_axes(vectors.where(sound), "vector", "vec_id")
+    axes = principal_axes(vectors.where(sound), "vector")
     # The distance of unit vectors with this cosine, with room for rounding.
     reach = math.sqrt(2 - 2 * threshold) + 1e-6
     placed, _ = materialize(

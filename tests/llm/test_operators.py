@@ -252,6 +252,15 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {n: (count[n], c) for n, c in grouped(links, 155).items()}
 
 
+def test_axes_are_fitted_on_all_vectors(spark):
+    vectors = np.random.default_rng(0).normal(size=(6000, 3)) * [3, 2, 1]
+    table = spark.createDataFrame([(v,) for v in vectors.tolist()], "embedding array<double>")
+    axes = embedding_dedup.principal_axes(table, "embedding")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    products = axes.T @ unit.T @ unit @ axes
+    assert np.allclose(products, np.diag(sorted(np.diag(products), reverse=True)), atol=1e-6)
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = corpus(spark, ["x"]).limit(0)
     assert shingle_join.similarity_components(docs).isEmpty() and mixing.mix_sources(docs).isEmpty()
