@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that reads as a lenient integer: optional sign, ASCII digits, and an
-# optional dot followed by ASCII digits (the fraction is truncated away).
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
+# Characters dropped from both ends of a text before it is read as an integer.
+PADDING = "".join(map(chr, range(33))) + "\x7f"
+
+# Text that reads as a lenient integer: optional sign, ASCII digits, and an optional dot
+# with more digits, which are truncated away.  Digits may be missing on either side of a dot.
+LENIENT_INT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*)\z"
 
 # Text that reads as a number for profiling: optional sign, digits with an optional
 # fraction, optional exponent.
@@ -21,13 +24,14 @@ def _col(column: Column | str) -> Column:
 def lenient_int(column: Column | str) -> Column:
     """Read text as a 32-bit integer; NULL for any other form, never an error.
 
-    ``' 7 '`` is 7, ``'007'`` is 7, ``'1.9'`` is 1; ``'n/a'``, ``'1e2'``, ``'5.'``, ``''`` and
-    out-of-range values are NULL.  Safe under ANSI mode.
+    ``' 7 '`` is 7, ``'007'`` is 7, ``'1.9'`` is 1, ``'5.'`` is 5 and ``'.5'`` is 0;
+    ``'n/a'``, ``'1e2'``, ``''``, a lone sign and out-of-range values are NULL.  Safe under
+    ANSI mode.
     """
-    trimmed = F.trim(_col(column))
-    digits = F.when(trimmed.rlike(LENIENT_INT_PATTERN),
-                    F.regexp_extract(trimmed, LENIENT_INT_PATTERN, 1))
-    return digits.try_cast("int")
+    trimmed = F.btrim(_col(column), F.lit(PADDING))
+    whole = F.regexp_extract(trimmed, "^[+-]?[0-9]*", 0)
+    digits = F.when(whole.isin("", "+", "-"), "0").otherwise(whole)
+    return F.when(trimmed.rlike(LENIENT_INT_PATTERN), digits).try_cast("int")
 
 
 def round_half_up(column: Column | str, scale: int = 2) -> Column:

@@ -235,8 +235,10 @@ WHERE rank <= 3
 """
 
 # The lenient integer read of a runtime, in DuckDB.
-RUNTIME_VALUE_SQL = ("TRY_CAST(CASE WHEN regexp_full_match(trim({c}), '([+-]?[0-9]+)([.][0-9]+)?') "
-                     "THEN regexp_extract(trim({c}), '^([+-]?[0-9]+)', 1) END AS INTEGER)")
+RUNTIME_VALUE_SQL = (r"TRY_CAST(CASE WHEN regexp_full_match({c}, "
+                     r"'[\x00-\x20\x7F]*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]*)[\x00-\x20\x7F]*') THEN "
+                     r"regexp_replace(regexp_extract({c}, '^[\x00-\x20\x7F]*([+-]?[0-9]*)', 1), '^([+-]?)', '\10') "
+                     "END AS INTEGER)")
 
 LONGEST_ACCLAIMED_TITLES_SQL = f"""
 SELECT t.tconst, t.primaryTitle, t.runtimeMinutes, r.averageRating

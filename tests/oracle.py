@@ -6,12 +6,10 @@ import datetime as dt
 import math
 import os
 from decimal import Decimal
+from glob import glob
 
 import duckdb
 
-TABLE_NAMES = ("name_basics", "title_basics", "title_crew", "title_ratings", "rating_updates",
-               "title_basics_lines", "title_episode", "title_principals")
-
 
 class Result:
     def __init__(self, columns: list[str], rows: list[tuple]):
@@ -19,13 +17,20 @@ class Result:
         self.rows = rows
 
 
+def duckdb_values(values, expression: str) -> Result:
+    """Columns v and n: each value and what ``expression``, written over {c}, makes of it."""
+    rows = duckdb.execute(f"SELECT v, {expression.format(c='v')} AS n FROM (SELECT unnest(?::VARCHAR[]) AS v)",
+                          [list(values)]).fetchall()
+    return Result(["v", "n"], rows)
+
+
 def duckdb_result(root: str, sql: str) -> Result:
+    """Result of ``sql`` over every Parquet table stored in the folder ``root``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob(os.path.join(root, "*.parquet")):
+        name = os.path.splitext(os.path.basename(path))[0]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return Result(columns, cur.fetchall())

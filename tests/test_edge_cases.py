@@ -20,7 +20,7 @@ def test_number_forms(spark):
     texts = ["5", "5.", ".5", "5.5", "7\n", "1e2", "+3"]
     df = spark.createDataFrame([(x,) for x in texts], "x string")
     got = [tuple(r) for r in df.select(lenient_int("x"), F.col("x").rlike(NUMBER_PATTERN)).collect()]
-    assert got == [(5, True), (None, False), (None, False), (5, True), (None, False), (None, True), (3, True)]
+    assert got == [(5, True), (5, False), (0, False), (5, True), (7, False), (None, True), (3, True)]
 
 
 def test_delivered_keys_and_years_end_where_the_field_ends(spark):

@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 from marquee import schemas
 from marquee.functions.numeric import lenient_int
 from marquee.plans import people, profiling, roundtrip
+from marquee.plans.reports import RUNTIME_VALUE_SQL
 from marquee.session import fresh_folder
 from marquee.sources.catalog import read_table
 from marquee.sources.text import scan_csv, scan_tsv, sink_csv, write_tsv
 from tests.fixtures import crew_df, t, titles_df
+from tests.oracle import assert_same_rows, duckdb_values
 
 
 def test_lenient_int(spark):
-    values = ["12", " 7 ", "007", "abc", "1.9", "1e2", "99999999999", "", "45 min", ".5", "-3",
-              "+4", "٣"]
-    df = spark.createDataFrame([(v,) for v in values], "v string")
-    got = [r[0] for r in df.select(lenient_int("v")).collect()]
-    assert got == [12, 7, 7, None, 1, None, None, None, None, None, -3, 4, None]
+    want = {"12": 12, " 7 ": 7, "7\n": 7, "\x00\t7\x7f": 7, "007": 7, "1.9": 1, "5.": 5, ".5": 0, ".": 0, "-.5": 0, "-3": -3,
+            "+4": 4, "-2147483648": -2147483648, "2147483648": None, "99999999999": None, "n/a": None, "1e2": None,
+            "": None, " ": None, "+": None, "-": None, "45 min": None, "1.2.3": None, "٣": None, "\xa07": None, None: None}
+    df = spark.createDataFrame([(v,) for v in want], "v string")
+    assert {r.v: r.n for r in df.select("v", lenient_int("v").alias("n")).collect()} == want
+    assert_same_rows(df.select("v", lenient_int("v").alias("n")), duckdb_values(want, RUNTIME_VALUE_SQL))
 
 
 def test_credit_pairs_split_literally(spark):

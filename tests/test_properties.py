@@ -13,16 +13,16 @@ from marquee.functions.numeric import lenient_int
 from marquee.plans import genres, people, reports
 from marquee.sources.catalog import Catalog, load_catalog
 
-RUNTIME_TEXT = st.text(alphabet=list("0123456789+-. ae/n٣\t"), max_size=12)
+RUNTIME_TEXT = st.text(alphabet=list("0123456789+-. ae/n٣\t\n\x7f\xa0"), max_size=12)
 
 
 def lenient_int_rule(text: str):
-    """The runtime rule: trim spaces; sign, ASCII digits, optional dot and digits; 32-bit range."""
-    body = text.strip(" ")
-    match = re.fullmatch(r"([+-]?[0-9]+)(\.[0-9]*)?", body)
-    if not match:
+    """The runtime rule: strip control characters and spaces; sign, ASCII digits, dot, digits; 32-bit range."""
+    body = text.strip("".join(map(chr, [*range(33), 127])))
+    match = re.fullmatch(r"([+-]?)([0-9]*)(\.[0-9]*)?", body)
+    if not match or not (match.group(2) or match.group(3)):
         return None
-    value = int(match.group(1))
+    value = int(match.group(1) + (match.group(2) or "0"))
     return value if -2**31 <= value < 2**31 else None
 
 
