@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,7 +97,7 @@ class BytePairEncoder:
             count += 1
         return count
 
-    def decode(self, ids: np.ndarray) -> bytes:
+    def decode(self, ids: list[int]) -> bytes:
         """The bytes that ``ids`` stand for."""
         if len(ids) <= self.leaf:
             return self.library.decode_bytes(ids)
@@ -127,11 +128,12 @@ def decode_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(ranks)
         for part in parts(batches):
-            ids = [np.array(row, dtype="<u4") for row in part.column(1).to_pylist()]
+            ends = np.cumsum(pc.list_value_length(part.column(1)).to_numpy())
+            ids = np.split(part.column(1).flatten().to_numpy().astype("<u4"), ends[:-1])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(map(len, ids), pa.int64()),
                  pa.array([hashlib.sha256(row.tobytes()).hexdigest() for row in ids]),
-                 pa.array([hashlib.sha256(encoder.decode(row)).hexdigest() for row in ids])],
+                 pa.array([hashlib.sha256(encoder.decode(row.tolist())).hexdigest() for row in ids])],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return encoded.select("doc_id", "ids").mapInArrow(
