@@ -122,8 +122,11 @@ def fuzzy_line_groups(docs: DataFrame, similarity: Fraction = SIMILARITY) -> Dat
 
     def fetch(clusters: DataFrame) -> DataFrame:
         places = lines.select("doc_id", "text_id", "line").join(clusters, "doc_id")
-        wanted = places.groupBy("text_id").agg(F.collect_list(F.struct("cluster", "doc_id", "line")).alias("wanted"))
-        found = (docs.join(wanted, docs["doc_id"] == wanted["text_id"])
+        wanted, _ = materialize(
+            places.groupBy("text_id").agg(F.collect_list(F.struct("cluster", "doc_id", "line")).alias("wanted")),
+            "wanted-lines")
+        # The condition always holds; Spark makes its filter for the join from filtered tables only.
+        found = (docs.join(wanted.where("size(wanted) > 0"), docs["doc_id"] == wanted["text_id"])
                      .select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("one")))
         return found.select("one.cluster", "one.doc_id", F.get("lines", F.col("one.line").cast("int")).alias("text"))
 

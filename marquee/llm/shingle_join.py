@@ -226,23 +226,28 @@ def _common(one: np.ndarray, two: np.ndarray) -> int:
     return int(np.count_nonzero(two[np.minimum(at, len(two) - 1)] == one))
 
 
+# Turns texts into sorted distinct hashes.
+ToSets = Callable[[pa.Array], Iterator[np.ndarray]]
+
+
 class Points:
-    """Count vectors, read from their bytes or made from those of shingle sets.
+    """Count vectors, read from their bytes or made from the shingle sets of texts.
 
-    With the sets at hand, pairs that pass the bound are verified on them.
+    With ``to_sets`` the contents are texts, and pairs that pass the bound are verified on
+    their sets.
     """
 
-    def __init__(self, contents: list[bytes], verify: bool, bounds: Bounds):
+    def __init__(self, contents: pa.Array, to_sets: ToSets | None, bounds: Bounds):
         self.bounds = bounds
-        self.sets = [np.frombuffer(data, dtype=np.uint64) for data in contents] if verify else None
-        self.counts = np.stack([_count_vector(s) for s in self.sets] if verify else
-                               [np.frombuffer(data, dtype=np.uint32) for data in contents])
+        self.sets = list(to_sets(contents)) if to_sets else None
+        self.counts = np.stack([_count_vector(s) for s in self.sets] if to_sets else
+                               [np.frombuffer(data, dtype=np.uint32) for data in contents.to_pylist()])
         self.sizes = self.counts.sum(axis=1).astype(np.int64)
 
-    def linked(self, one: int, two: int) -> bool:
+    def linked(self, one: int, others: Points, two: int) -> bool:
         """Whether two points whose counts pass the bound link."""
         return self.sets is None or bool(self.bounds.linked(
-            _common(self.sets[one], self.sets[two]), len(self.sets[one]), len(self.sets[two])))
+            _common(self.sets[one], others.sets[two]), len(self.sets[one]), len(others.sets[two])))
 
 
 class CountTree:
@@ -286,7 +291,7 @@ def linking_pairs(points: Points, sides: np.ndarray) -> list[tuple[int, int]]:
         near = near[sides[near] == 1] if two_sided else near[near > n]
         while len(near := near[label[near] != label[n]]):
             other, near = near[0], near[1:]
-            if points.linked(n, other):
+            if points.linked(n, points, other):
                 links.append((n, int(other)))
                 label[label == label[other]] = label[n]
     return links
@@ -297,14 +302,14 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
                                        pa.array([b for _, b in pairs], pa.int64())], names=["a", "b"])
 
 
-def _compare_tiles(similarity: Fraction, verify: bool):
+def _compare_tiles(similarity: Fraction, to_sets: ToSets | None):
     """Links within each unit of work; rows arrive sorted by unit."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
         unit, rows = None, []
 
         def finish() -> list[tuple[int, int]]:
-            points = Points([data for _, _, data in rows], verify, bounds)
+            points = Points(pa.array([data for _, _, data in rows]), to_sets, bounds)
             pairs = linking_pairs(points, np.array([side for _, side, _ in rows]))
             return [(rows[a][0], rows[b][0]) for a, b in pairs]
 
@@ -323,19 +328,21 @@ def _compare_tiles(similarity: Fraction, verify: bool):
     return compare
 
 
-def _compare_with_pivot(similarity: Fraction, verify: bool):
+def _compare_with_pivot(similarity: Fraction, to_sets: ToSets | None):
     """Whether each document links to the pivot of its cluster, and its share of a tile."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = Bounds(similarity)
         for part in parts(batches):
-            linked, sizes = [], []
-            for pair in zip(part.column(3).to_pylist(), part.column(4).to_pylist()):
-                points = Points(pair, verify, bounds)
-                most = int(np.minimum(*points.counts).sum())
-                linked.append(bool(bounds.linked(most, *points.sizes.tolist())) and points.linked(0, 1))
-                sizes.append(points.sizes[0] / TILE_SHINGLES if verify else 1 / TILE_POINTS)
+            members = Points(part.column(3), to_sets, bounds)
+            _, first, which = np.unique(part.column(2).to_numpy(), return_index=True, return_inverse=True)
+            pivots = Points(part.column(4).take(pa.array(first)), to_sets, bounds)
+            most = np.minimum(members.counts, pivots.counts[which]).sum(axis=1).astype(np.int64)
+            linked = bounds.linked(most, members.sizes, pivots.sizes[which])
+            for n in np.flatnonzero(linked).tolist():
+                linked[n] = members.linked(n, pivots, which[n])
+            shares = members.sizes / TILE_SHINGLES if to_sets else np.full(len(linked), 1 / TILE_POINTS)
             yield pa.RecordBatch.from_arrays(
-                [*(part.column(n) for n in range(3)), pa.array(linked, pa.bool_()), pa.array(sizes, pa.float64())],
+                [*(part.column(n) for n in range(3)), pa.array(linked, pa.bool_()), pa.array(shares)],
                 names=["cluster", "doc_id", "pivot", "linked", "tile_share"])
 
     return compare
@@ -361,11 +368,12 @@ def _tiles(compared: DataFrame) -> DataFrame:
                         "doc_id", F.expr("int(mine > partner)").alias("side")))
 
 
-def _components_within(members: DataFrame, pivots: DataFrame, similarity: Fraction, verify: bool) -> DataFrame:
+def _components_within(members: DataFrame, pivots: DataFrame, similarity: Fraction,
+                       to_sets: ToSets | None = None) -> DataFrame:
     """Connected components (node, component) of the links between members of the same cluster.
 
-    ``members`` has cluster, doc_id and content, which is a shingle set if links are to be
-    verified and else a count vector; ``pivots`` has cluster and pivot.
+    ``members`` has cluster, doc_id and content, which is a text with ``to_sets`` and else a
+    count vector; ``pivots`` has cluster and pivot.
     """
     spark = members.sparkSession
     members, members_path = materialize(members, "cluster-members")
@@ -375,13 +383,13 @@ def _components_within(members: DataFrame, pivots: DataFrame, similarity: Fracti
                .dropDuplicates(["cluster"]), "pivots")
     compared, compared_path = materialize(
         members.join(pivot_contents, "cluster").select("cluster", "doc_id", "pivot", "content", "pivot_content")
-               .mapInArrow(_compare_with_pivot(similarity, verify),
+               .mapInArrow(_compare_with_pivot(similarity, to_sets),
                            "cluster bigint, doc_id bigint, pivot bigint, linked boolean, tile_share double"),
         "compared")
     units = (_tiles(compared).join(members, ["cluster", "doc_id"])
              .select("cluster", "low", "high", "doc_id", "side", "content"))
     links = (units.repartition("cluster", "low", "high").sortWithinPartitions("cluster", "low", "high", "doc_id")
-                  .mapInArrow(_compare_tiles(similarity, verify), "a bigint, b bigint"))
+                  .mapInArrow(_compare_tiles(similarity, to_sets), "a bigint, b bigint"))
     components = connected_components(links.unionByName(
         compared.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))))
     # The components are a table of their own, so nothing reads these any more.
@@ -391,15 +399,14 @@ def _components_within(members: DataFrame, pivots: DataFrame, similarity: Fracti
 
 
 def linked_components(sketches: DataFrame, similarity: Fraction,
-                      fetch: Callable[[DataFrame], DataFrame],
-                      to_sets: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
+                      fetch: Callable[[DataFrame], DataFrame], to_sets: ToSets) -> DataFrame:
     """Classes of equal sets with the least member that links lead to: their names and component_id.
 
     ``sketches`` has doc_id, the columns of SET_NAME, keys and spare_keys: of keys with
     either lowest bit, linked sets share more than one of them can spare.  If there are counts
     too, candidates are parted by them before texts are read.
-    ``fetch`` adds the text to a table of cluster and doc_id, and ``to_sets`` turns texts
-    into sorted distinct hashes, on which links are verified.
+    ``fetch`` adds the text to a table of cluster and doc_id, and links are verified on the
+    sets that ``to_sets`` makes of it.
     """
     spark = sketches.sparkSession
     classes, _ = materialize(sketches.where("n_shingles > 0").groupBy(*SET_NAME)
@@ -411,26 +418,20 @@ def linked_components(sketches: DataFrame, similarity: Fraction,
         candidates = _components_within(
             around.join(sketches.select("doc_id", F.col("counts").alias("content")), "doc_id")
                   .select("cluster", "doc_id", "content"),
-            shared.select(F.col("a").alias("cluster"), F.col("a").alias("pivot")).distinct(), similarity, verify=False)
+            shared.select(F.col("a").alias("cluster"), F.col("a").alias("pivot")).distinct(), similarity)
     else:
         candidates = connected_components(shared.select("a", "b"))
     clusters, clusters_path = materialize(
         candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
 
-    def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches):
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array([s.tobytes() for s in to_sets(part.column(2))], pa.binary())],
-                names=["cluster", "doc_id", "content"])
-
     pivots = (shared.groupBy(F.col("b").alias("doc_id")).agg(F.sum("shared").alias("shared"))
                     .join(clusters, "doc_id").groupBy("cluster")
                     .agg(F.max_by("doc_id", F.struct("shared", "doc_id")).alias("pivot")))
     # The condition always holds; Spark makes its filter for the join from filtered tables only.
     with sql_conf(spark, PRUNED_JOINS):
         linked = _components_within(
-            fetch(clusters.where("cluster <= doc_id")).select("cluster", "doc_id", "text")
-            .mapInArrow(hash_texts, "cluster bigint, doc_id bigint, content binary"), pivots, similarity, verify=True)
+            fetch(clusters.where("cluster <= doc_id")).select("cluster", "doc_id", F.col("text").alias("content")),
+            pivots, similarity, to_sets)
     for path in (shared_path, clusters_path):
         discard(spark, path)
     return classes.join(linked, F.col("class_id") == F.col("node"), "left").select(
