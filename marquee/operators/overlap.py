@@ -1,24 +1,17 @@
-"""Exact top-k most overlapping sets, without enumerating a hot element's pairs.
+"""Exact top-k most overlapping sets, without forming the pairs of a popular element.
 
-For every set A, the k other sets B with the highest Jaccard similarity among
-those sharing at least one element, ties by B's key.  Pairs are normally found
-through an element's posting list, but an element held by a large share of all
-sets (a "hot" element) would yield a quadratic number of pairs.  Elements are
-therefore split by posting-list size:
+For every set A, the k other sets B with the highest Jaccard similarity among those
+sharing at least one element, ties by B's key.
 
-* Normal elements (at most ``hot_size`` sets) generate candidate pairs, and those
-  pairs are scored exactly.
-* A set B reachable from A only through hot elements has similarity
-  ``|H(A) & H(B)| / (|A| + |B| - |H(A) & H(B)|)``, where ``H`` is the set of hot
-  elements: the score depends on B only through (H(B), |B|).  Sets are grouped by
-  that signature and ranked by key inside each group.  From a group, A needs
-  the first k members that are neither A nor already a normal-path candidate of
-  A; those lie within the first ``k + e`` ranks, where ``e`` counts the group's
-  members that are excluded for A.  Only those ranks are joined in.
+Sets are gathered by an element they share.  In a group of a few sets all pairs are
+compared.  A group that is larger is divided further, by a second shared element, then a
+third, and so on.  What it is left with are pairs that share nothing but the elements the
+group was gathered by: among those, smaller sets are more similar, so the k + 1 smallest
+sets of the group (one of which may be A itself) are enough for every member.
 
-Both parts are bounded by the posting lists of normal elements plus ``k + e``
-members per (set, group), so the result is exact and no hot element's pairs are
-ever formed.
+Elements are taken in order of their frequency, the rarest first, so most pairs meet in a
+small group at once and every combination is reached in one order only.  An element that
+all sets of a group hold divides nothing and is passed over.
 """
 
 from __future__ import annotations
@@ -27,75 +20,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import first_n_per_group
-from marquee.session import cut_lineage, sql_conf
+from marquee.operators.similarity import jaccard
+from marquee.session import materialize
+
+# Sets in a group whose pairs are all compared.
+GROUP_SETS = 50
+
+
+def _pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """(a, b, jaccard) for the sets of ``left`` and ``right`` that are in the same group."""
+    other = right.select("group", F.col("a").alias("b"), F.col("elements").alias("other"))
+    return (left.join(other, "group").where("a <> b")
+                .select("a", "b", jaccard(F.col("elements"), F.col("other")).alias("jaccard")))
 
 
 def top_overlaps(members: DataFrame, key: str, element: str, k: int = 5,
-                 hot_size: int = 1000) -> DataFrame:
+                 group_sets: int = GROUP_SETS) -> DataFrame:
     """(key, position, otherKey, jaccard) for the ``k`` most similar sets of every set.
 
-    ``members`` holds distinct (key, element) rows, one per element of each set.
+    ``members`` holds (key, element) rows; repeats count once.  ``group_sets`` changes the
+    work, not the result.
     """
-    m = members.select(F.col(key).alias("a"), F.col(element).alias("e")).distinct()
-    sizes = m.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-    degree = m.groupBy("e").agg(F.count(F.lit(1)).alias("deg"))
-    hot = degree.where(F.col("deg") > F.lit(hot_size)).select("e")
-    tagged = m.join(hot.withColumn("isHot", F.lit(True)), "e", "left")
-    normal = tagged.where(F.col("isHot").isNull()).select("a", "e")
-    hot_sets = (tagged.where(F.col("isHot"))
-                      .groupBy("a").agg(F.array_sort(F.collect_set("e")).alias("h")))
-    sig = (sizes.join(hot_sets, "a", "left")
-                .select("a", "n", F.coalesce("h", F.array().cast("array<string>")).alias("h")))
-
-    # Normal path: pairs through normal elements, scored with all shared elements.
-    shared = (normal.join(normal.withColumnRenamed("a", "b"), "e")
-                    .where(F.col("a") != F.col("b"))
-                    .groupBy("a", "b").agg(F.count(F.lit(1)).alias("sharedNormal")))
-    sa = sig.select("a", F.col("n").alias("na"), F.col("h").alias("ha"))
-    sb = sig.select(F.col("a").alias("b"), F.col("n").alias("nb"), F.col("h").alias("hb"))
-    inter = F.col("sharedNormal") + F.size(F.array_intersect("ha", "hb"))
-    # Written once: the candidates feed the exclusion counts, the anti-join and the result.
-    near = cut_lineage(shared.join(sa, "a").join(sb, "b")
-                             .select("a", "b", "nb", "hb",
-                                     (inter / (F.col("na") + F.col("nb") - inter)).cast("double")
-                                     .alias("jaccard")))
-
-    # Hot path: groups of sets with the same (hot elements, size) signature.
-    grouped = sig.where(F.size("h") > 0).select(
-        "a", "n", F.concat_ws(",", "h").alias("hk"), "h")
-    excluded = (near.where(F.size("hb") > 0)
-                    .select("a", F.concat_ws(",", "hb").alias("hk"), F.col("nb").alias("n"))
-                    .unionByName(grouped.select("a", "hk", "n"))
-                    .groupBy("a", "hk", "n").agg(F.count(F.lit(1)).alias("ex")))
-    groups = grouped.select("hk", "n", "h").distinct()
-    reach = (grouped.select("a", F.col("n").alias("na"), F.explode("h").alias("e"))
-                    .join(groups.select("hk", "n", F.explode("h").alias("e")), "e")
-                    .select("a", "na", "hk", "n").distinct())
-    need = (reach.join(excluded, ["a", "hk", "n"], "left")
-                 .withColumn("limit", F.lit(k) + F.coalesce("ex", F.lit(0))))
-    max_limit = need.agg(F.max("limit")).first()[0]
-    far = None
-    if max_limit is not None:
-        # A group can hold a large share of all sets, so its ranks must be cut per
-        # partition before the shuffle; the optimizer only does that up to a
-        # threshold, raised here for this one write.
-        limit = int(max_limit)
-        with sql_conf(members.sparkSession, {
-                "spark.sql.optimizer.windowGroupLimitThreshold": str(max(limit, 1000))}):
-            ranked = cut_lineage(first_n_per_group(
-                grouped.select(F.col("a").alias("b"), "hk", "n", "h"),
-                ["hk", "n"], [F.col("b").asc()], limit, name="r"))
-        wanted = need.select("a", "na", "hk", "n",
-                             F.explode(F.sequence(F.lit(1), F.col("limit").cast("int"))).alias("r"))
-        far = (wanted.join(ranked, ["hk", "n", "r"])
-                     .where(F.col("a") != F.col("b"))
-                     .join(near.select("a", "b"), ["a", "b"], "left_anti")
-                     .join(sa.select("a", "ha"), "a")
-                     .select("a", "b", (F.size(F.array_intersect("ha", "h")) /
-                                        (F.col("na") + F.col("n") - F.size(F.array_intersect("ha", "h"))))
-                             .cast("double").alias("jaccard")))
-    candidates = near.select("a", "b", "jaccard")
-    if far is not None:
-        candidates = candidates.unionByName(far)
-    best = first_n_per_group(candidates, ["a"], [F.col("jaccard").desc(), F.col("b").asc()], k)
+    rows = members.select(F.col(key).alias("a"), F.col(element).alias("e")).distinct()
+    frequency = rows.groupBy("e").agg(F.count(F.lit(1)).alias("sets"))
+    ordered = F.array_sort(F.collect_list(F.struct("sets", "e")))
+    sets, _ = materialize(rows.join(frequency, "e").groupBy("a").agg(ordered["e"].alias("elements")), "sets")
+    # ``rest`` are the elements that may divide a group further.
+    groups = sets.withColumns({"group": F.array().cast("array<string>"), "rest": F.col("elements"),
+                               "size": F.lit(None).cast("bigint")})
+    candidates = []
+    while True:
+        place = F.col("place") + 2
+        divided = (groups.select("group", "a", "elements", "rest", F.col("size").alias("whole"),
+                                 F.posexplode("rest").alias("place", "e"))
+                         .select(F.array_append("group", F.col("e")).alias("group"), "a", "elements", "whole",
+                                 F.slice("rest", place, F.greatest(F.size("rest") - place + 1, F.lit(0))).alias("rest")))
+        sizes = (divided.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.first("whole").alias("of"))
+                        .where("size > 1 AND (of IS NULL OR size < of)").drop("of"))
+        groups, _ = materialize(divided.drop("whole").join(sizes, "group"), "set-groups")
+        small = groups.where(F.col("size") <= group_sets)
+        candidates.append(_pairs(small, small))
+        groups = groups.where(F.col("size") > group_sets)
+        if groups.isEmpty():
+            break
+        smallest = first_n_per_group(groups, ["group"], [F.size("elements").asc(), F.col("a").asc()], k + 1)
+        candidates.append(_pairs(groups, smallest))
+    found = candidates[0]
+    for more in candidates[1:]:
+        found = found.unionByName(more)
+    best = first_n_per_group(found.distinct(), ["a"], [F.col("jaccard").desc(), F.col("b").asc()], k)
     return best.select(F.col("a").alias(key), "position", F.col("b").alias("otherKey"), "jaccard")

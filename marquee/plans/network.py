@@ -38,19 +38,15 @@ def director_pagerank(crew: DataFrame, damping: float = 0.85) -> DataFrame:
     return pagerank(pairs, damping).select(F.col("node").alias("directorId"), "score")
 
 
-def similar_titles_by_crew(crew: DataFrame, k: int = 5, hot_size: int = 1000) -> DataFrame:
+def similar_titles_by_crew(crew: DataFrame, k: int = 5) -> DataFrame:
     """For each title, the ``k`` titles whose credited people overlap most with its own.
 
-    Crew sets are the distinct non-empty director and writer ids of a title.  See
-    :func:`marquee.operators.overlap.top_overlaps` for how people credited on a
-    large share of all titles are handled without forming their title pairs.
+    Crew sets are the distinct non-empty director and writer ids of a title.
     """
-    people = crew_people(crew)
-    return (top_overlaps(people, "tconst", "nconst", k, hot_size)
+    return (top_overlaps(crew_people(crew), "tconst", "nconst", k)
             .select("tconst", "position", F.col("otherKey").alias("otherTconst"), "jaccard"))
 
 
-
 # ---------------------------------------------------------------------------
 
 def collaboration_distance_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.overlap import top_overlaps
 from marquee.plans import network, similarity, statistics
 from marquee.sources.catalog import read_table
 from tests.fixtures import crew_df, p, t, titles_df
@@ -113,20 +114,30 @@ def test_pagerank_matches_linear_solution(spark, crew_rows):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-@pytest.mark.parametrize("hot_size", [1000, 30, 3])
-def test_crew_overlap_top5(spark, crew_rows, hot_size):
-    sets = {k: v for k, v in crew_sets(crew_rows).items() if v}
+def closest_sets(sets, k=5):
     want = set()
     for a, sa in sets.items():
-        cands = []
-        for b, sb in sets.items():
-            if a != b and sa & sb:
-                cands.append((-len(sa & sb) / len(sa | sb), b))
-        for pos, (neg, b) in enumerate(sorted(cands)[:5], 1):
-            want.add((a, pos, b, round(-neg, 12)))
+        cands = sorted((-len(sa & sb) / len(sa | sb), b) for b, sb in sets.items() if a != b and sa & sb)
+        want |= {(a, pos, b, round(-neg, 12)) for pos, (neg, b) in enumerate(cands[:k], 1)}
+    return want
+
+
+def test_crew_overlap_top5(spark, crew_rows):
     got = {(r.tconst, r.position, r.otherTconst, round(r.jaccard, 12)) for r in
-           network.similar_titles_by_crew(crew_df(spark, crew_rows), hot_size=hot_size).collect()}
-    assert got == want
+           network.similar_titles_by_crew(crew_df(spark, crew_rows)).collect()}
+    assert got == closest_sets({k: v for k, v in crew_sets(crew_rows).items() if v})
+
+
+@pytest.mark.parametrize("group_sets", [1, 4, 50])
+def test_overlaps_of_popular_elements_and_long_sets(spark, group_sets):
+    # One element in a third of all sets, a team that is often together, and two very long sets.
+    rng = random.Random(4)
+    sets = {f"s{n:03}": {rng.randrange(1, 40) for _ in range(rng.choice([1, 2, 3, 6]))} | ({0} if n % 3 == 0 else set())
+            | ({100, 101, 102, 103} if n % 5 == 0 else set()) for n in range(240)}
+    sets |= {"t1": set(range(30, 400)), "t2": set(range(0, 380))}
+    rows = spark.createDataFrame([(key, f"e{e}") for key, elements in sets.items() for e in [*elements, min(elements)]], "k string, e string")
+    got = {(r.k, r.position, r.otherKey, round(r.jaccard, 12)) for r in top_overlaps(rows, "k", "e", 5, group_sets).collect()}
+    assert got == closest_sets(sets)
 
 
 def test_similar_title_pairs_brute_force(spark):
