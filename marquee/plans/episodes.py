@@ -34,6 +34,18 @@ def series_season_ratings(episodes: DataFrame, ratings: DataFrame) -> DataFrame:
     return seasons.withColumn("ratingChange", F.col("meanRating") - before)
 
 
+def series_episode_gaps(episodes: DataFrame) -> DataFrame:
+    """Runs of episode numbers that a season lacks, from 1 up to the greatest it has."""
+    numbered = (episodes.where("seasonNumber IS NOT NULL AND episodeNumber >= 1")
+                        .select("parentTconst", "seasonNumber", "episodeNumber").distinct())
+    before = F.lag("episodeNumber", 1, 0).over(
+        Window.partitionBy("parentTconst", "seasonNumber").orderBy("episodeNumber"))
+    return (numbered.withColumn("before", before).where("episodeNumber > before + 1")
+                    .select("parentTconst", "seasonNumber", (F.col("before") + 1).alias("firstMissing"),
+                            (F.col("episodeNumber") - 1).alias("lastMissing"),
+                            (F.col("episodeNumber") - F.col("before") - 1).cast("bigint").alias("missingCount")))
+
+
 # ---------------------------------------------------------------------------
 
 def series_episode_counts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +56,10 @@ def series_season_ratings_job(spark: SparkSession, root: str) -> DataFrame:
     return series_season_ratings(read_table(spark, root, "title_episode"), read_table(spark, root, "title_ratings"))
 
 
+def series_episode_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return series_episode_gaps(read_table(spark, root, "title_episode"))
+
+
 # ---------------------------------------------------------------------------
 
 SERIES_EPISODE_COUNTS_SQL = """
@@ -65,3 +81,14 @@ WITH seasons AS (
 SELECT *, meanRating - lag(meanRating) OVER (PARTITION BY parentTconst ORDER BY seasonNumber) AS ratingChange
 FROM seasons
 """
+
+SERIES_EPISODE_GAPS_SQL = """
+WITH seasons AS (
+  SELECT parentTconst, seasonNumber, max(episodeNumber) AS last, list(episodeNumber) AS present
+  FROM title_episode WHERE seasonNumber IS NOT NULL AND episodeNumber IS NOT NULL GROUP BY ALL),
+missing AS (
+  SELECT parentTconst, seasonNumber, n, n - row_number() OVER (PARTITION BY parentTconst, seasonNumber ORDER BY n) AS run
+  FROM (SELECT *, unnest(generate_series(1, last)) AS n FROM seasons) WHERE NOT list_contains(present, n))
+SELECT parentTconst, seasonNumber, min(n) AS firstMissing, max(n) AS lastMissing, count(*) AS missingCount
+FROM missing GROUP BY parentTconst, seasonNumber, run
+"""
