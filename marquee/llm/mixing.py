@@ -23,6 +23,8 @@ from marquee.llm.tables import WORD, corpus_table
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
 RANK_BINS = 4096
+# Tasks that the documents of one source are dealt to when they meet what is known of it.
+SOURCE_PARTS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -55,6 +57,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                            .otherwise(F.col("most")).cast("double").alias("target")))
 
 
+def _with_source(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``docs`` with the columns that ``known`` (one row per source, named ``of``) has for their source.
+
+    A source may hold most documents, so its row is repeated and each copy meets a part of them.
+    """
+    parts = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    dealt = docs.withColumn("dealt", F.pmod(F.xxhash64("doc_id"), F.lit(SOURCE_PARTS)))
+    return dealt.join(parts, F.col("source").eqNullSafe(F.col("of")) & (F.col("dealt") == F.col("part")),
+                      "left").drop("of", "part", "dealt")
+
+
 def sample_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """How often each document is taken: the columns of ``sizes``, source_size, target and copies.
 
@@ -68,7 +81,7 @@ def sample_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
     # An empty document fills nothing, but has a chance like one of a single word.
     relative_size = F.greatest(F.col("size"), F.lit(1)) / F.greatest(F.col("mean_size"), F.lit(1.0))
     odds = (uniform / (1 - uniform)) / (relative_size * F.col("chance") / (1 - F.col("chance")))
-    ranked = (sizes.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    ranked = (_with_source(sizes, plan)
                    .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
                    .withColumn("bin", F.floor(F.col("rank") * RANK_BINS)))
     rest = F.first("target") - F.first("whole") * F.first("source_size")
@@ -78,7 +91,7 @@ def sample_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
                 .where("before < rest").groupBy("source")
                 .agg(F.max(F.struct("bin", "before", "rest")).alias("cut"))
                 .select(F.col("source").alias("of"), "cut"))
-    ranked = ranked.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    ranked = _with_source(ranked, cuts)
     clear = ranked.where("cut IS NULL OR bin <> cut.bin").withColumn(
         "copies", F.col("whole") + F.coalesce(F.col("bin") < F.col("cut.bin"), F.lit(False)).cast("int"))
     earlier = (Window.partitionBy("source").orderBy("rank", "doc_id", "size")
