@@ -42,6 +42,8 @@ COUNT_GROUPS = 64
 LEAF = 32
 # Shingles of the documents that one tile holds, which bounds a task's memory.
 TILE_SHINGLES = 1_000_000
+# Texts that are hashed together when candidates are verified.
+TEXTS_AT_ONCE = 16
 # Points in one tile, where only counts are compared.
 TILE_POINTS = 4096
 
@@ -239,7 +241,9 @@ class Points:
 
     def __init__(self, contents: pa.Array, to_sets: ToSets | None, bounds: Bounds):
         self.bounds = bounds
-        self.sets = list(to_sets(contents)) if to_sets else None
+        # Hashing takes many times the memory of a text, so it is done for a few at a time.
+        self.sets = [s for start in range(0, len(contents), TEXTS_AT_ONCE)
+                     for s in to_sets(contents.slice(start, TEXTS_AT_ONCE))] if to_sets else None
         self.counts = np.stack([_count_vector(s) for s in self.sets] if to_sets else
                                [np.frombuffer(data, dtype=np.uint32) for data in contents.to_pylist()])
         self.sizes = self.counts.sum(axis=1).astype(np.int64)
