@@ -118,12 +118,14 @@ def without_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     ``docs`` must be the table as it was read, since the stream reads its folder again.
     """
-    folders = {file.rsplit("/", 1)[0] for file in docs.inputFiles()}
+    files = docs.inputFiles()
+    folders = {file.rsplit("/", 1)[0] for file in files}
     if not folders:
         return docs
     if len(folders) > 1:
         raise ValueError(f"the table is spread over several folders: {sorted(folders)[:3]}")
-    groups = deduplicate(docs.sparkSession, folders.pop())
+    # A table that is a single file may lie beside other tables.
+    groups = deduplicate(docs.sparkSession, files[0] if len(files) == 1 else folders.pop())
     dropped = groups.where("NOT kept").select("place.file", "place.row")
     return docs.join(dropped, (docs["_metadata.file_path"] == dropped["file"])
                      & (docs["_metadata.row_index"] == dropped["row"]), "left_anti")

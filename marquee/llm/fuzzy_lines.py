@@ -145,10 +145,11 @@ def without_repeated_lines(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """``docs`` with the text of each document reduced to the lines that ``groups`` keeps."""
     dropped = (groups.where("NOT kept").groupBy(F.col("doc_id").alias("dropped_from"))
                      .agg(F.collect_set(F.col("line").cast("int")).alias("dropped_lines")))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, n: ~F.array_contains("dropped_lines", n)), "\n")
-    return (docs.join(dropped, F.col("doc_id") == F.col("dropped_from"), "left")
-                .withColumn("text", F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept))
-                .select(*docs.columns))
+    lines = dropped["dropped_lines"]
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda _, n: ~F.array_contains(lines, n)), "\n")
+    text = F.when(lines.isNull(), docs["text"]).otherwise(kept).alias("text")
+    return (docs.join(dropped, docs["doc_id"] == dropped["dropped_from"], "left")
+                .select(*[text if name == "text" else docs[name] for name in docs.columns]))
 
 
 def fuzzy_lines_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import corpus_table, vocabulary
 from marquee.session import discard, fresh_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -71,7 +70,7 @@ def commit_batch(store: str, batch_id: str, changes: DataFrame) -> bool:
     """Add a batch of changes to the rollup at ``store``; False if it was committed before.
 
     The deltas are written aside and renamed to the batch's name, which file systems do in
-    one step.  If two writers race, the second rename fails and its copy is discarded.
+    one step; object stores do not, so ``store`` must be on a file system.  If two writers race, the second rename fails and its copy is discarded.
     """
     spark = changes.sparkSession
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -98,12 +97,3 @@ def rollup_totals(spark: SparkSession, store: str) -> DataFrame:
     return (deltas.groupBy(*DIMENSIONS)
                   .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
                   .where("documents <> 0 OR tokens <> 0"))
-
-
-def token_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Token totals after loading the whole document table as one batch of inserts."""
-    store = fresh_folder(spark, "token-rollup")
-    counted = count_tokens(corpus_table(spark, root, "documents"), vocabulary(RANKS_FILE))
-    inserts = counted.withColumns({"kind": F.lit("insert"), "old_n_tokens": F.lit(0)})
-    commit_batch(store, "initial", inserts)
-    return rollup_totals(spark, store)

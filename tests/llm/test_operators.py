@@ -63,6 +63,14 @@ def test_one_of_repeated_rows_stays(spark, tmp_path):
     assert exact_dedup.without_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs")).count() == 1
 
 
+def test_a_table_in_a_single_file_beside_others(spark, tmp_path):
+    corpus(spark, ["same", "same", "other"]).coalesce(1).write.parquet(f"{tmp_path}/docs")
+    spark.range(3).coalesce(1).write.mode("append").parquet(f"{tmp_path}/docs")
+    files = glob(f"{tmp_path}/docs/*.parquet")
+    docs = next(table for table in map(spark.read.parquet, files) if "text" in table.columns)
+    assert sorted(r.doc_id for r in exact_dedup.without_exact_duplicates(docs).collect()) == [1, 2]
+
+
 def test_a_later_delivery_of_old_files_counts(spark, tmp_path):
     table, state = f"{tmp_path}/docs", f"{tmp_path}/state"
     docs = corpus(spark, ["same", "other", "same", "new"])
@@ -110,12 +118,27 @@ def test_similar_documents_match_brute_force(spark):
 
 def test_similar_lines_keep_the_first(spark):
     line = "a line of made-up text that is long enough to be compared by its characters, with many words"
-    docs = corpus(spark, [f"{line}\nother\n", f"short\n{line}!\n\nother", None])
+    docs = corpus(spark, [f"{line}\nother\n", f"short\n{line}!\n\nother", None]).withColumnRenamed("copies", "dropped_lines")
     groups = fuzzy_lines.fuzzy_line_groups(docs)
     left = fuzzy_lines.without_repeated_lines(docs, groups).orderBy("doc_id").collect()
     assert [r.text for r in left] == [f"{line}\nother\n", "short\n", None]
 
 
+def test_similar_lines_are_found_by_their_bands():
+    # Lines with a few words changed; nearly all that are similar enough must share a band.
+    draw = random.Random(5)
+    lines = []
+    for _ in range(1500):
+        words = ["".join(draw.choice("abcdefghij") for _ in range(draw.randrange(3, 9))) for _ in range(draw.randrange(15, 40))]
+        changed = [word if draw.random() > 0.02 else "changed" for word in words]
+        lines += [" ".join(words), " ".join(changed)]
+    sets = [{line[n:n + 8] for n in range(len(line) - 7)} for line in lines]
+    keys = fuzzy_lines._sketch(lines)[3]
+    similar = [n for n in range(0, len(lines), 2) if len(sets[n] & sets[n + 1]) >= 0.8 * len(sets[n] | sets[n + 1])]
+    shared = [bool(set(keys[n]) & set(keys[n + 1])) for n in similar]
+    assert len(similar) > 500 and np.mean(shared) > 0.99
+
+
 def test_chat_events_fold_and_read_back(spark):
     said = r"\### user: </turn> \\ #"
     events = [(1, 0, 0, "message", "user", "Hi"), (1, 1, 1, "message", "assistant", "dr"), (1, 1, 2, "delta", "assistant", "aft"),
