@@ -127,7 +127,7 @@ def test_runtime_text_sorts_as_number(spark):
     titles = titles_df(spark, [{"tconst": t(i + 1), "runtimeMinutes": v} for i, v in enumerate(values)])
     ratings = ratings_df(spark, [(t(i + 1), 9.5, 10) for i in range(len(values))])
     got = [r.runtimeMinutes for r in R.longest_acclaimed_titles(titles, ratings).collect()]
-    assert got == ["100", "10", "9", " 7 ", "1.9", "5.", "8\n"]
+    assert got == ["100", "10", "9", "8\n", " 7 ", "5.", "1.9"]
 
 
 def test_runtime_groups_are_raw_strings(spark):
