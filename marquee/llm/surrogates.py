@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
+import os
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -22,13 +25,16 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import corpus_table
 from marquee.session import materialize
 
-# Titles that announce a name, by the gender they tell.
+# Where jobs that are given no key look for one.
+KEY_VARIABLE = "SURROGATE_KEY"
+# Titles that announce a name, by the gender they tell, and Chinese ones, which follow it.
 TITLES = {
-    "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"],
-    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"],
+    "male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"],
+    "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"],
     "any": ["Dr", "Prof"],
 }
-# Given names and the parts that made-up family names consist of, by script.
+TITLES_BEHIND = {"先生": "male", "女士": "female", "小姐": "female", "教授": "any", "博士": "any", "医生": "any"}
+# Given names from which surrogates are drawn, by script.
 GIVEN_NAMES = {
     ("latin", "male"): ["Adam", "Daniel", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Paul", "Simon"],
     ("latin", "female"): ["Alice", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Nora", "Sofia", "Vera"],
@@ -36,13 +42,43 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): ["Андрей", "Иван", "Максим", "Павел", "Сергей"],
     ("cyrillic", "female"): ["Анна", "Вера", "Ирина", "Мария", "Ольга"],
     ("cyrillic", "any"): ["Саша", "Женя"],
+    ("greek", "male"): ["Αλέξανδρος", "Γιώργος", "Δημήτρης", "Κώστας", "Νίκος"],
+    ("greek", "female"): ["Άννα", "Ελένη", "Κατερίνα", "Μαρία", "Σοφία"],
+    ("greek", "any"): ["Αλέξης", "Φώτης"],
 }
+# Further given names that tell a person where no title does; none is an everyday word.
+COMMON_NAMES = {
+    "male": """
+        Ahmed Ali Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher David Diego Dieter Donald Edward
+        Enrique Eric Fernando François Friedrich Gary George Giovanni Günter Hans Heinrich Henry Ivan Jacques James
+        Jason Javier Jean Jeffrey Johann John Jorge Joseph José Joshua Juan Jürgen Kenneth Kevin Klaus Louis Luis
+        Manuel Matthew Michael Michel Miguel Mohammed Nicholas Nicolas Omar Pablo Patrick Pedro Peter Philippe Pierre
+        Richard Robert Ronald Ryan Samuel Scott Stefan Stephen Steven Thomas Timothy Wilhelm William Wolfgang
+        Александр Алексей Владимир Дмитрий Михаил Николай Γιάννης Παναγιώτης""".split(),
+    "female": """
+        Amanda Amy Angela Anna Barbara Betty Brigitte Carmen Carol Catherine Christine Claudia Cynthia Deborah Donna
+        Dorothy Elisabeth Elizabeth Emily Fatima Françoise Gabriele Helen Ingrid Isabel Jennifer Jessica Karen Kimberly
+        Linda Lisa Lucía Margaret Marie María Mary Melissa Michelle Monique Nancy Nathalie Nicole Pamela Patricia
+        Petra Rachel Rebecca Renate Ruth Sandra Sarah Sharon Stephanie Susan Sylvie Ursula Véronique
+        Екатерина Елена Наталья Татьяна Βασιλική Γεωργία""".split(),
+}
+# What made-up family names consist of, by script; the Chinese ones are whole names.
 FAMILY_PARTS = {
     "latin": ["bar", "dal", "fen", "gor", "hal", "kel", "lin", "mar", "nor", "pel", "ros", "sel", "tor", "ven", "wil"],
     "cyrillic": ["бар", "вол", "гор", "дал", "зим", "кор", "лес", "мар", "нов", "пол", "рос", "сел", "тур"],
+    "greek": ["βαρ", "γαλ", "δημ", "θεο", "καρ", "λαμ", "μαν", "νικ", "παπ", "ραλ", "σταμ", "φιλ"],
+    "han": list("王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高郑梁谢宋唐许韩冯邓曹彭曾肖田董潘袁蔡蒋余于杜叶程魏苏吕丁任卢姚沈钟姜崔谭陆范汪廖"),
+}
+# Characters of made-up Chinese given names.
+HAN_GIVEN = {
+    "male": "伟强磊军勇杰涛明超刚平辉鹏华飞斌波宇浩凯健俊帆龙",
+    "female": "芳娜敏静丽艳娟霞秀燕玲桂丹萍红玉兰洁梅琳雪慧莹婷",
+    "any": "文安晨春佳乐宁清瑞思天新欣一雨元云泽子嘉",
 }
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
-_NAME = r"[^\W\d_a-zа-яß-öø-ÿ][^\W\d_]+(?:-[^\W\d_]+)?"
+_KNOWN = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names if gender != "any"} | {
+    name: gender for gender, names in COMMON_NAMES.items() for name in names}
+_NAME = r"(?:[DLO]['’])?[^\W\d_a-zа-яß-öø-ÿά-ώ][^\W\d_]+(?:-[^\W\d_]+)?"
 # Length of account numbers (IBAN) by country.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -59,11 +95,22 @@ _GAP = r"[ \xa0./()-]{0,3}"
 _INTERNATIONAL = (rf"\+(?:[17](?:{_GAP}\d){{10}}|3[34](?:{_GAP}\(0\))?(?:{_GAP}\d){{9}})(?!\d)"
                   r"|\+[2-689]\d{1,2}[ .-]?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?![ .-]?\d)"
                   rf"|\+[2-689]\d(?:{_GAP}\d){{6,13}}(?!\d)")
+# US social security numbers; these areas, groups and serial numbers are never given out.
+_SOCIAL, _SOCIAL_SPACED, _SOCIAL_DASHED = (
+    rf"(?!000|666|9)\d{{3}}{gap}(?!00)\d\d{gap}(?!0000)\d{{4}}" for gap in ("", " ", "-"))
+# First digits and lengths of payment cards.
+_CARD = re.compile(r"4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]|2[2-7])\d{14}|3[47]\d{13}|3(?:0[0-5]|[689]\d)\d{11}"
+                   r"|35\d{14,17}|(?:5[06-8]|6\d)\d{11,17}")
 _PATTERNS = [
     ("email", re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@[\w-]+(?:\.[\w-]+)+")),
     ("secret", re.compile(r"\bAKIA[0-9A-Z]{16}\b|\b(?=[0-9a-f]*[0-9])(?=[0-9a-f]*[a-f])[0-9a-f]{32,}\b")),
     ("secret", re.compile(r"\b(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"',;]{6,})")),
     ("address", re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)")),
+    ("address6", re.compile(r"(?<![\w:.])(?=[\da-fA-F:]*\d)(?:[\da-fA-F]{1,4}:|:(?=:))[\da-fA-F:]*:"
+                            r"[\da-fA-F]{0,4}(?![\w:])")),
+    ("social", re.compile(rf"(?<![\w.-])(?:{_SOCIAL_SPACED}|{_SOCIAL_DASHED})(?![\w-])")),
+    ("social", re.compile(r"\b(?i:ssn|social security (?:number|no\.?))(?: is)?[\s:#=]{1,3}"
+                          rf"({_SOCIAL})(?!\w)")),
     ("iban", re.compile(rf"\b(?=[A-Z][A-Z]\d\d)(?:{_IBAN})\b")),
     ("phone", re.compile(rf"(?<![\w+])(?:{_INTERNATIONAL})")),
     ("card", re.compile(r"(?<![\d-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){2}[ -]\d{1,4}(?:[ -]\d{1,3})?)(?![\d-])")),
@@ -73,6 +120,13 @@ _PATTERNS = [
 ]
 _TITLE = rf"(?:{'|'.join(_GENDER)})\b\.?"
 _TITLED = re.compile(rf"\b({_TITLE}(?: {_TITLE})*) ({_NAME})(?: ({_NAME}))?")
+_TWO_NAMES = re.compile(rf"\b({_NAME})(?=(?: [^\W\d_]\.)* ({_NAME}))")
+# One of the family names is also the second half of "thanks".
+_HAN_TITLED = re.compile(rf"(?<![感多致])([{''.join(FAMILY_PARTS['han'])}])([一-鿿]{{0,2}}?)({'|'.join(TITLES_BEHIND)})")
+# What follows a given name in the names of places and institutions.
+_PLACE_WORDS = frozenset("""
+    Airport Avenue Bay Beach Bridge Church City College County Cross Day Foundation Hall Hospital House Island Lake
+    Museum Park Place Prize River Road School Square Station Street Theatre Tower University Valley""".split())
 # Words that begin sentences.  Where one is also a name, only a title tells the two apart.
 _SENTENCE_WORDS = frozenset("""
     A An And Are As At But By Can Do For From Had Has He Her His How If In Is It Its My No Not Of On Or Our She So
@@ -86,65 +140,117 @@ _MAY_HOLD = re.compile(r"[\d@=:]|AKIA")
 
 
 def _script(word: str) -> str:
-    return "cyrillic" if any("Ѐ" <= letter <= "ӿ" for letter in word) else "latin"
+    for script, first, last in (("cyrillic", "Ѐ", "ӿ"), ("greek", "Ͱ", "Ͽ"), ("han", "一", "鿿")):
+        if any(first <= letter <= last for letter in word):
+            return script
+    return "other" if any(letter > "ɏ" and letter.isalpha() for letter in word) else "latin"
 
 
-def _find_names(text: str) -> list[tuple[int, int, str, str]]:
-    """Names after a title and all other mentions of them, as ``find_entities`` gives them."""
+def _people(text: str) -> list[tuple[tuple[int, int] | None, tuple[int, int], str]]:
+    """Places of the given and family names that a title or a common given name tells, with the gender."""
     people = []
     for match in _TITLED.finditer(text):
         genders = [_GENDER[title.rstrip(".")] for title in match.group(1).split(" ")]
-        people.append((match, next((gender for gender in genders if gender != "any"), "any")))
+        gender = next((gender for gender in genders if gender != "any"), "any")
+        start, end = match.span(2)
+        if match.group(3):
+            people.append(((start, end), match.span(3), gender))
+        elif _script(match.group(2)) == "han" and end - start < 4:
+            people.append(((start + 1, end), (start, start + 1), gender))
+        else:
+            people.append((None, (start, end), gender))
+    for match in _TWO_NAMES.finditer(text):
+        gender = _KNOWN.get(match.group(1).split("-")[0].title())
+        if gender and match.group(2).title() not in _SENTENCE_WORDS | _PLACE_WORDS:
+            people.append((match.span(1), match.span(2), gender))
+    if not text.isascii():
+        for match in _HAN_TITLED.finditer(text):
+            people.append((match.span(2) if match.group(2) else None, match.span(1), TITLES_BEHIND[match.group(3)]))
+    return sorted(people, key=lambda person: person[1])
+
+
+def _find_names(text: str) -> list[tuple[int, int, str, str]]:
+    """Names of people and all other mentions of them, as ``find_entities`` gives them."""
+    people = _people(text)
     if not people:
         return []
     # "Dr" tells no gender, but another title of the same given name may.
-    told = {match.group(2).title(): gender for match, gender in people if match.group(3) and gender != "any"}
-    titled = {}
-    for match, gender in people:
-        given, family = (2, 3) if match.group(3) else (None, 2)
+    told = {text[slice(*given)].title(): gender for given, _, gender in people if given and gender != "any"}
+    named, chinese = {}, {}
+    for given, family, gender in people:
+        value = text[slice(*family)].title()
+        entities = [(family, f"family {_script(value)}", value)]
         if given:
-            value = match.group(given).title()
+            value = text[slice(*given)].title()
             gender = told.get(value, gender) if gender == "any" else gender
-            titled[match.span(given)] = (f"given {_script(value)} {gender}", value)
-        value = match.group(family).title()
-        titled[match.span(family)] = (f"family {_script(value)}", value)
-
-    # A name alone means whom a title named last, or first if none did before.
-    kinds = {value: kind for kind, value in reversed(titled.values())}
-    words = "|".join(map(re.escape, sorted(kinds.keys() - _SENTENCE_WORDS, key=len, reverse=True)))
+            entities.insert(0, (given, f"given {_script(value)} {gender}", value))
+        for place, kind, value in entities:
+            named.setdefault(place, (kind, value))
+        if given and given[0] == family[1]:
+            chinese[text[family[0]:given[1]]] = entities
+    # Chinese has no spaces, so a whole name counts wherever it stands.
+    for name, ((_, *given), (_, *family)) in chinese.items():
+        for match in re.finditer(name, text):
+            named.setdefault((match.start(), match.start() + 1), tuple(family))
+            named.setdefault((match.start() + 1, match.end()), tuple(given))
+
+    # A name alone means whom the text named in full or by title last, or first if nobody before.
+    kinds = {value: kind for kind, value in reversed(named.values())}
+    single = [value for value in kinds if value not in _SENTENCE_WORDS and _script(value) != "han"]
+    words = "|".join(map(re.escape, sorted(single, key=len, reverse=True)))
     alone = [match.span() for match in re.finditer(rf"\b(?:{words})\b", text, re.IGNORECASE)
-             if match.group()[0].isupper() and match.group().title() in kinds] if words else []
-    ends, found = {end for _, end in titled}, []
-    for start, end in sorted({*titled, *(place for place in alone if place[1] not in ends)}):
-        kind, value = titled.get((start, end)) or (None, text[start:end].title())
+             if not match.group()[0].islower() and match.group().title() in kinds] if words else []
+    found, last = [], 0
+    for start, end in sorted({*named, *alone}, key=lambda place: (place[0], place not in named)):
+        if start < last:
+            continue
+        kind, value = named.get((start, end)) or (None, text[start:end].title())
         if kind:
             kinds[value] = kind
         found.append((start, end, kinds[value], value))
+        last = end
     return found
 
 
+def _canonical(kind: str, mention: str) -> str | None:
+    """The same value for every way of writing an entity; None if it only looks like one."""
+    if kind == "email":
+        return mention.lower()
+    if kind == "phone":
+        return re.sub(rf"^(?:{_COUNTRY_CODE})?0?", "", re.sub(r"[^\d+]", "", mention))
+    if kind == "address6":
+        try:
+            address = ipaddress.IPv6Address(mention)
+        except ValueError:
+            return None
+        return None if address.is_loopback or address.is_unspecified else str(address)
+    if kind in ("card", "iban", "social"):
+        mention = re.sub(r"[\W_]", "", mention)
+        return None if kind == "card" and not (_CARD.fullmatch(mention) and _checked(mention)) else mention
+    return mention
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and canonical value of each entity, in order and without overlaps.
 
     Numbers are canonical without their separators, phone numbers also without country code
-    and leading zero, and e-mail addresses in lower case, so
-    one entity is recognised in every way of writing it.  Names are found after a title;
-    with two names the last is the family name, as is one that stands alone.  Wherever else
-    the text has these names as words of their own, they are the same entities.
+    and leading zero, and e-mail addresses in lower case, so one entity is recognised in
+    every way of writing it.  Long numbers are cards only if an issuer's first digits and the
+    check digit are right.  Names are found beside a title, and where a common given name
+    precedes another name; of two names the last is the family name, as is one after a title
+    alone.  Wherever else the text has these names as words of their own, they are the same entities.
     """
     found, taken = [], bytearray(len(text))
     if _MAY_HOLD.search(text):
         for kind, pattern in _PATTERNS:
             for match in pattern.finditer(text):
-                place, value = match.span(pattern.groups), match.group(pattern.groups)
+                place = match.span(pattern.groups)
                 if any(taken[slice(*place)]):
                     continue
-                if kind == "phone":
-                    value = re.sub(rf"^(?:{_COUNTRY_CODE})?0?", "", re.sub(r"[^\d+]", "", value))
-                elif kind in ("card", "iban"):
-                    value = re.sub(r"[\W_]", "", value)
+                # Also what is no entity: parts of an order number are no phone number.
                 taken[slice(*place)] = b"\1" * (place[1] - place[0])
-                found.append((*place, kind, value.lower() if kind == "email" else value))
+                if (value := _canonical(kind, text[slice(*place)])) is not None:
+                    found.append((*place, kind, value))
     return sorted(found + [name for name in _find_names(text) if not any(taken[name[0]:name[1]])])
 
 
@@ -172,18 +278,29 @@ def _iban_rest(value: str) -> int:
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The made-up value that stands for an entity; later attempts give other values."""
     draw = _stream(key, kind, value, attempt)
-    if kind.startswith("given"):
-        _, script, gender = kind.split(" ")
+    if kind.startswith(("given", "family")):
+        script, gender = (*kind.split(" "), "any")[1:3]
+        parts = FAMILY_PARTS.get(script)
+        if script == "other":
+            # Letters of the same part of the alphabet, in any script.
+            near = [[chr(n) for n in range(ord(c) & ~31, (ord(c) | 31) + 1) if chr(n).isalpha()] or [c] for c in value]
+            return "".join(letters[next(draw) % len(letters)] for letters in near + near[-1:] * attempt)
+        if script == "han":
+            letters = HAN_GIVEN[gender] if kind.startswith("given") else parts
+            return "".join(letters[next(draw) % len(letters)] for _ in range(len(value) + attempt))
+        if kind.startswith("family"):
+            return "".join(parts[next(draw) % len(parts)] for _ in range(4 + attempt)).capitalize()
         names = GIVEN_NAMES[script, gender]
         first = names[next(draw) % len(names)]
         # There are more people than names, so a name is told apart by a second one.
-        parts = FAMILY_PARTS[script]
         return f"{first}-{''.join(parts[next(draw) % len(parts)] for _ in range(2 + attempt)).capitalize()}"
-    if kind.startswith("family"):
-        parts = FAMILY_PARTS[kind.split(" ")[1]]
-        return "".join(parts[next(draw) % len(parts)] for _ in range(4 + attempt)).capitalize()
     if kind == "address":
         return ".".join(str(next(draw) % 254 + 1) for _ in range(4))
+    if kind == "address6":
+        # The range that is reserved for examples.
+        return "2001:db8:" + ":".join(f"{next(draw) % 65535 + 1:x}" for _ in range(6))
+    if kind == "social":
+        return f"{next(draw) % 665 + 1:03}{next(draw) % 99 + 1:02}{next(draw) % 9999 + 1:04}"
 
     if kind == "secret" and (attempt or not any(map(str.isalnum, value))):
         # In its own format a value may have no other form, or too few; longer ones never run out.
@@ -203,9 +320,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         name = "".join(map(alike, value.split("@")[0]))
         return f"{name}@mail{next(draw) % 10 ** (6 + attempt)}.example.org"
-    kept = 4 if value.startswith("AKIA") else {"secret": 0, "iban": 2}.get(kind, 1)
+    kept = 4 if value.startswith("AKIA") else {"secret": 0, "iban": 2, "card": 4}.get(kind, 1)
     made = value[:kept] + "".join(map(alike, value[kept:]))
-    if kind == "card" and _checked(value):
+    if kind == "card":
         made = next(made[:-1] + digit for digit in "0123456789" if _checked(made[:-1] + digit))
     if kind == "iban" and _iban_rest(value) == 1:
         made = f"{made[:2]}{98 - _iban_rest(made[:2] + '00' + made[4:]):02}{made[4:]}"
@@ -214,7 +331,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 def write_like(mention: str, kind: str, made: str) -> str:
     """A surrogate in the format in which the text wrote the entity."""
-    if kind in ("card", "phone", "iban"):
+    if kind in ("card", "phone", "iban", "social"):
         # Digits before the canonical ones, such as a country code, stay.
         places = [n for n, letter in enumerate(mention) if letter.isalnum()][-len(made):]
         letters = list(mention)
@@ -272,9 +389,11 @@ def redrawn_entities(entities: DataFrame, key: bytes) -> DataFrame:
 def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     """Documents with surrogates for personal data: doc_id, text and n_replaced.
 
-    Found are e-mail addresses, phone, card and account numbers, IPv4 addresses, access
-    keys and tokens, and names that follow a title somewhere in the document.  Texts without any stay as they are,
-    null texts stay null, and repeated rows are treated alike.  Other columns are ignored.
+    Found are e-mail addresses, phone, card, account and US social security numbers, IPv4 and
+    IPv6 addresses, access keys and tokens, and names that a title or a common given name
+    tells somewhere in the document.  Texts without any stay as they are, null texts stay
+    null, and repeated rows are treated alike.  Other columns are ignored.  Whoever has the
+    key can recompute the surrogate of a guessed value, so it must stay secret.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     mentions, _ = materialize(_entities(docs), "entities")
@@ -301,6 +420,14 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.join(attempts, "doc_id", "left").mapInArrow(rewrite, "doc_id bigint, text string, n_replaced int")
 
 
-def surrogate_texts_job(spark: SparkSession, root: str, key: bytes = b"change this key for every release") -> DataFrame:
+def secret_key() -> bytes:
+    """The key in the environment variable SURROGATE_KEY, or else a new random one.
+
+    Results agree from run to run only with a key that is set.
+    """
+    return os.environb.get(KEY_VARIABLE.encode()) or secrets.token_bytes(32)
+
+
+def surrogate_texts_job(spark: SparkSession, root: str) -> DataFrame:
     """The document table with surrogates for all personal data found."""
-    return replace_entities(corpus_table(spark, root, "documents"), key)
+    return replace_entities(corpus_table(spark, root, "documents"), secret_key())

@@ -175,13 +175,15 @@ def test_names_are_replaced_without_their_title_too(spark):
 
 
 @pytest.mark.parametrize("kind, value, mentions", [
-    # Phone numbers are made up, account numbers are the published examples of their format.
+    # Phone and social security numbers are made up, account and card numbers are the published examples of their format.
     ("phone", "2375550959", ["+12375550959", "+1 (237) 555-0959", "+1 237.555.0959", "(237) 555-0959", "237-555-0959"]),
     ("phone", "612345678", ["+33 6 12 34 56 78", "+33612345678", "+33 (0)6 12 34 56 78", "06 12 34 56 78", "0612345678"]),
     ("phone", "15112345678", ["+4915112345678", "+49 151 12345678", "+49 1511 234 5678", "0151 1234 5678", "015112345678"]),
     ("iban", "DE89370400440532013000", ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]),
     ("iban", "ES9121000418450200051332", ["ES9121000418450200051332", "ES91 2100 0418 4502 0005 1332"]),
     ("iban", "GB29NWBK60161331926819", ["GB29NWBK60161331926819", "GB29 NWBK 6016 1331 9268 19"]),
+    ("card", "4111111111111111", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]),
+    ("social", "123456789", ["123-45-6789", "123 45 6789"]),
 ])
 def test_numbers_are_one_entity_in_every_format(kind, value, mentions):
     made = surrogates.surrogate(b"k", kind, value)
@@ -193,6 +195,46 @@ def test_numbers_are_one_entity_in_every_format(kind, value, mentions):
         assert surrogates.find_entities(text.replace(mention, written))[0][2:] == (kind, made)
 
 
+def test_numbers_that_only_look_like_personal_data_stay():
+    # An order number without a check digit, never issued social security numbers, times, scopes and the own machine.
+    text = "Order 1234567890123456 or 1234 5678 9012 3456, 000-12-3456, 666-12-3456, at 12:30:45, std::a1, ::1"
+    assert surrogates.find_entities(text) == []
+
+
+def test_addresses_are_one_entity_however_they_are_shortened():
+    found = surrogates.find_entities("from 2001:db8::1, or 2001:0DB8:0:0:0:0:0:1.")
+    assert [entity[2:] for entity in found] == [("address6", "2001:db8::1")] * 2
+    made = surrogates.surrogate(b"k", *found[0][2:])
+    assert surrogates.find_entities(f"from {made}.")[0][2:] == ("address6", made)
+
+
+@pytest.mark.parametrize("text, names", [
+    # People are made up.
+    ("John Smith called. Smith and Mary O'Brien agree; JOHN F. SMITH too.", "John Smith O'Brien Mary"),
+    ("Mr 王伟 came. 感谢王伟先生,王先生好。", "王 伟"),
+    ("Η Κυρία Ελένη Παπαδοπούλου ήρθε.", "Ελένη Παπαδοπούλου"),
+    ("Господин Иван Петров пришёл. Петров ушёл.", "Иван Петров"),
+    ("Mr 김민수 left.", "김민수"),
+])
+def test_names_keep_their_script(text, names):
+    found = surrogates.find_entities(text)
+    assert {value.lower() for *_, value in found} == set(names.lower().split())
+    for _, _, kind, value in found:
+        made = surrogates.surrogate(b"k", kind, value)
+        assert made != value and surrogates._script(made) == surrogates._script(value)
+
+
+def test_places_named_after_people_stay():
+    assert surrogates.find_entities("Elizabeth Bridge and Thomas Street. Maria And Paul. Richard is here.") == []
+
+
+def test_the_key_comes_from_the_environment_or_is_new(monkeypatch):
+    monkeypatch.setenv(surrogates.KEY_VARIABLE, "made up")
+    assert surrogates.secret_key() == b"made up"
+    monkeypatch.delenv(surrogates.KEY_VARIABLE)
+    assert surrogates.secret_key() != surrogates.secret_key()
+
+
 def test_secrets_without_anything_to_vary_are_replaced(spark):
     # Passwords are made up: masks, a script without capitals, and one digit whose other forms are all taken.
     values = ["********", "......", "密码密码密码", "секрет", *(f"*****{n}" for n in range(10))]
