@@ -9,8 +9,9 @@ own, and the sums are added in a tree.
 
 Linked vectors lie near each other, so their leading coordinates fall in the same or in
 neighbouring cells of a grid as wide as the greatest distance of linked vectors; other
-tiles are never brought together.  Comparing everything within reach still takes time that
-grows with the square of the vectors in reach.
+tiles are never brought together.  Of equal vectors only one is compared, together with the
+number of its copies.  Comparing everything within reach still takes time that grows with the
+square of the different vectors in reach.
 """
 
 from __future__ import annotations
@@ -115,23 +116,16 @@ def close_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold
 
 
 def _place(axes: np.ndarray, cell: float):
-    """Grid cell of each vector; vectors without a direction get none and drop out."""
+    """Grid cell of each vector."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, vectors = [], []
-            for vec_id, components in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if vec_id is None or not components or None in components:
-                    continue
-                vector = np.array(components, dtype=np.float64)
-                if np.isfinite(vector).all() and vector.any():
-                    ids.append(vec_id)
-                    vectors.append(vector)
-            if not ids:
+            if not batch.num_rows:
                 continue
+            vectors = [np.array(v, dtype=np.float64) + 0.0 for v in batch.column(1).to_pylist()]
             lead = _rotate(_unit_rows(vectors), axes)[:, :GRID_DIMENSIONS]
             lead = np.pad(lead, ((0, 0), (0, GRID_DIMENSIONS - lead.shape[1])))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([v.tobytes() for v in vectors], pa.binary()),
+                [batch.column(0), pa.array([v.tobytes() for v in vectors], pa.binary()),
                  pa.array(list(np.floor(lead / cell).astype(np.int32)), pa.list_(pa.int32()))],
                 names=["vec_id", "vector", "cell"])
 
@@ -139,24 +133,30 @@ def _place(axes: np.ndarray, cell: float):
 
 
 def _compare(axes: np.ndarray, threshold: float):
-    """For each pair of tiles: the linked vectors, their numbers of links, and a linked root."""
-    def unpack(members) -> tuple[np.ndarray, np.ndarray]:
-        return (np.array([m["vec_id"] for m in members]),
+    """For each pair of tiles: the linked vectors, their numbers of links, and a linked root.
+
+    A link counts once for each copy of the vector at its other end.
+    """
+    def unpack(members) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return (np.array([m["vec_id"] for m in members]), np.array([m["copies"] for m in members]),
                 _unit_rows([np.frombuffer(m["vector"], dtype=np.float64) for m in members]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(batch.num_rows):
                 same = batch.column(0)[n].as_py()
-                ids, left = unpack(batch.column(1)[n].as_py())
-                others, right = (ids, left) if same else unpack(batch.column(2)[n].as_py())
+                ids, copies, left = unpack(batch.column(1)[n].as_py())
+                others, other_copies, right = (ids, copies, left) if same else unpack(batch.column(2)[n].as_py())
                 width = max(left.shape[1], right.shape[1])
                 left, right = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (left, right))
                 counted, roots = [], (np.empty(0, np.int64), np.empty(0, np.int64))
                 for a, b in close_pairs(left, right, axes, threshold, same):
+                    known = ids[a] != others[b]
+                    a, b = a[known], b[known]
+                    weights = np.concatenate([other_copies[b], copies[a]])
                     a, b = ids[a], others[b]
-                    a, b = a[a != b], b[a != b]
-                    counted.append(np.unique(np.concatenate([a, b]), return_counts=True))
+                    linked, where = np.unique(np.concatenate([a, b]), return_inverse=True)
+                    counted.append((linked, np.bincount(where, weights=weights, minlength=len(linked))))
                     roots = forest(np.concatenate([roots[0], a]), np.concatenate([roots[1], b]))
                 if not counted:
                     continue
@@ -178,21 +178,30 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, key
     ``threshold`` (above 0), ``component_id`` is the least key that links lead to, and the
     vector of that key is kept.  Vectors that are null, empty or zero, or hold null or
     non-finite components, link with nothing and are kept.  Vectors of different lengths
-    are compared as if the shorter one ended in zeros.  Rows that repeat a key do not link
-    with each other.  Other columns are ignored; an empty table gives no rows.
+    are compared as if the shorter one ended in zeros.  Every row is returned; rows that
+    repeat a key do not link with each other.  Other columns are ignored; an empty table
+    gives no rows.
     """
     vectors = vectors.select(F.col(key).cast("bigint").alias("vec_id"), F.col(column).alias("vector"))
     sound = ("vec_id IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) "
              "AND abs(x) < double('Infinity')) AND exists(vector, x -> x <> 0)")
-    axes = principal_axes(vectors.where(sound), "vector")
+    usable = F.coalesce(F.expr(sound), F.lit(False))
+    axes = principal_axes(vectors.where(usable), "vector")
     # The distance of unit vectors with this cosine, with room for rounding.
     reach = math.sqrt(2 - 2 * threshold) + 1e-6
     placed, _ = materialize(
-        vectors.mapInArrow(_place(axes, reach), "vec_id bigint, vector binary, cell array<int>"), "placed-vectors")
-    tiles_of = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / TILE_VECTORS).alias("tiles"))
+        vectors.where(usable).mapInArrow(_place(axes, reach), "vec_id bigint, vector binary, cell array<int>")
+               .withColumn("digest", F.sha2("vector", 256)), "placed-vectors")
+    # One vector stands for all that equal it.
+    classes, _ = materialize(
+        placed.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies"),
+                                     F.min("cell").alias("cell")), "equal-vectors")
+    different = (placed.select("digest", "vec_id", "vector").join(classes, ["digest", "vec_id"])
+                       .dropDuplicates(["digest", "vec_id"]))
+    tiles_of = classes.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / TILE_VECTORS).alias("tiles"))
     tiles, _ = materialize(
-        placed.join(tiles_of, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "tiles"))
-              .groupBy("cell", "part").agg(F.collect_list(F.struct("vec_id", "vector")).alias("members")),
+        different.join(tiles_of, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), "tiles"))
+                 .groupBy("cell", "part").agg(F.collect_list(F.struct("vec_id", "copies", "vector")).alias("members")),
         "vector-tiles")
     places = tiles.select("cell", "part")
     around = F.array(*[F.array(*[F.element_at("cell", d + 1) + step for d, step in enumerate(steps)])
@@ -211,11 +220,14 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, key
                                "vector-links")
     components = connected_components(found.select("vec_id", "root"))
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    return (vectors.select("vec_id").join(counts, "vec_id", "left")
-                   .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-                   .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                           F.coalesce("component", "vec_id").alias("component_id"))
-                   .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+    linked = (classes.join(counts, "vec_id", "left")
+                     .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+                     .select("digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                             F.coalesce("component", "vec_id").alias("component_id")))
+    alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
+                                          F.col("vec_id").alias("component_id"))
+    return (placed.select("vec_id", "digest").join(linked, "digest").drop("digest").unionByName(alone)
+                  .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_duplicate_embeddings_job(spark: SparkSession, root: str) -> DataFrame:

@@ -317,6 +317,20 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {n: (count[n], c) for n, c in grouped(links, 155).items()}
 
 
+def test_equal_vectors_link_with_each_other(spark, monkeypatch):
+    # A third of all rows is one vector; another lies near it, the rest are far from everything.
+    near = [0.99, 0.1, 0.0, 0.0]
+    rows = [(n, [1.0, 0.0, 0.0, 0.0] if n % 3 == 0 else near if n == 1 else [-float(n), float(n * n), 1.0, n % 7 * 900.0])
+            for n in range(600)]
+    monkeypatch.setattr(embedding_dedup, "TILE_VECTORS", 64)
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table).collect()}
+    unit = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert [got[n].n_links for n in range(600)] == expected.tolist()
+    assert got[0].n_links == 200 and got[1].component_id == got[597].component_id == 0
+
+
 def test_axes_are_fitted_on_all_vectors(spark):
     vectors = np.random.default_rng(0).normal(size=(6000, 3)) * [3, 2, 1]
     table = spark.createDataFrame([(v,) for v in vectors.tolist()], "embedding array<double>")
