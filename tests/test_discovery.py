@@ -15,7 +15,7 @@ import pytest
 
 from marquee import schemas
 from marquee.operators.itemsets import closed_groups
-from marquee.plans import episodes, levels, search, teams, typos
+from marquee.plans import episodes, levels, next_genres, search, teams, typos
 from marquee.streaming import feed_stream
 from tests.fixtures import crew_df, names_df, p, t, titles_df
 from tests.oracle import assert_same_rows, duckdb_result
@@ -151,3 +151,19 @@ def test_missing_episodes(spark):
     rows = [(t(n), t(99), season, episode) for n, (season, episode) in enumerate(numbers)]
     got = {tuple(r)[1:] for r in episodes.series_episode_gaps(spark.createDataFrame(rows, schemas.EPISODES)).collect()}
     assert got == {(1, 1, 3, 3), (1, 6, 7, 2), (2026, 1, 1, 1)}
+
+
+def test_recommended_genres_follow_what_others_did_next(spark):
+    titles = titles_df(spark, [{"tconst": t(n), "startYear": year, "genres": genres} for n, (year, genres) in enumerate([
+        (2000, "Drama"), (2001, "Comedy"), (2000, "Drama,Drama"), (2000, "Drama"), (2002, "Horror,Comedy"), (None, "War"),
+        (2003, None)])])
+    credits = [(0, 1), (1, 1), (2, 2), (2, 2), (3, 3), (4, 3), (5, 4), (6, 5)]
+    principals = spark.createDataFrame([(t(title), p(person)) for title, person in credits], "tconst string, nconst string")
+    work = next_genres.genre_work(principals, titles)
+    got = {(r.nconst, r.rank): (r.genre, r.chance, r.isNew) for r in
+           next_genres.person_genre_recommendations(work, next_genres.genre_successions(work)).collect()}
+    # After a drama came comedy both times and horror once; nothing came after other genres.
+    assert got == {(p(1), 1): ("Comedy", 0.666667, False), (p(1), 2): ("Horror", 0.333333, True),
+                   (p(2), 1): ("Comedy", 1.0, True), (p(2), 2): ("Horror", 0.5, True),
+                   (p(3), 1): ("Comedy", 0.5, False), (p(3), 2): ("Horror", 0.25, False),
+                   (p(4), 1): ("Comedy", 0.5, True), (p(4), 2): ("Horror", 0.25, True)}
