@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.lists import distinct_elements
-from marquee.operators.ranking import first_n_per_group
 from marquee.session import cut_lineage
 from marquee.sources.catalog import load_catalog, read_table
 
@@ -41,6 +45,30 @@ def genre_successions(work: DataFrame) -> DataFrame:
                              .select("past", "genre", (F.col("years") / F.col("allYears")).alias("chance")))
 
 
+def _likeliest(names: list[str], genres: list[str], chances: np.ndarray, count: int):
+    """Scores whole careers, which are lists of genres with the number of titles."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.array([names.index(genre) for genre in genres], dtype=np.int64)
+        for batch in batches:
+            people, career = np.arange(batch.num_rows), pc.list_flatten(batch.column(1))
+            person = np.repeat(people, pc.list_value_length(batch.column(1)).to_numpy())
+            past = pc.fill_null(pc.index_in(career.field("past"), pa.array(names, pa.string())), len(names)).to_numpy()
+            titles = career.field("weight").to_numpy()
+            weights = np.zeros((batch.num_rows, len(names) + 1))
+            weights[person, past] = titles
+            weights[:, names.index(ANY)] = 1
+            size = np.bincount(person, titles, batch.num_rows) + 1
+            chance = np.floor(weights @ chances / size[:, None] * 1e6 + 0.5) / 1e6
+            best = np.argsort(-chance, axis=1, kind="stable")[:, :count]
+            row = np.repeat(people, best.shape[1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), pa.array(np.tile(np.arange(1, best.shape[1] + 1), len(people)), pa.int32()),
+                 pa.array(genres, pa.string()).take(pa.array(best.ravel())), pa.array(chance[row, best.ravel()]),
+                 pa.array(weights[row, own[best.ravel()]] == 0)], names=["nconst", "rank", "genre", "chance", "isNew"])
+
+    return score
+
+
 def person_genre_recommendations(work: DataFrame, successions: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` likeliest genres of each person's next year of work, with the chance of each.
 
@@ -49,16 +77,18 @@ def person_genre_recommendations(work: DataFrame, successions: DataFrame, count:
     ``isNew`` marks genres in which the person has not worked.  People without a title that
     has a genre get no rows; equal chances are in order of the genre.
     """
-    careers = work.groupBy("nconst", F.col("genre").alias("past")).agg(F.sum("titles").alias("weight"))
-    everyone = careers.groupBy("nconst").agg(F.lit(ANY).alias("past"), F.lit(1).cast("bigint").alias("weight"))
-    sizes = careers.groupBy("nconst").agg((F.sum("weight") + 1).alias("size"))
-    # There are few genres, so a person has few rows, and the successions are a small table.
-    scores = (careers.unionByName(everyone).join(successions, "past").groupBy("nconst", "genre")
-                     .agg(F.sum(F.col("weight") * F.col("chance")).alias("score")).join(sizes, "nconst")
-                     .select("nconst", "genre", F.round(F.col("score") / F.col("size"), 6).alias("chance")))
-    best = first_n_per_group(scores, ["nconst"], [F.desc("chance"), F.col("genre")], count, "rank")
-    return (best.join(careers.withColumnRenamed("past", "genre"), ["nconst", "genre"], "left")
-                .select("nconst", "rank", "genre", "chance", F.col("weight").isNull().alias("isNew")))
+    # There are few genres, so what followed each of them is a small matrix, which tasks apply to whole careers.
+    rows = successions.collect()
+    genres = sorted({row.genre for row in rows})
+    names = sorted({ANY, *genres, *(row.past for row in rows)})
+    # The last row is for genres that nothing followed.
+    chances = np.zeros((len(names) + 1, len(genres)))
+    for row in rows:
+        chances[names.index(row.past), genres.index(row.genre)] = row.chance
+    careers = (work.groupBy("nconst", F.col("genre").alias("past")).agg(F.sum("titles").alias("weight"))
+                   .groupBy("nconst").agg(F.collect_list(F.struct("past", "weight")).alias("career")))
+    return careers.mapInArrow(_likeliest(names, genres, chances, count),
+                              "nconst string, rank int, genre string, chance double, isNew boolean")
 
 
 def person_genre_recommendations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -167,3 +167,13 @@ def test_recommended_genres_follow_what_others_did_next(spark):
                    (p(2), 1): ("Comedy", 1.0, True), (p(2), 2): ("Horror", 0.5, True),
                    (p(3), 1): ("Comedy", 0.5, False), (p(3), 2): ("Horror", 0.25, False),
                    (p(4), 1): ("Comedy", 0.5, True), (p(4), 2): ("Horror", 0.25, True)}
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_recommendations_shuffle_careers_but_no_scores(spark):
+    work = spark.createDataFrame([(p(1), 2000, "Drama", 1), (p(1), 2001, "War", 1)],
+                                 "nconst string, year int, genre string, titles long")
+    assert shuffles(next_genres.person_genre_recommendations(work, next_genres.genre_successions(work))) <= 2
