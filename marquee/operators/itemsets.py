@@ -21,10 +21,13 @@ def closed_groups(members: DataFrame, holder: str, element: str, min_elements: i
     """(elements, holders): every closed group of at least ``min_elements``, with its number of holders.
 
     ``members`` holds (holder, element) rows; repeats count once.  ``elements`` is sorted.
-    The work grows with the number of closed groups, small ones included.
+    A holder leaves a branch as soon as the elements left to it cannot make up a group of
+    ``min_elements``.  Holders of a large enough group never leave on the way to it.
     """
     rows = members.select(F.col(holder).alias("holder"), F.col(element).alias("element")).distinct()
-    frequency = rows.groupBy("element").agg(F.count(F.lit(1)).alias("rank")).where(F.col("rank") >= min_holders)
+    # Counts are written before they are joined, so that the join can split the rows of a very common element.
+    frequency, _ = materialize(rows.groupBy("element").agg(F.count(F.lit(1)).alias("rank"))
+                                   .where(F.col("rank") >= min_holders), "item-counts")
     # Rare elements come first: few holders share them, so most branches end at once.
     item = F.struct("rank", "element").alias("item")
     lists, _ = materialize(rows.join(frequency, "element").select("holder", item)
@@ -35,10 +38,13 @@ def closed_groups(members: DataFrame, holder: str, element: str, min_elements: i
                                 lists.schema["items"].dataType.elementType).alias("last"))
     found = []
     while True:
-        divided = (branches.select("holder", "items", "path", "closure", "last", F.explode("items").alias("item"))
+        divided = (branches.select("holder", "items", "path", "closure", "last", F.posexplode("items").alias("place", "item"))
                            .where("(last IS NULL OR item > last) AND NOT array_contains(closure, item)")
-                           .withColumn("path", F.array_append("path", F.col("item.element"))).drop("last"))
-        sizes = divided.groupBy("path").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") >= min_holders)
+                           .where(F.size("items") - F.col("place") + F.expr("size(filter(closure, c -> c < item))")
+                                  >= min_elements)
+                           .withColumn("path", F.array_append("path", F.col("item.element"))).drop("last", "place"))
+        sizes, _ = materialize(divided.groupBy("path").agg(F.count(F.lit(1)).alias("holders"))
+                                      .where(F.col("holders") >= min_holders), "group-sizes")
         groups, _ = materialize(divided.join(sizes, "path"), "item-groups")
         if groups.isEmpty():
             break
