@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.components import connected_components as linked_nodes
 from marquee.session import cut_lineage, discard, materialize
 
 
@@ -68,40 +69,26 @@ def bfs_distances(edges: DataFrame, source: str) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(nconst, componentId) with componentId the least person id connected to each person.
 
-    Min-label propagation over the bipartite graph: every title takes the least
-    label of its people, every person the least label of its titles, and each
-    label then jumps to its own label's label (pointer jumping), which shortens
-    long chains.  Labels only decrease and always name a person of the same
-    component, so the loop ends when no label changes.  Each round writes its
-    labels with a changed flag (the comparison with the previous round happens in
-    the same job), and the previous round's table is then deleted.
+    People are numbered, and each title links its people to one of them.  These links are
+    contracted (:mod:`marquee.operators.components`): every round works only on the links that are
+    left between merged people, so the first round costs more than all others together.
     """
     spark = edges.sparkSession
-    edges, edges_path = materialize(edges.select("tconst", "nconst").distinct())
-    labels, labels_path = materialize(edges.select("nconst").distinct()
-                                           .withColumn("label", F.col("nconst")))
-    while True:
-        title_label = (edges.join(labels, "nconst", "inner")
-                            .groupBy("tconst").agg(F.min("label").alias("tlabel")))
-        spread = (edges.join(title_label, "tconst", "inner")
-                       .groupBy("nconst").agg(F.min("tlabel").alias("label")))
-        jumped = (spread.alias("s")
-                        .join(spread.select(F.col("nconst").alias("label"),
-                                            F.col("label").alias("hop")), "label", "left")
-                        .select("nconst", F.least(F.col("label"), F.coalesce("hop", "label"))
-                                .alias("label")))
-        flagged = (jumped.join(labels.withColumnRenamed("label", "old"), "nconst", "left")
-                         .select("nconst", "label",
-                                 (F.col("old").isNull() | (F.col("label") != F.col("old")))
-                                 .alias("changed")))
-        written, written_path = materialize(flagged)
-        changed = written.where(F.col("changed")).limit(1).count()
-        discard(spark, labels_path)
-        labels, labels_path = written.select("nconst", "label"), written_path
-        if changed == 0:
-            break
-    discard(spark, edges_path)
-    return labels.select("nconst", F.col("label").alias("componentId"))
+    edges, edges_path = materialize(edges.select("tconst", "nconst").where("tconst IS NOT NULL"))
+    people, people_path = materialize(edges.select("nconst").distinct().withColumn("id", F.monotonically_increasing_id()))
+    crews = edges.join(people, "nconst").groupBy("tconst").agg(F.collect_set("id").alias("ids")).where("size(ids) > 1")
+    groups, groups_path = materialize(linked_nodes(
+        crews.select(F.col("ids")[0].alias("first"), F.explode("ids").alias("id"))))
+    linked, linked_path = materialize(people.join(groups, F.col("id") == F.col("node"), "left")
+                                            .select("nconst", "component"))
+    # One row for each group of two people or more; written, so that the join can split a large group.
+    least, least_path = materialize(linked.where("component IS NOT NULL").groupBy("component")
+                                          .agg(F.min("nconst").alias("least")))
+    labels, _ = materialize(linked.join(least, "component", "left")
+                                  .select("nconst", F.coalesce("least", "nconst").alias("componentId")))
+    for path in (edges_path, people_path, groups_path, linked_path, least_path):
+        discard(spark, path)
+    return labels
 
 
 def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,

@@ -13,6 +13,7 @@ from marquee.operators.credits import crew_people
 from marquee.operators.graph import bfs_distances, connected_components, pagerank
 from marquee.operators.overlap import top_overlaps
 from marquee.plans.people import co_director_pairs
+from marquee.session import cut_lineage
 from marquee.sources.catalog import load_catalog
 
 DEFAULT_SOURCE = "nm0000001"
@@ -26,7 +27,8 @@ def collaboration_distance(crew: DataFrame, source: str = DEFAULT_SOURCE) -> Dat
 def collaboration_components(crew: DataFrame) -> DataFrame:
     """Every credited person with the least person id of their group and the group's size."""
     labels = connected_components(crew_people(crew))
-    sizes = labels.groupBy("componentId").agg(F.count(F.lit(1)).alias("componentSize"))
+    # Written, so that the join can split the rows of a large group.
+    sizes = cut_lineage(labels.groupBy("componentId").agg(F.count(F.lit(1)).alias("componentSize")))
     return labels.join(sizes, "componentId").select("nconst", "componentId", "componentSize")
 
 

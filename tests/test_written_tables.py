@@ -31,3 +31,13 @@ def test_pairs_on_many_titles_start_no_search_for_teams_of_three(spark, written)
     members = spark.createDataFrame([(t(n), p(person)) for n in range(6) for person in (1, 2)], "tconst string, nconst string")
     assert itemsets.closed_groups(members, "tconst", "nconst", 3).isEmpty()
     assert [rows for purpose, _, rows in tables if purpose == "item-groups"] == [0]
+
+
+def test_long_chains_do_not_repeat_work_on_all_credits(spark, written):
+    tables, counts = written(graph), []
+    for length in (2, 40):
+        edges = spark.createDataFrame([(t(n), p(n + side)) for n in range(length) for side in (0, 1)],
+                                      "tconst string, nconst string")
+        assert {row.componentId for row in graph.connected_components(edges).collect()} == {p(0)}
+        counts.append(len(tables) - sum(counts))
+    assert counts[0] == counts[1]
