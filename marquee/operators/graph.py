@@ -96,11 +96,16 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
     """Weighted PageRank over a symmetric graph given as (a, b, weight) with a < b.
 
     Returns (node, score) with scores summing to 1.  Edges are stored once,
-    hash-partitioned by source node, and the scores are partitioned the same way,
-    so each round shuffles only the contributions (partially aggregated per
-    destination).  Every ``check_every`` rounds the scores are checkpointed and
-    the largest relative change is measured; the loop stops when it falls below
-    ``tolerance`` (the remaining relative error is then a small multiple of it).
+    hash-partitioned and sorted by source node, and the scores are partitioned the
+    same way, so each round shuffles only the contributions (partially aggregated
+    per destination).  Every ``check_every`` rounds the scores are checkpointed and
+    the largest relative change of the last round is measured; the loop stops when it
+    falls below ``tolerance`` (the remaining relative error is then a small multiple of it).
+
+    Each round also looks back at the scores before the last ones (the Chebyshev
+    semi-iteration, which a symmetric graph allows).  The error then shrinks to 0.56 of
+    itself per round at a damping of 0.85, instead of to 0.85.
+
     The iteration starts from the teleport term plus the weighted degree share,
     the random walk's stationary distribution on an undirected graph, which is
     much closer to the answer than a uniform start.
@@ -111,11 +116,13 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
             .unionByName(weighted_edges.select(F.col("b").alias("src"), F.col("a").alias("dst"),
                                                "weight")))
     totals = both.groupBy("src").agg(F.sum("weight").alias("total"))
-    stored, edges_path = materialize(both.join(totals, "src")
-                                         .select("src", "dst", (F.col("weight") / F.col("total")).alias("p")))
+    # A node's edge to itself has no weight: it only carries its scores to the next round.
+    stored, edges_path = materialize(
+        both.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
+            .unionByName(totals.select("src", F.col("src").alias("dst"), F.lit(None).cast("double").alias("p"))))
     # Kept hash-partitioned by source for the whole loop; a lost block is re-read
     # from the written table.
-    edges = stored.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = stored.repartition(n_parts, "src").sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
     summary = totals.agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("w")).first()
     nodes = summary["n"]
     if nodes == 0:
@@ -124,23 +131,25 @@ def pagerank(weighted_edges: DataFrame, damping: float = 0.85, tolerance: float
         return spark.createDataFrame([], "node string, score double")
     base = (1.0 - damping) / nodes
     start = F.lit(base) + F.lit(damping) * F.col("total") / F.lit(float(summary["w"]))
-    scores, scores_path = materialize(totals.select(F.col("src").alias("node"), start.alias("score")))
+    scores, scores_path = materialize(totals.select(F.col("src").alias("node"), start.alias("score"),
+                                                    F.lit(0.0).alias("before")))
+    own, step = F.col("p").isNull(), 1.0
     for round_no in count(1):
-        previous, previous_path = scores, scores_path
-        contrib = (scores.join(edges, scores["node"] == edges["src"])
-                         .groupBy("dst").agg(F.sum(F.col("score") * F.col("p")).alias("s")))
-        scores = contrib.select(F.col("dst").alias("node"),
-                                (F.lit(base) + F.lit(damping) * F.col("s")).alias("score"))
+        sums = (scores.join(edges, scores["node"] == edges["src"]).groupBy("dst")
+                      .agg(F.sum(F.col("score") * F.col("p")).alias("s"), F.max(F.when(own, F.col("score"))).alias("last"),
+                           F.max(F.when(own, F.col("before"))).alias("before")))
+        plain = F.lit(base) + F.lit(damping) * F.col("s")
+        scores = sums.select(F.col("dst").alias("node"),
+                             (F.lit(step) * plain + F.lit(1.0 - step) * F.col("before")).alias("score"),
+                             F.col("last").alias("before"))
+        step = 1.0 / (1.0 - damping ** 2 * (2.0 if round_no == 1 else step) / 4.0)
         if round_no % check_every == 0:
+            previous_path = scores_path
             scores, scores_path = materialize(scores)
-            change = (scores.join(previous.withColumnRenamed("score", "old"), "node")
-                            .agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("old")))
-                            .first()[0])
+            change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("before"))).first()[0]
             discard(spark, previous_path)
             if change is not None and change < tolerance:
                 break
-        else:
-            scores_path = previous_path
     edges.unpersist()
     discard(spark, edges_path)
-    return scores
+    return scores.select("node", "score")

@@ -41,3 +41,15 @@ def test_long_chains_do_not_repeat_work_on_all_credits(spark, written):
         assert {row.componentId for row in graph.connected_components(edges).collect()} == {p(0)}
         counts.append(len(tables) - sum(counts))
     assert counts[0] == counts[1]
+
+
+def test_pagerank_settles_within_thirty_rounds(spark, written):
+    tables = written(graph)
+    star = spark.createDataFrame([(p(0), p(n), float(n)) for n in range(1, 9)], "a string, b string, weight double")
+    scores = {row.node: row.score for row in graph.pagerank(star).collect()}
+    # In a star the centre takes 0.85 of all other scores, which sum to what it leaves.
+    centre = (0.15 / 9 + 0.85) / 1.85
+    assert scores[p(0)] == pytest.approx(centre, rel=1e-4)
+    assert scores[p(8)] == pytest.approx(0.15 / 9 + 0.85 * centre * 8 / 36, rel=1e-4)
+    # The edges and the start are written first, then the scores of every fifth round.
+    assert len(tables) - 2 <= 6
