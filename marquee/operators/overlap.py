@@ -42,7 +42,8 @@ def top_overlaps(members: DataFrame, key: str, element: str, k: int = 5,
     work, not the result.
     """
     rows = members.select(F.col(key).alias("a"), F.col(element).alias("e")).distinct()
-    frequency = rows.groupBy("e").agg(F.count(F.lit(1)).alias("sets"))
+    # Counts are written before they are joined, so that the join can split the rows of a very common element.
+    frequency, _ = materialize(rows.groupBy("e").agg(F.count(F.lit(1)).alias("sets")), "element-counts")
     ordered = F.array_sort(F.collect_list(F.struct("sets", "e")))
     sets, _ = materialize(rows.join(frequency, "e").groupBy("a").agg(ordered["e"].alias("elements")), "sets")
     # ``rest`` are the elements that may divide a group further.
@@ -55,15 +56,17 @@ def top_overlaps(members: DataFrame, key: str, element: str, k: int = 5,
                                  F.posexplode("rest").alias("place", "e"))
                          .select(F.array_append("group", F.col("e")).alias("group"), "a", "elements", "whole",
                                  F.slice("rest", place, F.greatest(F.size("rest") - place + 1, F.lit(0))).alias("rest")))
-        sizes = (divided.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.first("whole").alias("of"))
-                        .where("size > 1 AND (of IS NULL OR size < of)").drop("of"))
+        sizes, _ = materialize(
+            divided.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.first("whole").alias("of"))
+                   .where("size > 1 AND (of IS NULL OR size < of)").drop("of"), "group-sizes")
         groups, _ = materialize(divided.drop("whole").join(sizes, "group"), "set-groups")
         small = groups.where(F.col("size") <= group_sets)
         candidates.append(_pairs(small, small))
         groups = groups.where(F.col("size") > group_sets)
         if groups.isEmpty():
             break
-        smallest = first_n_per_group(groups, ["group"], [F.size("elements").asc(), F.col("a").asc()], k + 1)
+        smallest, _ = materialize(
+            first_n_per_group(groups, ["group"], [F.size("elements").asc(), F.col("a").asc()], k + 1), "smallest-sets")
         candidates.append(_pairs(groups, smallest))
     found = candidates[0]
     for more in candidates[1:]:

@@ -53,3 +53,10 @@ def test_pagerank_settles_within_thirty_rounds(spark, written):
     assert scores[p(8)] == pytest.approx(0.15 / 9 + 0.85 * centre * 8 / 36, rel=1e-4)
     # The edges and the start are written first, then the scores of every fifth round.
     assert len(tables) - 2 <= 6
+
+
+def test_groups_of_sets_meet_counts_that_are_written(spark, written):
+    tables = written(overlap)
+    members = spark.createDataFrame([(n, e) for n in range(8) for e in ("a", f"b{n % 2}")], "k int, e string")
+    assert overlap.top_overlaps(members, "k", "e", 2, group_sets=3).count() == 16
+    assert all("HashAggregate" not in plan for purpose, plan, _ in tables if purpose == "set-groups")
