@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import normalize_text
@@ -25,13 +25,17 @@ def person_name_typos(names: DataFrame, max_distance: int = 2) -> DataFrame:
     """
     people = cut_lineage(names.where(F.col("birthYear").isNotNull())
                               .select("nconst", "primaryName", "birthYear", normalize_text("primaryName").alias("name")))
-    spelt = cut_lineage(people.groupBy("birthYear", "name").agg(F.min("nconst").alias("id")))
-    # Only ids travel with the many texts; names are looked up for the few pairs that share one.
-    keys = cut_lineage(spelt.select("birthYear", "id", F.explode(F.expr(DELETIONS)).alias("left_over")))
-    shared = (keys.join(keys.withColumnRenamed("id", "other"), ["birthYear", "left_over"])
-                  .where("id < other").select("id", "other").distinct())
+    spelt = cut_lineage(people.select("birthYear", "name").distinct().withColumn("id", F.monotonically_increasing_id()))
+    # Only numbers travel with the many texts, once; most texts are left of a single name and
+    # go no further.  Names are looked up for the few pairs that share one.
+    keys = spelt.select("id", "birthYear", F.explode(F.expr(DELETIONS)).alias("left_over")).select(
+        "id", F.xxhash64("birthYear", "left_over").alias("key"))
+    held = cut_lineage(keys.withColumn("names", F.count(F.lit(1)).over(Window.partitionBy("key")))
+                           .where("names > 1").select("key", "id"))
+    shared = held.join(held.withColumnRenamed("id", "other"), "key").where("id < other").select("id", "other").distinct()
     close = (shared.join(spelt.select("id", F.col("name").alias("one"), "birthYear"), "id")
-                   .join(spelt.select(F.col("id").alias("other"), F.col("name").alias("two")), "other")
+                   .join(spelt.select(F.col("id").alias("other"), F.col("name").alias("two"),
+                                      F.col("birthYear").alias("year")), "other").where("birthYear = year").drop("year")
                    .withColumn("distance", F.levenshtein("one", "two", max_distance)).where("distance >= 1"))
     sides = {side: people.select("birthYear", F.col("name").alias(name), F.struct("nconst", "primaryName").alias(side))
              for side, name in (("left", "one"), ("right", "two"))}

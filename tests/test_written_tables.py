@@ -60,3 +60,11 @@ def test_groups_of_sets_meet_counts_that_are_written(spark, written):
     members = spark.createDataFrame([(n, e) for n in range(8) for e in ("a", f"b{n % 2}")], "k int, e string")
     assert overlap.top_overlaps(members, "k", "e", 2, group_sets=3).count() == 16
     assert all("HashAggregate" not in plan for purpose, plan, _ in tables if purpose == "set-groups")
+
+
+def test_texts_left_of_a_single_name_are_not_written(spark, written):
+    tables = written(typos, "cut_lineage")
+    names = spark.createDataFrame([(p(1), "Abcdefgh", 1950, None, None, None), (p(2), "Stuvwxyz", 1950, None, None, None)],
+                                  schemas.NAMES)
+    assert typos.person_name_typos(names).isEmpty()
+    assert max(rows for _, _, rows in tables) == 2
