@@ -57,8 +57,8 @@ def title_documents(titles: DataFrame, ratings: DataFrame, crew: DataFrame, prin
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Write documents as files with one JSON object per line, NULL fields included."""
-    documents.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    """Write documents as gzip files with one JSON object per line, NULL fields included."""
+    documents.write.mode("errorifexists").option("ignoreNullFields", "false").json(path, compression="gzip")
 
 
 # ---------------------------------------------------------------------------

@@ -30,3 +30,11 @@ def test_documents_keep_order_repeats_and_unknown_people(spark, tmp_path):
 def test_one_document_per_title(spark, small):
     documents = title_documents_job(spark, small)
     assert documents.count() == spark.read.parquet(f"{small}/title_basics.parquet").count()
+
+
+def test_documents_are_written_compressed(spark, tmp_path):
+    write_documents(spark.range(3), f"{tmp_path}/documents")
+    files = [path.name for path in (tmp_path / "documents").glob("part-*")]
+    assert files and all(name.endswith(".json.gz") for name in files)
+    assert sorted(row.value for row in spark.read.text(f"{tmp_path}/documents").collect()) == [
+        '{"id":0}', '{"id":1}', '{"id":2}']
