@@ -38,30 +38,37 @@ def bfs_distances(edges: DataFrame, source: str) -> DataFrame:
     so the titles first reached from L(k) are titles(L(k)) minus titles(L(k-1)),
     and their people not in L(k) form L(k+1).  Each round therefore needs only
     the two latest levels; it writes one table (the new level) and the visited
-    sets are never rewritten.
+    sets are never rewritten.  The edges are shuffled twice in all, by person and
+    by title, and stay where they are; rounds move only what they reach.
     """
     spark = edges.sparkSession
-    edges, edges_path = materialize(edges.select("tconst", "nconst").distinct())
-
-    def titles_of(people: DataFrame) -> DataFrame:
-        return edges.join(people, "nconst", "left_semi").select("tconst").distinct()
-
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges, edges_path = materialize(edges.select("tconst", "nconst"))
     frontier = cut_lineage(edges.where(F.col("nconst") == F.lit(source)).select("nconst").distinct())
     if frontier.isEmpty():
         discard(spark, edges_path)
         return spark.createDataFrame([], "nconst string, distance int")
+    # A lost block is read again from the written table.
+    by_person, by_title = (edges.repartition(n_parts, side).persist(StorageLevel.MEMORY_AND_DISK)
+                           for side in ("nconst", "tconst"))
+
+    def titles_of(people: DataFrame) -> DataFrame:
+        return by_person.join(people, "nconst", "left_semi").select("tconst").distinct()
+
     levels = [frontier.withColumn("distance", F.lit(0))]
     previous = None
     for distance in count(1):
         titles = titles_of(frontier)
         if previous is not None:
             titles = titles.join(titles_of(previous), "tconst", "left_anti")
-        people = cut_lineage(edges.join(titles, "tconst", "left_semi").select("nconst").distinct()
-                                  .join(frontier, "nconst", "left_anti"))
+        people = cut_lineage(by_title.join(titles, "tconst", "left_semi").select("nconst").distinct()
+                                     .join(frontier, "nconst", "left_anti"))
         if people.isEmpty():
             break
         levels.append(people.withColumn("distance", F.lit(distance)))
         previous, frontier = frontier, people
+    by_person.unpersist()
+    by_title.unpersist()
     discard(spark, edges_path)
     return _union_all(levels).select("nconst", F.col("distance").cast("int"))
 

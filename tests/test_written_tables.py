@@ -68,3 +68,10 @@ def test_texts_left_of_a_single_name_are_not_written(spark, written):
                                   schemas.NAMES)
     assert typos.person_name_typos(names).isEmpty()
     assert max(rows for _, _, rows in tables) == 2
+
+
+def test_distances_read_credits_where_they_lie(spark, written):
+    tables = written(graph, "cut_lineage")
+    edges = spark.createDataFrame([(t(n), p(n + side)) for n in range(3) for side in (0, 1)], "tconst string, nconst string")
+    assert {tuple(row) for row in graph.bfs_distances(edges, p(0)).collect()} == {(p(n), n) for n in range(4)}
+    assert len(tables) == 5 and all("InMemoryTableScan" in plan for _, plan, _ in tables[1:])
