@@ -46,6 +46,8 @@ TILE_SHINGLES = 1_000_000
 TEXTS_AT_ONCE = 16
 # Points in one tile, where only counts are compared.
 TILE_POINTS = 4096
+# Members of a cluster that are all compared with each other; larger clusters are compared key by key.
+CLUSTER_MEMBERS = 10_000
 
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -216,6 +218,19 @@ def _shared_keys(sketches: DataFrame) -> DataFrame:
                   .groupBy("a", F.col("doc_id").alias("b")).agg(F.sum("shared").alias("shared")))
 
 
+def _without_chains(clusters: DataFrame, around: DataFrame) -> DataFrame:
+    """``clusters`` (doc_id, cluster) with large ones replaced by the members ``around`` each first holder of a key.
+
+    In a large corpus chance agreements chain most sets that are at all alike into one
+    cluster, and comparing it whole takes the square of the corpus.  Sets that share a key
+    are around the same holder, so they still meet.
+    """
+    large = clusters.groupBy("cluster").count().where(F.col("count") > CLUSTER_MEMBERS)
+    holders = clusters.join(large, "cluster", "left_semi").select(F.col("doc_id").alias("cluster"))
+    return (clusters.join(large, "cluster", "left_anti").select("doc_id", "cluster")
+                    .unionByName(around.join(holders, "cluster", "left_semi").select("doc_id", "cluster")))
+
+
 def _count_vector(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.uint32)
 
@@ -417,8 +432,8 @@ def linked_components(sketches: DataFrame, similarity: Fraction,
                                      .agg(F.min("doc_id").alias("class_id")), "shingle-classes")
     shared, shared_path = materialize(_shared_keys(
         sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")), "shared-groups")
+    around = shared.select(F.col("a").alias("cluster"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if "counts" in sketches.columns:
-        around = shared.select(F.col("a").alias("cluster"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         candidates = _components_within(
             around.join(sketches.select("doc_id", F.col("counts").alias("content")), "doc_id")
                   .select("cluster", "doc_id", "content"),
@@ -427,6 +442,10 @@ def linked_components(sketches: DataFrame, similarity: Fraction,
         candidates = connected_components(shared.select("a", "b"))
     clusters, clusters_path = materialize(
         candidates.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "clusters")
+    if "counts" not in sketches.columns:
+        chained_path = clusters_path
+        clusters, clusters_path = materialize(_without_chains(clusters, around), "clusters")
+        discard(spark, chained_path)
 
     pivots = (shared.groupBy(F.col("b").alias("doc_id")).agg(F.sum("shared").alias("shared"))
                     .join(clusters, "doc_id").groupBy("cluster")

@@ -124,6 +124,29 @@ def test_similar_lines_keep_the_first(spark):
     assert [r.text for r in left] == [f"{line}\nother\n", "short\n", None]
 
 
+def test_chained_lines_are_compared_key_by_key(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "CLUSTER_MEMBERS", 3)
+    clusters = spark.createDataFrame([(n, 0) for n in range(5)] + [(7, 7), (8, 7)], "doc_id bigint, cluster bigint")
+    pairs = [(n, n + k) for n in (0, 1, 2, 3, 7) for k in (0, 1)]
+    around = spark.createDataFrame(pairs, "cluster bigint, doc_id bigint")
+    parted = shingle_join._without_chains(clusters, around)
+    assert sorted((row.cluster, row.doc_id) for row in parted.collect()) == pairs
+
+
+def test_similar_lines_link_in_clusters_of_any_size(spark, monkeypatch):
+    words = random.Random(5)
+    line = [words.choice("abcdefghij") * 2 + words.choice("klmnop") for _ in range(60)]
+    texts = []
+    for n in range(30):
+        line[words.randrange(60)] = f"new{n}"
+        texts.append((n, " ".join(line)))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    whole = sorted(fuzzy_lines.fuzzy_line_groups(docs).collect())
+    monkeypatch.setattr(shingle_join, "CLUSTER_MEMBERS", 2)
+    assert sorted(fuzzy_lines.fuzzy_line_groups(docs).collect()) == whole
+    assert {row.keep_doc_id for row in whole} == {0}
+
+
 def test_similar_lines_are_found_by_their_bands():
     # Lines with a few words changed; nearly all that are similar enough must share a band.
     draw = random.Random(5)
