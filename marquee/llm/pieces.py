@@ -30,7 +30,7 @@ _SPACE_BYTES = SPACE.encode()
 # A word with the spaces before it, or the spaces at the end of the text.
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words remembered by one task, which bounds its memory.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tables import corpus_table
+from marquee.llm.tables import corpus_table, parts
 from marquee.session import materialize
 
 FEATURES = 256
@@ -61,9 +61,9 @@ def text_statistics(text: str) -> list[float]:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """doc_id and its statistics; a null text counts as empty and other columns are ignored."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [text_statistics(text or "") for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))],
+        for part in parts(batches):
+            rows = [text_statistics(text or "") for text in part.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(rows, pa.list_(pa.float64()))],
                                              names=["doc_id", "statistics"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.llm.tables import PRUNED_JOINS, corpus_table
+from marquee.llm.tables import PRUNED_JOINS, corpus_table, parts
 from marquee.session import discard, materialize, sql_conf
 
 SHINGLE_WORDS = 5
@@ -175,12 +175,6 @@ def group_keys(shingles: np.ndarray, bounds: Bounds) -> tuple[np.ndarray, list[i
     return (np.concatenate(keys) if keys else shingles[:0]), spare_keys
 
 
-def parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def _sketches(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """doc_id, n_shingles, two hashes that name the whole set, its group keys, how many it can spare, and its counts."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,6 +58,17 @@ def test_exact_copies_even_if_digests_collide(spark, tmp_path, digest):
     assert got == {n: (last[text], sizes[text], last[text] == n) for n, text in enumerate(plain)}
 
 
+def test_no_state_stays_open_after_the_stream(spark, tmp_path):
+    corpus(spark, ["same", "same", "other"]).write.parquet(f"{tmp_path}/docs")
+    utils, conf = spark._jvm.org.apache.spark.util.Utils, spark.sparkContext._jsc.sc().conf()
+    open_state = lambda: set(glob(f"{utils.getLocalDir(conf)}/**/*StateStoreId*", recursive=True))
+    before, state = open_state(), f"{tmp_path}/state"
+    exact_dedup.update_state(spark, f"{tmp_path}/docs", spark.read.parquet(f"{tmp_path}/docs").schema, state)
+    assert exact_dedup.read_state(spark, state).count() == 2
+    exact_dedup.update_state(spark, f"{tmp_path}/docs", spark.read.parquet(f"{tmp_path}/docs").schema, state)
+    assert open_state() <= before
+
+
 def test_one_of_repeated_rows_stays(spark, tmp_path):
     corpus(spark, ["same"]).unionByName(corpus(spark, ["same"])).write.parquet(f"{tmp_path}/docs")
     assert exact_dedup.without_exact_duplicates(spark.read.parquet(f"{tmp_path}/docs")).count() == 1

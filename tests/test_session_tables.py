@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from marquee.session import checkpoint_root, discard, fresh_folder, materialize, sql_conf
 from marquee.sources import tables
 
@@ -34,6 +37,16 @@ def test_materialize_and_discard(spark):
     assert not os.path.exists(_local(path))
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes], "rows": [batch.num_rows]})
+
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("long text "), 400).alias("text"))
+    got = materialize(texts.mapInArrow(sizes, "size bigint, rows bigint"))[0].collect()
+    assert sum(r.rows for r in got) == 4000 and max(r.size for r in got) < 6_000_000
+
+
 def test_publish_replaces_and_keeps_previous(spark):
     out = fresh_folder(spark, "publish")
     final = f"{out}/report"
